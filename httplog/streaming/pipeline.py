@@ -1,0 +1,205 @@
+"""Structured Streaming jobs: ingest, flood detection, counters, quarantine.
+
+Each job is a function from a streaming DataFrame to a started
+``StreamingQuery`` with its own checkpoint folder, so it resumes after a
+stop or an executor loss without losing or repeating records: the file
+sink commits each micro-batch atomically with its offsets, and the keyed
+table sink writes one idempotent version per batch id.
+
+Sinks are Parquet folders by default; ``sink_format`` and ``sink_options``
+pass any other writer (for example a search-store connector) through.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
+
+from httplog.operators import detect
+from httplog.operators.parse import clean_logs, decode_payload, rejected_lines
+from httplog.schema import WEBLOG_FIELDS
+
+
+@dataclass
+class Sink:
+    """Where a streaming query writes: a path (or resource) and a format."""
+
+    path: str
+    checkpoint: str
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+    partition_by: list[str] | None = None
+
+
+def _trigger(writer, bounded: bool, processing_time: str | None):
+    if bounded:
+        return writer.trigger(availableNow=True)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer
+
+
+def start_sink(df: DataFrame, sink: Sink, name: str, mode: str = "append", bounded: bool = True,
+           processing_time: str | None = None) -> StreamingQuery:
+    writer = (
+        df.writeStream.queryName(name)
+        .outputMode(mode)
+        .format(sink.format)
+        .option("checkpointLocation", sink.checkpoint)
+        .options(**sink.options)
+    )
+    if sink.partition_by:
+        writer = writer.partitionBy(*sink.partition_by)
+    writer = _trigger(writer, bounded, processing_time)
+    return writer.start(sink.path) if sink.format in ("parquet", "json", "orc", "csv", "text") else writer.start()
+
+
+def clean_stream(records: DataFrame) -> DataFrame:
+    """Topic records -> typed request rows (invalid UTF-8 repaired)."""
+    return clean_logs(decode_payload(records))
+
+
+def start_clean_logs(lines: DataFrame, sink: Sink, bounded: bool = True, **kw) -> StreamingQuery:
+    """Append every clean row, late or not (this branch has no watermark)."""
+    return start_sink(lines.select(*WEBLOG_FIELDS), sink, "weblogs", bounded=bounded, **kw)
+
+
+def start_ddos_alerts(
+    logs: DataFrame,
+    sink: Sink,
+    threshold: int = detect.THRESHOLD,
+    window: str = detect.WINDOW,
+    watermark: str = detect.WATERMARK,
+    bounded: bool = True,
+    **kw,
+) -> StreamingQuery:
+    """Append one alert per (window, client) above the threshold, emitted once
+    the watermark passes the window end and never revised."""
+    alerts = detect.ddos_alerts(logs, threshold=threshold, window=window, watermark=watermark)
+    return start_sink(alerts, sink, "security_alerts", bounded=bounded, **kw)
+
+
+def run_pipeline(
+    logs: DataFrame,
+    weblogs_sink: Sink,
+    alerts_sink: Sink,
+    bounded: bool = True,
+    threshold: int = detect.THRESHOLD,
+    window: str = detect.WINDOW,
+    watermark: str = detect.WATERMARK,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """One cleaned stream feeding two concurrent queries: the request table
+    and the flood-alert table, each with its own checkpoint.
+
+    Unbounded runs end when either query ends (the other is stopped).
+    Bounded runs process what is available; each query stops on its own,
+    and a failure of either stops the other and is raised.
+    """
+    spark = logs.sparkSession
+    q_logs = start_clean_logs(logs, weblogs_sink, bounded=bounded)
+    q_alerts = start_ddos_alerts(logs, alerts_sink, threshold, window, watermark, bounded=bounded)
+    queries = (q_logs, q_alerts)
+    try:
+        if bounded:
+            for q in queries:
+                q.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+    return queries
+
+
+def minute_metrics(logs: DataFrame, watermark: str = detect.WATERMARK, window: str = "1 minute") -> DataFrame:
+    """Requests, errors and bytes per event-time window, emitted once closed."""
+    timed = logs.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", watermark)
+    return timed.groupBy(F.window("timestamp", window)).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_if(F.col("status_code") >= 400).cast("bigint").alias("errors"),
+        F.coalesce(F.sum("response_size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    ).select(F.col("window.start").alias("window_start"), "requests", "errors", "bytes")
+
+
+def client_totals(logs: DataFrame) -> DataFrame:
+    """Running per-client totals over the whole stream (update mode)."""
+    return logs.groupBy("ip_address").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.coalesce(F.sum("response_size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
+# ---- keyed table with idempotent per-batch versions -------------------------
+
+
+class KeyedTable:
+    """A table keyed by ``key`` that each micro-batch upserts into.
+
+    Batch ``b`` writes the full table as version ``b`` (previous version
+    minus the changed keys, plus the changed rows) and then records ``b`` as
+    current.  A batch replayed after a failure rewrites the same version from
+    the same base, so the result is exactly-once.  Readers see the last
+    completed version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.path, self.key = spark, path, key
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/version={v}"
+
+    def _read_version(self, v: int) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._version_path(v))
+        except AnalysisException:
+            return None
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        prev = self._read_version(batch_id - 1) if batch_id > 0 else None
+        merged = changed if prev is None else prev.join(changed.select(self.key), self.key, "left_anti").unionByName(
+            changed
+        )
+        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        self.spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/_current"
+        )
+
+    def read(self) -> DataFrame:
+        v = self.spark.read.parquet(f"{self.path}/_current").first()["version"]
+        return self.spark.read.parquet(self._version_path(int(v)))
+
+
+def start_client_totals(logs: DataFrame, table: KeyedTable, checkpoint: str, bounded: bool = True) -> StreamingQuery:
+    """Upsert each batch's changed per-client totals into a keyed table."""
+    totals = client_totals(logs)
+    writer = (
+        totals.writeStream.queryName("client_totals")
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
+    )
+    return _trigger(writer, bounded, None).start()
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Non-blank records failing the grammar, with their coordinates."""
+    decoded = decode_payload(records, keep=["partition", "offset", "timestamp"])
+    return rejected_lines(decoded, keep=["partition", "offset", "timestamp"]).select(
+        "partition", "offset", F.col("timestamp").alias("arrival_time"), "value"
+    )
+
+
+def await_bounded(query: StreamingQuery) -> None:
+    """Wait for a bounded (available-now) query and surface its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
