@@ -29,6 +29,12 @@ QUANTILE_ACCURACY = 100_000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
+def _sketch_input(col: str):
+    """Sketch updates ignore empty strings; a fixed prefix keeps '' a value
+    of its own without merging any two distinct texts."""
+    return F.concat(F.lit("#"), F.col(col))
+
+
 def hourly_client_sketches(logs: DataFrame) -> DataFrame:
     """Per UTC hour: exact request count and a binary HLL sketch of the
     clients, ready to store and union (``hll_union_agg``) later."""
@@ -37,7 +43,7 @@ def hourly_client_sketches(logs: DataFrame) -> DataFrame:
         .groupBy(TB.bucket_start(F.col("timestamp"), 3600).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("requests"),
-            F.hll_sketch_agg(F.col("ip_address"), HLL_LG_K).alias("clients_sketch"),
+            F.hll_sketch_agg(_sketch_input("ip_address"), HLL_LG_K).alias("clients_sketch"),
         )
     )
 
@@ -51,7 +57,7 @@ def approx_unique_clients_per_hour(logs: DataFrame) -> DataFrame:
 def approx_distinct_endpoints_per_client(logs: DataFrame) -> DataFrame:
     return logs.groupBy("ip_address").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("endpoint"), HLL_LG_K)).cast("bigint").alias("approx_endpoints"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input("endpoint"), HLL_LG_K)).cast("bigint").alias("approx_endpoints"),
     )
 
 
