@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 # White space stripped from both ends of a line: the characters for which
 # Python's ``str.isspace`` is true (ASCII controls 09-0D and 1C-1F, space,
-# NEL, NBSP and the Unicode space separators and line/paragraph separators).
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# NEL, NBSP, the Unicode space separators, and line/paragraph separators).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # The line grammar as one Java regular expression.  Groups, in order:
@@ -53,15 +54,14 @@ TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-
 
 
 def strip_line(col: Column) -> Column:
-    """Remove leading and trailing white space (Unicode-aware)."""
-    return F.regexp_replace(
-        col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
-    )
+    """Remove leading and trailing white space (Unicode-aware), in one
+    linear pass over each end."""
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:
     """True when the line is null or has nothing but white space."""
-    return col.isNull() | ~col.rlike(f"[^{WHITESPACE_CLASS[1:-1]}]")
+    return F.coalesce(strip_line(col) == "", F.lit(True))
 
 
 def matches_grammar(stripped: Column) -> Column:
@@ -74,6 +74,23 @@ def raw_field(stripped: Column, name: str) -> Column:
     return F.regexp_extract(stripped, LINE_PATTERN, FIELD_GROUPS[name])
 
 
+# Separator of the packed captures; it cannot occur in a field of a line that
+# does not contain it.
+_SEP = "\u0000"
+_PACK = _SEP.join(f"${g}" for g in FIELD_GROUPS.values())
+
+
+def captured_fields(stripped: Column) -> Column:
+    """All nine captures of an accepted line as an array, from one regex pass.
+
+    The match is rewritten into the captures joined by NUL and split again;
+    a line that itself holds a NUL takes one extraction per field instead.
+    """
+    packed = F.split(F.regexp_replace(stripped, LINE_PATTERN + r"[\s\S]*", _PACK), _SEP, -1)
+    exact = F.array(*[raw_field(stripped, n) for n in RAW_FIELDS])
+    return F.when(stripped.contains(_SEP), exact).otherwise(packed)
+
+
 def event_time(text: Column) -> Column:
     """Parse the logged time honouring its offset; NULL unless well formed."""
     return F.when(

@@ -121,7 +121,7 @@ def in_subnets(key: Column, cidrs: list[str]) -> Column:
 
 
 def address_order(col: Column) -> list[Column]:
-    """Sort keys that put valid addresses first, numerically, then the rest
-    in binary text order."""
+    """Sort key expressions (ascending) that put valid addresses first,
+    numerically, then the rest in binary text order."""
     key = ip_key(col)
-    return [key.isNull().asc(), key.asc(), col.asc()]
+    return [key.isNull(), key, col]

@@ -33,19 +33,42 @@ def top_terms(
     """Top ``n`` values of ``field`` by a metric, descending.
 
     ``metric`` defaults to the row count.  NULL keys form no row; ties break
-    by ``tie_order`` (default: the key ascending in binary order).  Output:
+    by ``tie_order``, a list of key expressions (ascending) or (expression,
+    ``"asc"``/``"desc"``) pairs; default: the key in binary order.  Output:
     ``rank`` (1..n, no gaps), the key, the metric and any ``extra`` aggregates.
     """
     metric = F.count(F.lit(1)) if metric is None else metric
     aggs = [metric.cast("bigint").alias(value_name)]
     aggs += [c.alias(k) for k, c in (extra or {}).items()]
     grouped = df.where(F.col(field).isNotNull()).groupBy(field).agg(*aggs)
-    order = [F.col(value_name).desc()] + (tie_order or [F.col(field).asc()])
-    top = grouped.orderBy(*order).limit(n)
+    # Tie-break keys are computed once per group, then sorted as plain
+    # columns: top-N compares rows many times and must not re-evaluate them.
+    ties = tie_order or [F.col(field)]
+    keyed = grouped.select("*", *[t.expr_col.alias(f"_tie{i}") for i, t in enumerate(_tie_parts(ties))])
+    order = [F.col(value_name).desc()] + [
+        getattr(F.col(f"_tie{i}"), t.direction)() for i, t in enumerate(_tie_parts(ties))
+    ]
+    top = keyed.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", field, value_name, *(extra or {}).keys())
 
 
+class _Tie:
+    def __init__(self, expr_col: Column, direction: str):
+        self.expr_col, self.direction = expr_col, direction
+
+
+def _tie_parts(ties: list) -> list[_Tie]:
+    """Accept (column, 'asc'|'desc') pairs or plain columns (ascending)."""
+    out = []
+    for t in ties:
+        if isinstance(t, tuple):
+            out.append(_Tie(t[0], t[1]))
+        else:
+            out.append(_Tie(t, "asc"))
+    return out
+
+
 def with_shown_total(top: DataFrame, value: str, name: str = "shown_total") -> DataFrame:
     """Add the sum of ``value`` over the rows shown (a small top-N result)."""
     return top.withColumn(name, F.sum(value).over(Window.partitionBy()).cast("bigint"))

@@ -84,20 +84,29 @@ def late_arrivals(records: DataFrame, delay_seconds: int = 60, block_seconds: in
     hourly maxima, a few thousand rows a year), per arrival second within
     its hour, and per record within its second.
     """
-    rec = typed_records(records).where(F.col("event_time").isNotNull()).select(
-        "partition", "offset", "arrival_time", "event_time"
-    )
-    rec = rec.withColumn("sec", TB.bucket_index(F.col("arrival_time"), block_seconds)).withColumn(
-        "hour", F.floor(F.col("sec") * block_seconds / 3600)
+    # The parse runs once: the narrow typed records are checkpointed to the
+    # shared checkpoint folder and both passes below read them from there.
+    rec = (
+        typed_records(records)
+        .where(F.col("event_time").isNotNull())
+        .select(
+            "partition",
+            "offset",
+            "arrival_time",
+            "event_time",
+            TB.bucket_index(F.col("arrival_time"), block_seconds).alias("sec"),
+        )
+        .withColumn("hour", F.floor(F.col("sec") * block_seconds / 3600))
+        .checkpoint()
     )
+    # Level 2: per-second maxima and the max over earlier seconds of the hour.
+    sec_max = rec.groupBy("hour", "sec").agg(F.max("event_time").alias("s_max"))
+    w_s = Window.partitionBy("hour").orderBy("sec").rowsBetween(Window.unboundedPreceding, -1)
+    secs = sec_max.select("hour", "sec", F.max("s_max").over(w_s).alias("before_sec"))
     # Level 1: hourly maxima and the max over all earlier hours.
-    hourly = rec.groupBy("hour").agg(F.max("event_time").alias("h_max"))
+    hourly = sec_max.groupBy("hour").agg(F.max("s_max").alias("h_max"))
     w_h = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hourly = hourly.select("hour", F.max("h_max").over(w_h).alias("before_hour"))
-    # Level 2: per-second maxima and the max over earlier seconds of the hour.
-    secs = rec.groupBy("hour", "sec").agg(F.max("event_time").alias("s_max"))
-    w_s = Window.partitionBy("hour").orderBy("sec").rowsBetween(Window.unboundedPreceding, -1)
-    secs = secs.select("hour", "sec", F.max("s_max").over(w_s).alias("before_sec"))
     # Level 3: earlier records within the same second.
     w_r = Window.partitionBy("sec").orderBy("arrival_time", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1

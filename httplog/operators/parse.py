@@ -31,18 +31,33 @@ def _with_line(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+_CAPS = "_caps"
+
+
 def _captures(line: F.Column) -> dict[str, F.Column]:
     return {name: G.raw_field(line, name) for name in G.RAW_FIELDS}
 
 
+def _with_captures(accepted: DataFrame) -> DataFrame:
+    """Add the nine captures of accepted lines as one array column."""
+    return accepted.withColumn(_CAPS, G.captured_fields(F.col(_LINE)))
+
+
+def _fields(caps: str = _CAPS) -> dict[str, F.Column]:
+    return {name: F.col(caps).getItem(i) for i, name in enumerate(G.RAW_FIELDS)}
+
+
 def parse_lines(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Split every non-blank line into the nine raw text fields.
 
     Rejected lines get nine empty strings (never NULL); ``keep`` lists
     input columns to carry along (e.g. ``line_no``).
     """
-    lined = _with_line(df, column)
-    caps = _captures(F.col(_LINE))
+    lined = _with_line(df, column).withColumn("_ok", G.matches_grammar(F.col(_LINE)))
+    lined = lined.withColumn(
+        _CAPS, F.when(F.col("_ok"), G.captured_fields(F.col(_LINE))).otherwise(F.array_repeat(F.lit(""), 9))
+    )
+    caps = _fields()
     return lined.select(*[F.col(c) for c in (keep or [])], *[caps[n].alias(n) for n in G.RAW_FIELDS])
 
 
@@ -68,9 +83,8 @@ def clean_logs(df: DataFrame, column: str = "value", keep: list[str] | None = No
     repeated lines kept.  Bad times and overflowing sizes become NULL and the
     row stays.  ``keep`` lists input columns to carry along.
     """
-    lined = _with_line(df, column).where(G.matches_grammar(F.col(_LINE)))
-    caps = _captures(F.col(_LINE))
-    return lined.select(*[F.col(c) for c in (keep or [])], *typed_fields(caps))
+    lined = _with_captures(_with_line(df, column).where(G.matches_grammar(F.col(_LINE))))
+    return lined.select(*[F.col(c) for c in (keep or [])], *typed_fields(_fields()))
 
 
 def rejected_lines(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -85,9 +99,9 @@ def split_lines(df: DataFrame, column: str = "value", keep: list[str] | None = N
     Lets a job write the clean table and the quarantine from one scan.
     """
     lined = _with_line(df, column).withColumn("accepted", G.matches_grammar(F.col(_LINE)))
-    caps = _captures(F.col(_LINE))
+    lined = lined.withColumn(_CAPS, F.when(F.col("accepted"), G.captured_fields(F.col(_LINE))))
     return lined.select(
-        *[F.col(c) for c in (keep or [])], F.col(column).alias("raw_value"), "accepted", *typed_fields(caps)
+        *[F.col(c) for c in (keep or [])], F.col(column).alias("raw_value"), "accepted", *typed_fields(_fields())
     )
 
 

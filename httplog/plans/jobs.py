@@ -47,12 +47,12 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return T.access_lines(spark, data_dir)
+    return T.spread(T.access_lines(spark, data_dir))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return T.topic_records(spark, data_dir)
+    return T.spread(T.topic_records(spark, data_dir))
 
 
 # ---- parsing -----------------------------------------------------------------

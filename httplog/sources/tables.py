@@ -25,6 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Parsing raw lines is CPU-bound; a table stored as a few large row groups
+    would otherwise be parsed by a few tasks.  Scans that already have at
+    least one split per core (any large table) are returned unchanged.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def weblog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weblog_docs")
 
