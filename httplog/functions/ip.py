@@ -23,7 +23,22 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 # An IPv6 text ending in a dotted IPv4 tail: the head keeps its final colon.
 _V6_WITH_V4_TAIL = rf"^(.*:)({_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET})$"
-_HEX_GROUP = r"^[0-9a-f]{1,4}$"
+_H = "[0-9a-f]{1,4}"
+# Lower-case IPv6 in hex groups only (an IPv4 tail already rewritten as two
+# groups): eight groups, or fewer with exactly one "::".
+IPV6_HEX_PATTERN = (
+    "^("
+    rf"({_H}:){{7}}{_H}"
+    rf"|({_H}:){{1,7}}:"
+    rf"|({_H}:){{1,6}}:{_H}"
+    rf"|({_H}:){{1,5}}(:{_H}){{1,2}}"
+    rf"|({_H}:){{1,4}}(:{_H}){{1,3}}"
+    rf"|({_H}:){{1,3}}(:{_H}){{1,4}}"
+    rf"|({_H}:){{1,2}}(:{_H}){{1,5}}"
+    rf"|{_H}:(:{_H}){{1,6}}"
+    rf"|:((:{_H}){{1,7}}|:)"
+    ")$"
+)
 _V4_MAPPED_PREFIX = "00000000000000000000ffff"
 
 
@@ -39,45 +54,34 @@ def is_ipv4(col: Column) -> Column:
     return F.coalesce(col.rlike(IPV4_PATTERN), F.lit(False))
 
 
-def _ipv6_groups(col: Column) -> Column:
-    """The eight 4-digit groups of a valid IPv6 text, else NULL."""
+def _hex_body(col: Column) -> Column:
+    """Lower-cased IPv6 text with a dotted IPv4 tail rewritten as two hex
+    groups; NULL when a dot appears anywhere else."""
     s = F.lower(col)
-    has_tail = s.rlike(_V6_WITH_V4_TAIL)
-    body = F.when(
-        has_tail,
-        F.concat(
-            F.regexp_extract(s, _V6_WITH_V4_TAIL, 1),
-            F.substring(_octets_hex(F.regexp_extract(s, _V6_WITH_V4_TAIL, 2)), 1, 4),
-            F.lit(":"),
-            F.substring(_octets_hex(F.regexp_extract(s, _V6_WITH_V4_TAIL, 2)), 5, 4),
-        ),
-    ).when(~s.contains("."), s)
-    halves = F.split(body, "::", -1)
-    n_halves = F.size(halves)
-
-    def groups(text: Column) -> Column:
-        return F.when(text == "", F.array().cast("array<string>")).otherwise(
-            F.split(text, ":", -1)
-        )
-
-    left = groups(halves.getItem(0))
-    right = F.when(n_halves == 2, groups(halves.getItem(1))).otherwise(
-        F.array().cast("array<string>")
+    tail_hex = F.regexp_replace(
+        _octets_hex(F.regexp_extract(s, _V6_WITH_V4_TAIL, 2)), "^(.{4})(.{4})$", "$1:$2"
     )
-    all_hex = F.forall(
-        F.concat(left, right), lambda g: g.rlike(_HEX_GROUP)
-    )
-    n = F.size(left) + F.size(right)
-    shape_ok = ((n_halves == 1) & (n == 8)) | ((n_halves == 2) & (n <= 7))
-    full = F.concat(left, F.array_repeat(F.lit("0"), F.lit(8) - n), right)
-    return F.when(
-        body.isNotNull() & (n_halves <= 2) & shape_ok & all_hex,
-        F.transform(full, lambda g: F.lpad(g, 4, "0")),
+    return F.when(~s.contains("."), s).when(
+        s.rlike(_V6_WITH_V4_TAIL), F.concat(F.regexp_extract(s, _V6_WITH_V4_TAIL, 1), tail_hex)
     )
 
 
+def _is_hex_ipv6(body: Column) -> Column:
+    return F.coalesce(body.rlike(IPV6_HEX_PATTERN), F.lit(False))
+
+
+def _expand_hex_ipv6(body: Column) -> Column:
+    """A valid hex-only IPv6 text to 32 hex digits: "::" becomes the missing
+    zero groups, each group is left-padded to four digits."""
+    groups = F.size(F.regexp_extract_all(body, F.lit("[0-9a-f]+"), 0))
+    filler = F.concat(F.lit(":"), F.repeat(F.lit("0:"), F.lit(8) - groups))
+    full = F.regexp_replace(F.replace(body, F.lit("::"), filler), "^:|:$", "")
+    padded = F.regexp_replace(F.concat(F.lit(":"), full), ":", ":000")
+    return F.regexp_replace(padded, ":0*([0-9a-f]{4})(?=:|$)", "$1")
+
+
 def is_ipv6(col: Column) -> Column:
-    return F.coalesce(_ipv6_groups(col).isNotNull(), F.lit(False))
+    return _is_hex_ipv6(_hex_body(col))
 
 
 def is_ip(col: Column) -> Column:
@@ -92,9 +96,10 @@ def ip_version(col: Column) -> Column:
 
 def ip_key(col: Column) -> Column:
     """128-bit address as 32 lower-case hex digits; NULL when not an IP."""
-    return F.when(
-        is_ipv4(col), F.concat(F.lit(_V4_MAPPED_PREFIX), _octets_hex(col))
-    ).otherwise(F.array_join(_ipv6_groups(col), ""))
+    body = _hex_body(col)
+    return F.when(is_ipv4(col), F.concat(F.lit(_V4_MAPPED_PREFIX), _octets_hex(col))).when(
+        _is_hex_ipv6(body), _expand_hex_ipv6(body)
+    )
 
 
 def cidr_key_range(cidr: str) -> tuple[str, str]:
