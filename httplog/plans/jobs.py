@@ -474,3 +474,18 @@ def stream_rejected_lines(spark, data_dir):
     sink = _sink(spark, "stream_quarantine")
     P.await_bounded(P.start_sink(P.rejected_records(_topic_stream(spark, data_dir)), sink, "quarantine"))
     return spark.read.parquet(sink.path)
+
+
+# ---- sessions, referrers, scanners ----------------------------------------------------
+
+
+def client_sessions(spark, data_dir, gap="30 minutes"):
+    return R.client_sessions(_docs(spark, data_dir), gap)
+
+
+def referrer_domains(spark, data_dir):
+    return R.referrer_domains(_docs(spark, data_dir))
+
+
+def scanner_candidates(spark, data_dir, min_missing_endpoints=5):
+    return R.scanner_candidates(_docs(spark, data_dir), min_missing_endpoints)

@@ -249,3 +249,68 @@ def requests_in_subnet(docs: DataFrame, cidrs: list[str]) -> DataFrame:
 
 def user_agent_word_search(docs: DataFrame, words: list[str]) -> DataFrame:
     return docs.where(TX.has_any_word(F.col("user_agent"), words))
+
+
+# ---- sessions, referrers, scanners --------------------------------------------
+
+
+def client_sessions(logs: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits per client: requests separated by less than ``gap`` of
+    inactivity form one session.
+
+    Requests are first counted per (client, request time), which collapses a
+    flood's identical timestamps before the per-client session merge; the
+    session windows then run over those counts.
+    """
+    per_instant = (
+        logs.where(F.col("timestamp").isNotNull())
+        .groupBy("ip_address", "timestamp")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("status_code") >= 400).alias("e"),
+            F.coalesce(F.sum("response_size_bytes"), F.lit(0)).alias("b"),
+        )
+    )
+    return (
+        per_instant.groupBy("ip_address", F.session_window("timestamp", gap).alias("s"))
+        .agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.sum("n").cast("bigint").alias("requests"),
+            F.sum("e").cast("bigint").alias("errors"),
+            F.sum("b").cast("bigint").alias("bytes"),
+        )
+        .select("ip_address", "session_start", "session_end", "requests", "errors", "bytes")
+    )
+
+
+def referrer_domains(logs: DataFrame) -> DataFrame:
+    """Requests and distinct clients per referring host (lower-cased); '-',
+    empty and unparseable referrers have no host and form no row."""
+    host = F.lower(F.try_parse_url(F.col("referer"), F.lit("HOST")))
+    return (
+        logs.select(host.alias("domain"), "ip_address")
+        .where(F.col("domain").isNotNull() & (F.col("domain") != ""))
+        .groupBy("domain")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("requests"),
+            F.count_distinct("ip_address").cast("bigint").alias("clients"),
+        )
+    )
+
+
+def scanner_candidates(logs: DataFrame, min_missing_endpoints: int = 5) -> DataFrame:
+    """Clients probing many endpoints that do not exist: at least
+    ``min_missing_endpoints`` distinct endpoints answered 404."""
+    return (
+        logs.groupBy("ip_address")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("requests"),
+            F.count_if(F.col("status_code") == 404).cast("bigint").alias("not_found"),
+            F.count_distinct(F.when(F.col("status_code") == 404, F.col("endpoint"))).cast("bigint").alias(
+                "missing_endpoints"
+            ),
+        )
+        .where(F.col("missing_endpoints") >= min_missing_endpoints)
+        .withColumn("not_found_ratio", F.col("not_found") / F.col("requests"))
+    )

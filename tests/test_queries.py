@@ -552,3 +552,46 @@ def test_lag_future_late(spark, data_dir):
                 want.append((p, o, ev, arr, (wm - ev).total_seconds()))
         best = ev if best is None else max(best, ev)
     same_rows(rows(jobs.late_arrivals(spark, data_dir)), want)
+
+
+def test_client_sessions(spark, data_dir):
+    docs = [d for d in B.load(data_dir, "weblog_docs") if d["timestamp"] is not None]
+    per = defaultdict(list)
+    for d in docs:
+        per[d["ip_address"]].append(d)
+    want = []
+    for ip, ds in per.items():
+        ds.sort(key=lambda d: d["timestamp"])
+        cur = [ds[0]]
+        for d in ds[1:]:
+            if d["timestamp"] - cur[-1]["timestamp"] >= timedelta(minutes=30):
+                want.append(cur)
+                cur = []
+            cur.append(d)
+        want.append(cur)
+    want = [(s[0]["ip_address"], s[0]["timestamp"], s[-1]["timestamp"], len(s),
+             sum(1 for d in s if (d["status_code"] or 0) >= 400), sum(d["response_size_bytes"] or 0 for d in s))
+            for s in want]
+    same_rows(rows(jobs.client_sessions(spark, data_dir)), want)
+
+
+def test_referrer_domains_and_scanners(spark, data_dir):
+    import re
+
+    docs = B.load(data_dir, "weblog_docs")
+    dom = defaultdict(list)
+    for d in docs:
+        m = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://([^/?#@: ]+)(?::[0-9]*)?(?:[/?#][^ ]*)?$", d["referer"] or "")
+        if m:
+            dom[m.group(1).lower()].append(d["ip_address"])
+    same_rows(rows(jobs.referrer_domains(spark, data_dir)), [(k, len(v), len(set(v))) for k, v in dom.items()])
+    per = defaultdict(list)
+    for d in docs:
+        per[d["ip_address"]].append(d)
+    want = []
+    for ip, ds in per.items():
+        nf = [d for d in ds if d["status_code"] == 404]
+        missing = len({d["endpoint"] for d in nf if d["endpoint"] is not None})
+        if missing >= 5:
+            want.append((ip, len(ds), len(nf), missing, len(nf) / len(ds)))
+    same_rows(rows(jobs.scanner_candidates(spark, data_dir)), want)
