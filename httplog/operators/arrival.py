@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from httplog.functions import timebuckets as TB
 from httplog.functions.grammar import decode_utf8
 from httplog.operators.parse import clean_logs
+from httplog.session import checkpoint_root
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Accepted records with their coordinates, arrival and event times."""
@@ -86,6 +87,7 @@ def late_arrivals(records: DataFrame, delay_seconds: int = 60, block_seconds: in
     """
     # The parse runs once: the narrow typed records are checkpointed to the
     # shared checkpoint folder and both passes below read them from there.
+    checkpoint_root(records.sparkSession)
     rec = (
         typed_records(records)
         .where(F.col("event_time").isNotNull())

@@ -24,9 +24,23 @@ def decode_payload(records: DataFrame, keep: list[str] | None = None) -> DataFra
     return records.select(*cols, G.decode_utf8(F.col("value")).alias("value"))
 
 
+def _generated(df: DataFrame, keep: list[str], cols: dict[str, F.Column]) -> DataFrame:
+    """Compute ``cols`` as the output of a one-row generator.
+
+    Catalyst pushes a filter on a projected column down through the
+    projection by inlining its expression, so a later ``timestamp IS NOT
+    NULL`` would re-run the whole parse in the filter (and below any
+    repartition).  Generator outputs cannot be inlined, so each line is
+    stripped and parsed exactly once, where the plan places it.
+    """
+    row = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select(*[F.col(c) for c in keep], F.inline(F.array(row)))
+
+
 def _with_line(df: DataFrame, column: str) -> DataFrame:
     """Add the stripped line and drop blank ones (null, empty, white space)."""
-    return df.withColumn(_LINE, G.strip_line(F.col(column))).where(
+    keep = [c for c in df.columns if c != _LINE]
+    return _generated(df, keep, {_LINE: G.strip_line(F.col(column))}).where(
         F.col(_LINE).isNotNull() & (F.col(_LINE) != "")
     )
 
@@ -61,19 +75,19 @@ def parse_lines(df: DataFrame, column: str = "value", keep: list[str] | None = N
     return lined.select(*[F.col(c) for c in (keep or [])], *[caps[n].alias(n) for n in G.RAW_FIELDS])
 
 
-def typed_fields(raw: dict[str, F.Column]) -> list[F.Column]:
-    """The nine typed request columns from the nine raw captures."""
-    return [
-        raw["ip_address"].alias("ip_address"),
-        G.event_time(raw["timestamp"]).alias("timestamp"),
-        raw["http_method"].alias("http_method"),
-        G.endpoint_path(raw["endpoint"]).alias("endpoint"),
-        raw["protocol"].alias("protocol"),
-        G.status_code(raw["status_code"]).alias("status_code"),
-        G.response_size(raw["response_size_bytes"]).alias("response_size_bytes"),
-        raw["referer"].alias("referer"),
-        raw["user_agent"].alias("user_agent"),
-    ]
+def typed_fields(raw: dict[str, F.Column]) -> dict[str, F.Column]:
+    """The nine typed request columns, by name, from the nine raw captures."""
+    return {
+        "ip_address": raw["ip_address"],
+        "timestamp": G.event_time(raw["timestamp"]),
+        "http_method": raw["http_method"],
+        "endpoint": G.endpoint_path(raw["endpoint"]),
+        "protocol": raw["protocol"],
+        "status_code": G.status_code(raw["status_code"]),
+        "response_size_bytes": G.response_size(raw["response_size_bytes"]),
+        "referer": raw["referer"],
+        "user_agent": raw["user_agent"],
+    }
 
 
 def clean_logs(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -84,7 +98,7 @@ def clean_logs(df: DataFrame, column: str = "value", keep: list[str] | None = No
     row stays.  ``keep`` lists input columns to carry along.
     """
     lined = _with_captures(_with_line(df, column).where(G.matches_grammar(F.col(_LINE))))
-    return lined.select(*[F.col(c) for c in (keep or [])], *typed_fields(_fields()))
+    return _generated(lined, keep or [], typed_fields(_fields()))
 
 
 def rejected_lines(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -100,9 +114,8 @@ def split_lines(df: DataFrame, column: str = "value", keep: list[str] | None = N
     """
     lined = _with_line(df, column).withColumn("accepted", G.matches_grammar(F.col(_LINE)))
     lined = lined.withColumn(_CAPS, F.when(F.col("accepted"), G.captured_fields(F.col(_LINE))))
-    return lined.select(
-        *[F.col(c) for c in (keep or [])], F.col(column).alias("raw_value"), "accepted", *typed_fields(_fields())
-    )
+    lined = lined.withColumn("raw_value", F.col(column))
+    return _generated(lined, [*(keep or []), "raw_value", "accepted"], typed_fields(_fields()))
 
 
 __all__ = [

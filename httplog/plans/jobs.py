@@ -429,8 +429,11 @@ def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str |
 
 
 def _topic_stream(spark, data_dir):
+    """The topic archive as a stream, spread over all cores: parsing is
+    CPU-bound and an archive file is read by one task per file."""
     use_utc(spark)
-    return read_topic_archive(spark, T.table_path(data_dir, "topic_records"), streaming=True)
+    stream = read_topic_archive(spark, T.table_path(data_dir, "topic_records"), streaming=True)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _sink(spark, name: str) -> P.Sink:

@@ -41,13 +41,20 @@ def read_kafka(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The log topic as a streaming DataFrame (Kafka connector required)."""
+    """The log topic as a streaming DataFrame (Kafka connector required).
+
+    ``min_partitions`` (default: the cluster's default parallelism) lets the
+    connector split topic partitions into more tasks, since parsing is
+    CPU-bound and a topic may have few partitions.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("minPartitions", int(min_partitions or spark.sparkContext.defaultParallelism))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
