@@ -14,8 +14,15 @@ WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def words(col: Column) -> Column:
-    """Array of the lower-cased words of a text; NULL for NULL text."""
-    return F.transform(F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0), lambda w: F.lower(w))
+    """Array of the lower-cased words of a text; NULL for NULL text.
+
+    Words are found first and lower-cased after (lower-casing can produce
+    combining marks, which are not word characters).  The words are
+    lower-cased together, joined by spaces, which keeps the work in
+    generated code instead of a per-element lambda.
+    """
+    raw = F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0)
+    return F.when(F.size(raw) == 0, raw).otherwise(F.split(F.lower(F.array_join(raw, " ")), " "))
 
 
 def normalise_words(terms: list[str]) -> list[str]:

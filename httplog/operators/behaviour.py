@@ -116,7 +116,7 @@ def client_features(logs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 def _fit_kmeans(features: DataFrame, k: int, seed: int):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)
+    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=20, initSteps=2, tol=1e-4)
     return Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
 
 
