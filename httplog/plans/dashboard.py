@@ -76,13 +76,23 @@ def top_referrers(logs: DataFrame, n: int = 10) -> DataFrame:
     return A.top_terms(logs, "referer", n)
 
 
-def in_range(df: DataFrame, time_col: str, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Rows with ``start <= time < end``; no bound means no condition.  On
-    day-partitioned tables the comparison also prunes partitions."""
+def in_range(df: DataFrame, time_col: str, start: datetime | None, end: datetime | None,
+             day_col: str = "day") -> DataFrame:
+    """Rows with ``start <= time < end``; no bound means no condition.
+
+    The time predicate is pushed to the Parquet scan (row-group statistics);
+    on tables partitioned by UTC day (the backfilled request table) an extra
+    predicate on the day column prunes whole partitions.
+    """
+    partitioned = day_col in df.columns
     if start is not None:
         df = df.where(F.col(time_col) >= F.lit(start))
+        if partitioned:
+            df = df.where(F.col(day_col) >= F.to_date(F.lit(start)))
     if end is not None:
         df = df.where(F.col(time_col) < F.lit(end))
+        if partitioned:
+            df = df.where(F.col(day_col) <= F.to_date(F.lit(end)))
     return df
 
 

@@ -595,3 +595,39 @@ def test_referrer_domains_and_scanners(spark, data_dir):
         if missing >= 5:
             want.append((ip, len(ds), len(nf), missing, len(nf) / len(ds)))
     same_rows(rows(jobs.scanner_candidates(spark, data_dir)), want)
+
+
+def test_dashboard_range_and_filter(spark, data_dir):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    docs = B.load(data_dir, "weblog_docs")
+    alerts = B.load(data_dir, "alert_docs")
+    start, end = datetime(2024, 3, 6), datetime(2024, 3, 8)
+    sel = [d for d in docs if d["timestamp"] is not None and start <= d["timestamp"] < end
+           and d["http_method"] == "GET"]
+    sel_alerts = [a for a in alerts if start <= a["attack_time"] < end]
+    long = rows(jobs.dashboard(spark, data_dir, start, end, where=F.col("http_method") == "GET"))
+    by = defaultdict(list)
+    for r in long:
+        by[r[0]].append(r)
+    assert by["total_requests"] == [("total_requests", None, None, None, len(sel), None)]
+    assert by["alert_count"][0][4] == len(sel_alerts)
+    hist = B.histogram([(d["timestamp"], 1) for d in sel], width=B.auto_width((end - start).total_seconds()))
+    assert sorted((r[2], r[4]) for r in by["traffic_over_time"]) == hist
+    assert sum(r[4] for r in by["method_distribution"]) == len(sel)
+
+
+def test_range_prunes_day_partitions(spark, data_dir):
+    from datetime import datetime
+
+    from httplog.plans import dashboard as D
+
+    table = jobs.batch_backfill_weblogs(spark, data_dir)
+    stored = spark.read.parquet(table.inputFiles()[0].rsplit("/day=", 1)[0])
+    narrowed = D.in_range(stored, "timestamp", datetime(2024, 3, 6), datetime(2024, 3, 7))
+    plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert narrowed.count() == sum(1 for r in stored.collect() if r.timestamp is not None
+                                   and datetime(2024, 3, 6) <= r.timestamp < datetime(2024, 3, 7))
