@@ -7,6 +7,7 @@ reduced to a ``value`` column (plus topic coordinates where there are any).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from httplog.schema import LINES, TOPIC_RECORDS
 
@@ -34,6 +35,18 @@ def read_lines(
     return spark.read.schema(LINES).option("lineSep", line_sep).text(path)
 
 
+def read_csv_source(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """A CSV export read for counting: only its first column is kept, all
+    as text (no type inference pass), the first line taken as a header."""
+    df = spark.read.option("header", header).option("inferSchema", False).csv(path)
+    return df.select(df.columns[0])
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One-row count (column ``n``) for reconciliation."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
 def read_kafka(
     spark: SparkSession,
     servers: str,
