@@ -132,26 +132,30 @@ def peak_window_per_client(logs: DataFrame, threshold: int = THRESHOLD, window:
 
 def threshold_sweep(logs: DataFrame, thresholds: list[int] | None = None, window: str = WINDOW) -> DataFrame:
     """Alerts, alerting clients and their requests for each candidate
-    threshold.  Window counts are computed once; the thresholds are a small
-    broadcast list joined with a non-equi condition."""
+    threshold.
+
+    Window counts are reduced to two small histograms first: windows per
+    count value, and clients per largest window count (a client alerts at
+    threshold t exactly when its largest window passes t).  Only these
+    histograms, whose size is bounded by the largest window count, meet the
+    threshold list, so the work does not grow with the number of thresholds.
+    """
     thresholds = list(range(50, 201, 10)) if thresholds is None else sorted(set(thresholds))
     spark = logs.sparkSession
     counts = window_counts(logs, window)
-    th = spark.createDataFrame([(int(t),) for t in thresholds], "threshold bigint")
-    over = counts.join(F.broadcast(th), F.col("requests") > F.col("threshold"), "inner")
-    per = over.groupBy("threshold").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.count_distinct("ip_address").alias("clients"),
-        F.sum("requests").alias("requests"),
+    by_value = counts.groupBy(F.col("requests").alias("value")).agg(
+        F.count(F.lit(1)).alias("windows"), F.sum("requests").alias("total")
     )
-    return (
-        th.join(per, "threshold", "left")
-        .select(
-            "threshold",
-            F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
-            F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients"),
-            F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
-        )
+    by_peak = counts.groupBy("ip_address").agg(F.max("requests").alias("peak")).groupBy(
+        F.col("peak").alias("value")
+    ).agg(F.count(F.lit(1)).alias("clients"))
+    hist = by_value.join(by_peak, "value", "full").na.fill(0, ["windows", "total", "clients"])
+    th = spark.createDataFrame([(int(t),) for t in thresholds], "threshold bigint")
+    over = th.join(hist, F.col("value") > F.col("threshold"), "left")
+    return over.groupBy("threshold").agg(
+        F.coalesce(F.sum("windows"), F.lit(0)).cast("bigint").alias("alerts"),
+        F.coalesce(F.sum("clients"), F.lit(0)).cast("bigint").alias("clients"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("requests"),
     )
 
 

@@ -24,6 +24,16 @@ from httplog.operators.parse import clean_logs, decode_payload, rejected_lines
 from httplog.schema import WEBLOG_FIELDS
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk)
+    instead of executor heap maps; set before a query's first start, since a
+    checkpoint keeps the provider it was created with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 @dataclass
 class Sink:
     """Where a streaming query writes: a path (or resource) and a format."""

@@ -157,3 +157,20 @@ def test_client_totals_survive_restart(spark, sf001, tmp_path):
     full = {r.ip_address: (r.requests, r.bytes) for r in jobs.stream_client_totals(spark, sf001).collect()}
     assert 0 < sum(half.values()) < sum(v[0] for v in full.values())
     assert got == full
+
+
+def test_detector_on_rocksdb_state(spark, sf001):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    P.use_rocksdb_state(spark)
+    try:
+        got = rows(jobs.stream_ddos_alerts(spark, sf001))
+    finally:
+        if before:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    timed = [t for _, t in _topic_clean(sf001) if t[1] is not None]
+    cut = max(t[1] for t in timed) - timedelta(minutes=1)
+    wc = Counter((B.bucket(t[1], 10), t[0]) for t in timed)
+    assert got == sorted(((w, ip, n, "DDoS_Attack") for (w, ip), n in wc.items()
+                          if n > 100 and w + timedelta(seconds=10) <= cut), key=_k)
