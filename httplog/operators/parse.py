@@ -61,6 +61,19 @@ def _fields(caps: str = _CAPS) -> dict[str, F.Column]:
     return {name: F.col(caps).getItem(i) for i, name in enumerate(G.RAW_FIELDS)}
 
 
+def normalize_lines(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Lines stripped of leading and trailing white space, blank ones dropped."""
+    return _with_line(df.select(*[F.col(c) for c in (keep or [])], F.col(column)), column).select(
+        *[F.col(c) for c in (keep or [])], F.col(_LINE).alias(column)
+    )
+
+
+def drop_malformed(parsed: DataFrame) -> DataFrame:
+    """Keep the rows of ``parse_lines`` whose line the grammar accepted (an
+    accepted line always has a non-empty client)."""
+    return parsed.where(F.col("ip_address") != "")
+
+
 def parse_lines(df: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Split every non-blank line into the nine raw text fields.
 
@@ -119,6 +132,8 @@ def split_lines(df: DataFrame, column: str = "value", keep: list[str] | None = N
 
 
 __all__ = [
+    "normalize_lines",
+    "drop_malformed",
     "decode_payload",
     "parse_lines",
     "clean_logs",

@@ -413,6 +413,13 @@ def publish_records(records: DataFrame, servers: str | None = None, archive: str
     return n
 
 
+def publish_lines(lines: DataFrame, servers: str | None = None, topic: str = DEFAULT_TOPIC,
+                  archive: str | None = None) -> int:
+    """Trim, skip blanks and publish each line as one unkeyed record; returns
+    the number of lines sent."""
+    return publish_records(replay_records(lines, topic), servers=servers, archive=archive)
+
+
 def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str | None = None):
     """Replay the log file into the topic and return the records published
     (key, value, topic) read back from the archive."""

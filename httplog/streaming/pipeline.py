@@ -129,6 +129,19 @@ def run_pipeline(
     return queries
 
 
+def write_logs(logs: DataFrame, sink: Sink, bounded: bool = True) -> StreamingQuery:
+    """Append every cleaned row to the request table (see ``start_clean_logs``)."""
+    return start_clean_logs(logs, sink, bounded=bounded)
+
+
+def write_alerts(alerts: DataFrame, sink: Sink, bounded: bool = True) -> StreamingQuery:
+    """Append finalised alert rows (from ``ddos_alerts`` with a watermark)."""
+    return start_sink(alerts, sink, "security_alerts", bounded=bounded)
+
+
+start_pipeline = run_pipeline
+
+
 def minute_metrics(logs: DataFrame, watermark: str = detect.WATERMARK, window: str = "1 minute") -> DataFrame:
     """Requests, errors and bytes per event-time window, emitted once closed."""
     timed = logs.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", watermark)
