@@ -125,6 +125,50 @@ def in_subnets(key: Column, cidrs: list[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def _ipv4_number(col: Column) -> Column:
+    """A valid dotted IPv4 text as its 32-bit number."""
+    parts = F.split(col, r"\.")
+    return (
+        parts.getItem(0).cast("bigint") * 16777216
+        + parts.getItem(1).cast("bigint") * 65536
+        + parts.getItem(2).cast("bigint") * 256
+        + parts.getItem(3).cast("bigint")
+    )
+
+
+def address_in_subnets(col: Column, cidrs: list[str]) -> Column:
+    """True when an address text lies in any of the CIDR blocks.
+
+    Same result as ``in_subnets(ip_key(col), cidrs)``, but dotted IPv4 text
+    is compared as a 32-bit number against the IPv4 blocks, and the IPv6
+    path runs only for texts holding a colon.
+    """
+    if not cidrs:
+        return F.lit(False)
+    # IPv4 ranges to test dotted text against: the IPv4 blocks, plus the part
+    # of each IPv6 block that overlaps the IPv4-mapped space ::ffff:0:0/96.
+    mapped_lo = int(ipaddress.IPv6Address("::ffff:0:0"))
+    mapped_hi = mapped_lo + 2**32 - 1
+    v4_ranges = []
+    for c in cidrs:
+        net = ipaddress.ip_network(c.strip(), strict=False)
+        if net.version == 4:
+            v4_ranges.append((int(net.network_address), int(net.broadcast_address)))
+        else:
+            lo, hi = max(int(net.network_address), mapped_lo), min(int(net.broadcast_address), mapped_hi)
+            if lo <= hi:
+                v4_ranges.append((lo - mapped_lo, hi - mapped_lo))
+    num = _ipv4_number(col)
+    v4_cond = F.lit(False)
+    for lo, hi in v4_ranges:
+        v4_cond = v4_cond | num.between(F.lit(lo), F.lit(hi))
+    return (
+        F.when(col.contains(":"), in_subnets(ip_key(col), cidrs))
+        .when(is_ipv4(col), v4_cond)
+        .otherwise(F.lit(False))
+    )
+
+
 def address_order(col: Column) -> list[Column]:
     """Sort key expressions (ascending) that put valid addresses first,
     numerically, then the rest in binary text order."""

@@ -233,7 +233,7 @@ def search_predicate(
             term = term & (t < F.lit(end))
         cond = cond & F.coalesce(term, F.lit(False))
     if subnets is not None:
-        cond = cond & IP.in_subnets(IP.ip_key(F.col("ip_address")), subnets)
+        cond = cond & IP.address_in_subnets(F.col("ip_address"), subnets)
     if words is not None:
         cond = cond & TX.has_any_word(F.col("user_agent"), words)
     return cond
@@ -244,7 +244,7 @@ def search(docs: DataFrame, **params) -> DataFrame:
 
 
 def requests_in_subnet(docs: DataFrame, cidrs: list[str]) -> DataFrame:
-    return docs.where(IP.in_subnets(IP.ip_key(F.col("ip_address")), cidrs))
+    return docs.where(IP.address_in_subnets(F.col("ip_address"), cidrs))
 
 
 def user_agent_word_search(docs: DataFrame, words: list[str]) -> DataFrame:

@@ -191,3 +191,15 @@ def test_subnets(spark):
                                                 "host.example.com", "2001:db9::1"]], "ip string")
     got = {r.ip for r in df.where(IP.in_subnets(IP.ip_key(F.col("ip")), ["10.0.0.0/8", "2001:db8::/32"])).collect()}
     assert got == {"10.1.2.3", "::ffff:10.1.2.3", "2001:db8::5"}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(v4, v6, noise, st.sampled_from(["::ffff:10.1.2.3", "10.255.255.255", "11.0.0.0"])),
+                min_size=1, max_size=30))
+def test_subnet_shortcut_agrees_with_keys(spark, texts):
+    cidrs = ["10.0.0.0/8", "192.0.2.128/25", "2001:db8::/32", "::ffff:0:0/96"]
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    got = df.select("ip", IP.address_in_subnets(F.col("ip"), cidrs).alias("a"),
+                    IP.in_subnets(IP.ip_key(F.col("ip")), cidrs).alias("b")).collect()
+    for r in got:
+        assert r.a == r.b, r.ip
