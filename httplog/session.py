@@ -20,6 +20,30 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def tune_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Size shuffles and scan splits for an input of ``input_bytes``.
+
+    Shuffle partitions are chosen so each holds about ``target_partition_bytes``
+    before adaptive execution coalesces small ones; scan splits are as large
+    as the target (fewer, fuller tasks on big folders); adaptive skew
+    handling splits oversized join partitions (a client that sends a third of
+    all requests).  Returns the settings applied.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    partitions = max(cores * 2, int(input_bytes // target_partition_bytes) + 1)
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -34,7 +34,11 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def weblog_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,18 @@ def test_replay_round_trip(spark, data_dir):
     rows = out.select(F.col("key").isNull().alias("k"), F.col("value").cast("string").alias("v"), "topic").collect()
     assert all(r.k and r.topic == "weblogs" for r in rows)
     assert sorted(r.v for r in rows) == want
+
+
+def test_tune_for_input_sizes_partitions(spark):
+    from httplog.session import tune_for_input
+
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.skewJoin.enabled"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        applied = tune_for_input(spark, 100 * 2**40)
+        assert int(applied["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20) + 1
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
