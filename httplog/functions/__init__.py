@@ -1,0 +1 @@
+"""Column expressions: line grammar, IP typing, agent words, time buckets."""

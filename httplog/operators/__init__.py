@@ -1,0 +1 @@
+"""DataFrame operators: parsing, detection, aggregation, quality, sketches, behaviour."""

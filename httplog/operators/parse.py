@@ -1,9 +1,9 @@
 """Parsing and cleaning of raw log lines (batch and streaming alike).
 
 ``clean_logs`` turns a DataFrame with a ``value`` string column into the
-typed nine-column request table.  The line regex runs once per line in a
-single projection; Catalyst keeps it in one generated code stage, with no
-shuffle and no Python.
+typed nine-column request table.  Each line is stripped once, tested once
+against the grammar and captured with one more regex pass; all of it is
+built-in expressions in generated code, with no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -48,10 +48,6 @@ def _with_line(df: DataFrame, column: str) -> DataFrame:
 _CAPS = "_caps"
 
 
-def _captures(line: F.Column) -> dict[str, F.Column]:
-    return {name: G.raw_field(line, name) for name in G.RAW_FIELDS}
-
-
 def _with_captures(accepted: DataFrame) -> DataFrame:
     """Add the nine captures of accepted lines as one array column."""
     return accepted.withColumn(_CAPS, G.captured_fields(F.col(_LINE)))

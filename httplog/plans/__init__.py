@@ -1,0 +1 @@
+"""Dashboard, reports and runnable jobs over a data folder."""

@@ -8,7 +8,6 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-import pytest
 
 import bruteforce as B
 from httplog.plans import jobs
