@@ -190,3 +190,37 @@ def dashboard(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---- panels from the hourly rollup ---------------------------------------------------
+
+
+def rollup_panels(rollup: DataFrame, start: datetime | None = None, end: datetime | None = None) -> dict[str, DataFrame]:
+    """The request panels that an hourly rollup (``hourly_rollup``) can
+    answer, for dashboards over long periods: the rollup has one row per
+    (hour, endpoint, method, status) instead of one per request, so weeks of
+    traffic cost a small scan.  Ranges must be whole hours; histograms use
+    the automatic interval but never less than one hour.  Requests with no
+    time are not in the rollup.
+    """
+    rows = in_range(rollup, "hour_start", start, end)
+    span = (end - start).total_seconds() if start is not None and end is not None else None
+    interval = max(3600, auto_interval(span)) if span is not None else None
+    if interval is None:
+        bounds = rows.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+        if bounds["lo"] is None:
+            interval = 3600
+        else:
+            interval = max(3600, auto_interval((bounds["hi"] - bounds["lo"]).total_seconds()))
+    errors = rows.where(F.col("status_code") >= 400)
+    return {
+        "total_requests": rows.agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("requests")),
+        "traffic_over_time": A.histogram(rows, "hour_start", interval, F.sum("requests"), "requests"),
+        "status_distribution": A.with_shown_share(
+            A.top_terms(rows, "status_code", 10, metric=F.sum("requests")), "requests"),
+        "top_endpoints": A.top_terms(rows, "endpoint", 10, metric=F.sum("requests")),
+        "method_distribution": A.with_shown_share(
+            A.top_terms(rows, "http_method", 5, metric=F.sum("requests")), "requests"),
+        "egress_over_time": A.histogram(rows, "hour_start", interval, F.sum("bytes"), "bytes"),
+        "errors_over_time": A.histogram(errors, "hour_start", interval, F.sum("requests"), "errors"),
+    }

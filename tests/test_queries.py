@@ -630,3 +630,18 @@ def test_range_prunes_day_partitions(spark, data_dir):
     assert "PartitionFilters: [isnotnull(day" in plan
     assert narrowed.count() == sum(1 for r in stored.collect() if r.timestamp is not None
                                    and datetime(2024, 3, 6) <= r.timestamp < datetime(2024, 3, 7))
+
+
+def test_rollup_panels_match_raw(spark, data_dir):
+    from datetime import datetime
+
+    from httplog.plans import dashboard as D
+    from httplog.plans import reports as R
+
+    docs = jobs._docs(spark, data_dir)
+    rollup = R.hourly_rollup(docs)
+    start, end = datetime(2024, 3, 5), datetime(2024, 3, 9)
+    raw = D.panels(docs, jobs._alerts(spark, data_dir), start, end)
+    fast = D.rollup_panels(rollup, start, end)
+    for name, df in fast.items():
+        assert sorted(rows(df)) == sorted(rows(raw[name])), name
