@@ -110,40 +110,49 @@ def client_features(logs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         (F.col("errors") / F.col("requests")).alias("error_ratio"),
         F.log1p("endpoints").alias("log_endpoints"),
         F.log1p(F.col("bytes") / F.col("requests")).alias("log_bytes_per_request"),
-    )
+    ).withColumn("log_peak_10s", F.log1p("peak_10s")).withColumn("log_burstiness", F.log1p("burstiness"))
 
 
 def _fit_kmeans(features: DataFrame, k: int, seed: int):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=20, initSteps=2, tol=1e-4)
+    kmeans = KMeans(
+        featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=20, initSteps=2, tol=1e-4
+    )
     return Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
 
 
-def client_behavior_clusters(logs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means over standardised client features.  Each cluster is named by
-    its centre: the cluster with the highest peak 10-second rate is
-    ``flood_like``; of the rest, the one with the widest endpoint spread per
-    request is ``scanner_like``; others are ``regular``."""
-    feats = client_features(logs).cache()
+def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, threshold: int = THRESHOLD) -> DataFrame:
+    """K-means over standardised client features (k-means|| seeding, which
+    favours far-out points, so a handful of flooding clients get a centre of
+    their own).  Clusters are named from their centres: ``flood_like`` for
+    the cluster with the highest mean peak 10-second count if that mean is
+    above half the flood threshold; ``scanner_like`` for the cluster with the
+    widest endpoint spread among error-heavy clusters (mean error ratio at
+    least 0.5 and at least five distinct endpoints on average); the rest
+    ``regular``."""
+    feats = client_features(logs, threshold).cache()
     n_clients = feats.count()
     k = max(1, min(k, n_clients))
     model = _fit_kmeans(feats, k, seed)
     scored = model.transform(feats)
     centres = scored.groupBy("cluster").agg(
         F.avg("peak_10s").alias("c_peak"),
-        F.avg(F.col("log_endpoints") - F.col("log_requests")).alias("c_spread"),
+        F.avg("endpoints").alias("c_endpoints"),
         F.avg("error_ratio").alias("c_errors"),
     )
+    # k rows: ranking the centres in one task is safe.
     w_peak = Window.orderBy(F.col("c_peak").desc(), "cluster")
-    ranked = centres.withColumn("is_flood", F.row_number().over(w_peak) == 1)
-    w_spread = Window.orderBy(F.col("is_flood").asc(), F.col("c_spread").desc(), F.col("c_errors").desc(), "cluster")
-    named = ranked.withColumn("spread_rank", F.row_number().over(w_spread)).select(
-        "cluster",
-        F.when(F.col("is_flood"), "flood_like")
-        .when((F.col("spread_rank") == 1) & F.lit(k > 1), "scanner_like")
-        .otherwise("regular")
-        .alias("behaviour"),
+    scan_score = F.when((F.col("c_errors") >= 0.5) & (F.col("c_endpoints") >= 5), F.col("c_endpoints"))
+    w_scan = Window.orderBy(scan_score.desc_nulls_last(), "cluster")
+    named = (
+        centres.withColumn("is_flood", (F.row_number().over(w_peak) == 1) & (F.col("c_peak") > threshold / 2))
+        .withColumn("is_scan", (F.row_number().over(w_scan) == 1) & scan_score.isNotNull() & ~F.col("is_flood"))
+        .select(
+            "cluster",
+            F.when(F.col("is_flood"), "flood_like").when(F.col("is_scan"), "scanner_like").otherwise("regular")
+            .alias("behaviour"),
+        )
     )
     return scored.join(F.broadcast(named), "cluster").select(
         "ip_address", "requests", "errors", "endpoints", "flood_windows",
@@ -152,35 +161,54 @@ def client_behavior_clusters(logs: DataFrame, k: int = 4, seed: int = 7) -> Data
     )
 
 
-def client_anomaly_scores(logs: DataFrame, k: int = 4, seed: int = 7, cutoff: float = 3.0) -> DataFrame:
-    """Unsupervised anomaly score per client: distance to its k-means centre
-    in standardised feature space, as a robust z-score within its cluster
-    (median and median absolute deviation).  ``is_anomaly`` marks scores
+def client_anomaly_scores(
+    logs: DataFrame, k: int = 6, seed: int = 7, cutoff: float = 3.0, small_share: float = 0.01
+) -> DataFrame:
+    """Unsupervised anomaly score per client, a cluster-based outlier
+    factor: k-means over standardised client features; clusters holding less
+    than ``small_share`` of the clients are outlying groups.  Each client is
+    scored by its distance to the nearest centre of a large cluster, as a
+    robust z-score against that cluster's own members (median and median
+    absolute deviation of their distances).  ``is_anomaly`` marks scores
     above ``cutoff``.  A learned alternative to the fixed flood rule: it
-    adapts to the traffic it is fitted on."""
+    adapts to the traffic it is fitted on and also flags unusual error mixes
+    or endpoint spreads.
+    """
     feats = client_features(logs).cache()
     n_clients = feats.count()
     k = max(1, min(k, n_clients))
     model = _fit_kmeans(feats, k, seed)
-    centres = model.stages[-1].clusterCenters()
-    spark = logs.sparkSession
-    centre_df = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, centre array<double>"
-    )
+    centres = [[float(x) for x in c] for c in model.stages[-1].clusterCenters()]
     scored = model.transform(feats).withColumn("vec", vector_to_array("features"))
-    dist = scored.join(F.broadcast(centre_df), "cluster").withColumn(
-        "distance",
-        F.sqrt(F.aggregate(F.zip_with("vec", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)),
+    sizes = {r["cluster"]: r["n"] for r in scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    large = [i for i in range(len(centres)) if sizes.get(i, 0) >= small_share * n_clients] or list(range(len(centres)))
+
+    def dist(i: int):
+        return F.sqrt(sum(((F.col("vec")[j] - F.lit(c)) ** 2 for j, c in enumerate(centres[i])), F.lit(0.0)))
+
+    # Distance and index of the nearest large centre, from k literal centres.
+    nearest = F.least(*[F.struct(dist(i).alias("d"), F.lit(i).alias("c")) for i in large]) if len(large) > 1 else \
+        F.struct(dist(large[0]).alias("d"), F.lit(large[0]).alias("c"))
+    with_d = scored.withColumn("near", nearest).select(
+        "ip_address", "requests", "peak_10s", "cluster",
+        F.col("near.d").alias("distance"), F.col("near.c").alias("reference"),
     )
-    stats = dist.groupBy("cluster").agg(F.percentile_approx("distance", 0.5, 10000).alias("med"))
-    with_med = dist.join(F.broadcast(stats), "cluster")
-    mad = with_med.groupBy("cluster").agg(
-        F.percentile_approx(F.abs(F.col("distance") - F.col("med")), 0.5, 10000).alias("mad")
+    members = with_d.where(F.col("cluster") == F.col("reference"))
+    med = members.groupBy("reference").agg(F.percentile_approx("distance", 0.5, 10000).alias("med"))
+    spread = (
+        members.join(F.broadcast(med), "reference")
+        .groupBy("reference", "med")
+        .agg(
+            F.percentile_approx(F.abs(F.col("distance") - F.col("med")), 0.5, 10000).alias("mad"),
+            F.avg(F.abs(F.col("distance") - F.col("med"))).alias("mean_ad"),
+        )
     )
-    out = with_med.join(F.broadcast(mad), "cluster")
-    score = F.when(F.col("mad") > 0, (F.col("distance") - F.col("med")) / (F.lit(1.4826) * F.col("mad"))).otherwise(
-        F.when(F.col("distance") > F.col("med"), F.lit(float("inf"))).otherwise(F.lit(0.0))
+    # One row per large cluster (at most k): broadcast is safe.
+    out = with_d.join(F.broadcast(spread), "reference", "left")
+    scale = F.when(F.col("mad") > 0, F.lit(1.4826) * F.col("mad")).when(
+        F.col("mean_ad") > 0, F.lit(1.2533) * F.col("mean_ad")
     )
+    score = F.coalesce((F.col("distance") - F.col("med")) / scale, F.lit(0.0))
     return out.select(
         "ip_address", "requests", F.col("peak_10s").cast("bigint").alias("peak_10s"),
         F.col("cluster").cast("int").alias("cluster"),

@@ -645,3 +645,18 @@ def test_rollup_panels_match_raw(spark, data_dir):
     fast = D.rollup_panels(rollup, start, end)
     for name, df in fast.items():
         assert sorted(rows(df)) == sorted(rows(raw[name])), name
+
+
+def test_models_find_the_flooding_clients(spark, data_dir):
+    """Held-out check of the unsupervised models: the clients whose windows
+    pass the flood rule must come out flood-like and anomalous."""
+    docs = B.load(data_dir, "weblog_docs")
+    flooders = {ip for (w, ip), n in B.window_counts(docs).items() if n > 100}
+    assert flooders
+    clusters = {r.ip_address: r.behaviour for r in jobs.client_behavior_clusters(spark, data_dir).collect()}
+    assert len(clusters) == len({d["ip_address"] for d in docs})
+    assert all(clusters[ip] == "flood_like" for ip in flooders)
+    scores = jobs.client_anomaly_scores(spark, data_dir).orderBy("anomaly_score", ascending=False).collect()
+    top = {r.ip_address for r in scores[: len(flooders)]}
+    assert top == flooders
+    assert all(r.is_anomaly for r in scores if r.ip_address in flooders)
