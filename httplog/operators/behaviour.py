@@ -24,14 +24,22 @@ from httplog.operators.detect import THRESHOLD, window_counts
 
 def client_profiles(logs: DataFrame) -> DataFrame:
     """Per client: requests, errors, bytes, distinct endpoints, first and
-    last request time."""
-    return logs.groupBy("ip_address").agg(
-        F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.count_if(F.col("status_code") >= 400).cast("bigint").alias("errors"),
-        F.coalesce(F.sum("response_size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-        F.count_distinct("endpoint").cast("bigint").alias("endpoints"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
+    last request time.  Aggregated per (client, endpoint) first, so the
+    distinct count needs no expansion of the request rows."""
+    per_endpoint = logs.groupBy("ip_address", "endpoint").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status_code") >= 400).alias("e"),
+        F.sum("response_size_bytes").alias("b"),
+        F.min("timestamp").alias("t0"),
+        F.max("timestamp").alias("t1"),
+    )
+    return per_endpoint.groupBy("ip_address").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.sum("e").cast("bigint").alias("errors"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count("endpoint").cast("bigint").alias("endpoints"),
+        F.min("t0").alias("first_seen"),
+        F.max("t1").alias("last_seen"),
     )
 
 

@@ -27,11 +27,15 @@ def _empty(df: DataFrame, schema: str) -> DataFrame:
 
 def hourly_unique_clients(logs: DataFrame) -> DataFrame:
     """Distinct clients and requests per UTC hour, empty hours with zeros."""
+    # Two-level aggregate: (hour, client) first, then hour.  No Expand of the
+    # input rows for the distinct count, and floods collapse in the first level.
+    per_client = (
+        logs.where(F.col("timestamp").isNotNull())
+        .groupBy(TB.bucket_start(F.col("timestamp"), HOUR).alias("hour"), "ip_address")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     out = A.bucketed(
-        logs,
-        "timestamp",
-        HOUR,
-        {"clients": F.count_distinct("ip_address"), "requests": F.count(F.lit(1))},
+        per_client, "hour", HOUR, {"clients": F.count(F.lit(1)), "requests": F.sum("n")}
     )
     if out is None:
         return _empty(logs, "hour_start timestamp, clients bigint, requests bigint")
@@ -94,16 +98,23 @@ def user_agent_terms(logs: DataFrame) -> DataFrame:
 
 
 def daily_summary(logs: DataFrame) -> DataFrame:
-    return (
+    """Requests, errors, bytes and distinct clients per UTC day, aggregated
+    per (day, client) first so the distinct count needs no row expansion."""
+    per_client = (
         logs.where(F.col("timestamp").isNotNull())
-        .groupBy(F.to_date("timestamp").alias("day"))
+        .groupBy(F.to_date("timestamp").alias("day"), "ip_address")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("requests"),
-            F.count_if(F.col("status_code") >= 400).cast("bigint").alias("errors"),
-            F.coalesce(F.sum("response_size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-            F.count_distinct("ip_address").cast("bigint").alias("clients"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("status_code") >= 400).alias("e"),
+            F.sum("response_size_bytes").alias("b"),
         )
     )
+    return per_client.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.sum("e").cast("bigint").alias("errors"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count(F.lit(1)).cast("bigint").alias("clients"),
+    )
 
 
 def _distribution(df: DataFrame, key: Column, name: str) -> DataFrame:
@@ -185,16 +196,17 @@ def hourly_traffic_anomalies(logs: DataFrame) -> DataFrame:
 
 def hourly_rollup(logs: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients per (hour, endpoint, method, status)."""
-    return (
+    keys = ["hour_start", "endpoint", "http_method", "status_code"]
+    per_client = (
         logs.where(F.col("timestamp").isNotNull())
-        .groupBy(
-            TB.bucket_start(F.col("timestamp"), HOUR).alias("hour_start"), "endpoint", "http_method", "status_code"
-        )
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("requests"),
-            F.coalesce(F.sum("response_size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-            F.count_distinct("ip_address").cast("bigint").alias("clients"),
-        )
+        .withColumn("hour_start", TB.bucket_start(F.col("timestamp"), HOUR))
+        .groupBy(*keys, "ip_address")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("response_size_bytes").alias("b"))
+    )
+    return per_client.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count(F.lit(1)).cast("bigint").alias("clients"),
     )
 
 
@@ -288,14 +300,14 @@ def referrer_domains(logs: DataFrame) -> DataFrame:
     """Requests and distinct clients per referring host (lower-cased); '-',
     empty and unparseable referrers have no host and form no row."""
     host = F.lower(F.try_parse_url(F.col("referer"), F.lit("HOST")))
-    return (
+    per_client = (
         logs.select(host.alias("domain"), "ip_address")
         .where(F.col("domain").isNotNull() & (F.col("domain") != ""))
-        .groupBy("domain")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("requests"),
-            F.count_distinct("ip_address").cast("bigint").alias("clients"),
-        )
+        .groupBy("domain", "ip_address")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_client.groupBy("domain").agg(
+        F.sum("n").cast("bigint").alias("requests"), F.count(F.lit(1)).cast("bigint").alias("clients")
     )
 
 
