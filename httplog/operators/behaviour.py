@@ -121,6 +121,20 @@ def client_features(logs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     ).withColumn("log_peak_10s", F.log1p("peak_10s")).withColumn("log_burstiness", F.log1p("burstiness"))
 
 
+# Feature rows per partition when fitting models: one row is one client.
+ROWS_PER_PARTITION = 100_000
+
+
+def _model_input(logs: DataFrame, threshold: int = THRESHOLD) -> tuple[DataFrame, int]:
+    """Client features cached once and spread over about one partition per
+    ``ROWS_PER_PARTITION`` clients: every k-means iteration is a job over
+    them, so small inputs use few tasks and large ones stay parallel."""
+    feats = client_features(logs, threshold).cache()
+    n = feats.count()
+    parts = max(1, min(feats.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
+    return feats.coalesce(parts), n
+
+
 def _fit_kmeans(features: DataFrame, k: int, seed: int):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
@@ -139,8 +153,7 @@ def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, thresho
     widest endpoint spread among error-heavy clusters (mean error ratio at
     least 0.5 and at least five distinct endpoints on average); the rest
     ``regular``."""
-    feats = client_features(logs, threshold).cache()
-    n_clients = feats.count()
+    feats, n_clients = _model_input(logs, threshold)
     k = max(1, min(k, n_clients))
     model = _fit_kmeans(feats, k, seed)
     scored = model.transform(feats)
@@ -182,8 +195,7 @@ def client_anomaly_scores(
     adapts to the traffic it is fitted on and also flags unusual error mixes
     or endpoint spreads.
     """
-    feats = client_features(logs).cache()
-    n_clients = feats.count()
+    feats, n_clients = _model_input(logs)
     k = max(1, min(k, n_clients))
     model = _fit_kmeans(feats, k, seed)
     centres = [[float(x) for x in c] for c in model.stages[-1].clusterCenters()]
