@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -135,21 +135,29 @@ def _model_input(logs: DataFrame, threshold: int = THRESHOLD) -> tuple[DataFrame
     return feats.coalesce(parts), n
 
 
-def _fit_kmeans(features: DataFrame, k: int, seed: int):
+def _fit_kmeans(features: DataFrame, k: int, seed: int, restarts: int = 3):
+    """Standardise the features and fit k-means (k-means|| seeding) from
+    ``restarts`` seeds, keeping the fit with the lowest within-cluster cost:
+    a single seeding can merge a few extreme clients into a large cluster."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(
-        featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=20, initSteps=2, tol=1e-4
-    )
-    return Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    prepared = Pipeline(stages=[assembler, scaler]).fit(features)
+    scaled = prepared.transform(features).cache()
+    best = None
+    for s in range(seed, seed + max(1, restarts)):
+        km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=s, maxIter=20, initSteps=2, tol=1e-4)
+        fit = km.fit(scaled)
+        if best is None or fit.summary.trainingCost < best.summary.trainingCost:
+            best = fit
+    return PipelineModel(stages=[*prepared.stages, best])
 
 
 def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, threshold: int = THRESHOLD) -> DataFrame:
     """K-means over standardised client features (k-means|| seeding, which
     favours far-out points, so a handful of flooding clients get a centre of
     their own).  Clusters are named from their centres: ``flood_like`` for
-    the cluster with the highest mean peak 10-second count if that mean is
-    above half the flood threshold; ``scanner_like`` for the cluster with the
+    clusters whose mean peak 10-second count is above half the flood
+    threshold; ``scanner_like`` for the cluster with the
     widest endpoint spread among error-heavy clusters (mean error ratio at
     least 0.5 and at least five distinct endpoints on average); the rest
     ``regular``."""
@@ -163,11 +171,10 @@ def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, thresho
         F.avg("error_ratio").alias("c_errors"),
     )
     # k rows: ranking the centres in one task is safe.
-    w_peak = Window.orderBy(F.col("c_peak").desc(), "cluster")
     scan_score = F.when((F.col("c_errors") >= 0.5) & (F.col("c_endpoints") >= 5), F.col("c_endpoints"))
     w_scan = Window.orderBy(scan_score.desc_nulls_last(), "cluster")
     named = (
-        centres.withColumn("is_flood", (F.row_number().over(w_peak) == 1) & (F.col("c_peak") > threshold / 2))
+        centres.withColumn("is_flood", F.col("c_peak") > threshold / 2)
         .withColumn("is_scan", (F.row_number().over(w_scan) == 1) & scan_score.isNotNull() & ~F.col("is_flood"))
         .select(
             "cluster",
