@@ -10,6 +10,7 @@ one feature row per client with Spark ML.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -143,12 +144,16 @@ def _fit_kmeans(features: DataFrame, k: int, seed: int, restarts: int = 3):
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     prepared = Pipeline(stages=[assembler, scaler]).fit(features)
     scaled = prepared.transform(features).cache()
-    best = None
-    for s in range(seed, seed + max(1, restarts)):
+
+    def fit(s: int):
         km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=s, maxIter=20, initSteps=2, tol=1e-4)
-        fit = km.fit(scaled)
-        if best is None or fit.summary.trainingCost < best.summary.trainingCost:
-            best = fit
+        return km.fit(scaled)
+
+    # The restarts are independent Spark jobs; submit them concurrently.
+    seeds = list(range(seed, seed + max(1, restarts)))
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        fits = list(pool.map(fit, seeds))
+    best = min(fits, key=lambda m: (m.summary.trainingCost, seeds[fits.index(m)]))
     return PipelineModel(stages=[*prepared.stages, best])
 
 
@@ -219,7 +224,7 @@ def client_anomaly_scores(
     with_d = scored.withColumn("near", nearest).select(
         "ip_address", "requests", "peak_10s", "cluster",
         F.col("near.d").alias("distance"), F.col("near.c").alias("reference"),
-    )
+    ).cache()
     members = with_d.where(F.col("cluster") == F.col("reference"))
     med = members.groupBy("reference").agg(F.percentile_approx("distance", 0.5, 10000).alias("med"))
     spread = (
