@@ -1,4 +1,4 @@
-"""Runnable jobs: one function per report or pipeline, each taking a Spark
+"""Runnable jobs: one function per report or streaming job, each taking a Spark
 session and a data folder (``<table>.parquet`` per table) and returning the
 result as a DataFrame.
 
@@ -24,7 +24,7 @@ from httplog.schema import WEBLOG_FIELDS
 from httplog.session import run_folder, use_utc
 from httplog.sources import tables as T
 from httplog.sources.logs import DEFAULT_TOPIC, read_topic_archive
-from httplog.streaming import pipeline as P
+from httplog.streaming import queries as P
 
 log = logging.getLogger("httplog")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from httplog.operators.parse import clean_logs
 from httplog.schema import WEBLOG_FIELDS
 from httplog.sources.logs import read_lines
-from httplog.streaming import pipeline as P
+from httplog.streaming import queries as P
 
 
 def file_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

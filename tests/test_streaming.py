@@ -14,7 +14,7 @@ from httplog.operators import detect
 from httplog.plans import jobs
 from httplog.session import run_folder
 from httplog.sources.logs import read_topic_archive
-from httplog.streaming import files, pipeline as P
+from httplog.streaming import files, queries as P
 
 BASE = datetime(2024, 3, 5)
 
