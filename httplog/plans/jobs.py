@@ -23,7 +23,7 @@ from httplog.plans import reports as R
 from httplog.schema import WEBLOG_FIELDS
 from httplog.session import run_folder, use_utc
 from httplog.sources import tables as T
-from httplog.sources.logs import DEFAULT_TOPIC, read_topic_archive
+from httplog.sources.logs import DEFAULT_TOPIC, read_kafka, read_lines, read_topic_archive
 from httplog.streaming import queries as P
 
 log = logging.getLogger("httplog")
@@ -74,13 +74,16 @@ def rejected_log_lines(spark, data_dir, quarantine: str | None = None):
     return spark.read.parquet(out).select("line_no", "value")
 
 
-def batch_backfill_weblogs(spark, data_dir, target: str | None = None):
+def batch_backfill_weblogs(spark, data_dir, target: str | None = None, log_path: str | None = None):
     """Clean the log lines and append them to the request table partitioned
     by UTC day (a NULL time goes to the null-day partition).  Accepted and
-    rejected lines are counted in the same pass."""
+    rejected lines are counted in the same pass.  ``log_path`` reads text log
+    files (one string column, a missing path is an error) instead of the
+    ``access_lines`` table."""
     target = target or run_folder(spark, "weblogs")
     counts = Observation("backfill_lines")
-    split = split_lines(_lines(spark, data_dir)).observe(
+    lines = T.spread(read_lines(spark, log_path)) if log_path else _lines(spark, data_dir)
+    split = split_lines(lines).observe(
         counts,
         F.count_if(F.col("accepted")).alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
@@ -435,34 +438,47 @@ def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str |
 # ---- streaming -------------------------------------------------------------------------
 
 
-def _topic_stream(spark, data_dir):
-    """The topic archive as a stream, spread over all cores: parsing is
-    CPU-bound and an archive file is read by one task per file."""
+def _topic_stream(spark, data_dir, servers: str | None = None, topic: str = DEFAULT_TOPIC):
+    """The log topic as a stream: from Kafka when ``servers`` is given
+    (earliest offsets), else from the topic archive in ``data_dir``, spread
+    over all cores (parsing is CPU-bound and an archive file is one task)."""
     use_utc(spark)
+    if servers:
+        return read_kafka(spark, servers, topic, starting_offsets="earliest")
     stream = read_topic_archive(spark, T.table_path(data_dir, "topic_records"), streaming=True)
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
-def _sink(spark, name: str) -> P.Sink:
+def _sink(spark, name: str, path: str | None = None, checkpoint: str | None = None) -> P.Sink:
     base = run_folder(spark, name)
-    return P.Sink(path=f"{base}/table", checkpoint=f"{base}/checkpoint")
-
-
-def stream_clean_logs(spark, data_dir):
-    sink = _sink(spark, "stream_weblogs")
-    P.await_bounded(P.start_clean_logs(P.clean_stream(_topic_stream(spark, data_dir)), sink))
-    return spark.read.parquet(sink.path).select(*WEBLOG_FIELDS)
-
-
-def stream_ddos_alerts(spark, data_dir):
-    sink = _sink(spark, "stream_alerts")
-    P.await_bounded(P.start_ddos_alerts(P.clean_stream(_topic_stream(spark, data_dir)), sink))
-    return spark.read.parquet(sink.path)
-
-
-def weblog_stream_job(spark, data_dir):
-    logs_sink, alerts_sink = _sink(spark, "job_weblogs"), _sink(spark, "job_alerts")
-    P.run_pipeline(P.clean_stream(_topic_stream(spark, data_dir)), logs_sink, alerts_sink, bounded=True)
+    return P.Sink(path=path or f"{base}/table", checkpoint=checkpoint or f"{base}/checkpoint")
+
+
+def stream_clean_logs(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None):
+    """Topic -> request table (append, own checkpoint); returns the table."""
+    out = _sink(spark, "stream_weblogs", sink, checkpoint)
+    P.await_bounded(P.start_clean_logs(P.clean_stream(_topic_stream(spark, data_dir, servers, topic)), out))
+    return spark.read.parquet(out.path).select(*WEBLOG_FIELDS)
+
+
+def stream_ddos_alerts(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None,
+                       threshold=detect.THRESHOLD, window=detect.WINDOW, watermark=detect.WATERMARK):
+    """Topic -> flood-alert table (append once windows close); returns it."""
+    out = _sink(spark, "stream_alerts", sink, checkpoint)
+    logs = P.clean_stream(_topic_stream(spark, data_dir, servers, topic))
+    P.await_bounded(P.start_ddos_alerts(logs, out, threshold, window, watermark))
+    return spark.read.parquet(out.path)
+
+
+def weblog_stream_job(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, bounded=True,
+                      weblogs_sink=None, alerts_sink=None):
+    """The two-query streaming job (request table and alert table, each with
+    its own checkpoint); ``bounded`` processes what is available and stops.
+    Returns the request table."""
+    logs_sink = weblogs_sink or _sink(spark, "job_weblogs")
+    alert_sink = alerts_sink or _sink(spark, "job_alerts")
+    P.run_pipeline(P.clean_stream(_topic_stream(spark, data_dir, servers, topic)), logs_sink, alert_sink,
+                   bounded=bounded)
     return spark.read.parquet(logs_sink.path).select(*WEBLOG_FIELDS)
 
 

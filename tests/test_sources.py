@@ -58,3 +58,11 @@ def test_tune_for_input_sizes_partitions(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_backfill_from_text_log_files(spark, sf001, tmp_path):
+    lines = B.load(sf001, "access_lines")
+    (tmp_path / "access.log").write_text("\n".join(r["value"] for r in lines) + "\n")
+    got = jobs.batch_backfill_weblogs(spark, sf001, log_path=str(tmp_path / "access.log"))
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(
+        map(str, B.clean_rows([r["value"] for r in lines])))
