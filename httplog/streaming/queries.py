@@ -110,6 +110,10 @@ def run_pipeline(
     and a failure of either stops the other and is raised.
     """
     spark = logs.sparkSession
+    if not bounded:
+        # awaitAnyTermination also returns for queries that ended earlier in
+        # this session; forget those before starting.
+        spark.streams.resetTerminated()
     q_logs = start_clean_logs(logs, weblogs_sink, bounded=bounded)
     q_alerts = start_ddos_alerts(logs, alerts_sink, threshold, window, watermark, bounded=bounded)
     queries = (q_logs, q_alerts)

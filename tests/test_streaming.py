@@ -174,3 +174,36 @@ def test_detector_on_rocksdb_state(spark, sf001):
     wc = Counter((B.bucket(t[1], 10), t[0]) for t in timed)
     assert got == sorted(((w, ip, n, "DDoS_Attack") for (w, ip), n in wc.items()
                           if n > 100 and w + timedelta(seconds=10) <= cut), key=_k)
+
+
+def test_unbounded_job_stops_when_either_query_ends(spark, tmp_path):
+    import threading
+    import time as _time
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.log").write_text("\n".join(line("A", 5) for _ in range(3)) + "\n")
+    base = run_folder(spark, "test_unbounded")
+    logs_sink = P.Sink(f"{base}/weblogs", f"{base}/ck_weblogs")
+    alerts_sink = P.Sink(f"{base}/alerts", f"{base}/ck_alerts")
+    done = {}
+
+    def run():
+        done["queries"] = P.run_pipeline(files.file_log_stream(spark, str(landing)), logs_sink, alerts_sink,
+                                         bounded=False)
+
+    worker = threading.Thread(target=run, daemon=True)
+    worker.start()
+    deadline = _time.time() + 120
+    while len(spark.streams.active) < 2 and _time.time() < deadline:
+        _time.sleep(0.2)
+    names = {q.name: q for q in spark.streams.active}
+    assert {"weblogs", "security_alerts"} <= set(names)
+    names["security_alerts"].processAllAvailable()
+    names["weblogs"].processAllAvailable()
+    _time.sleep(2)
+    assert worker.is_alive(), "the job must keep running while both queries run"
+    names["security_alerts"].stop()
+    worker.join(timeout=120)
+    assert not worker.is_alive()
+    assert all(not q.isActive for q in done["queries"])
