@@ -46,10 +46,6 @@ def auto_interval(span_seconds: float) -> int:
     return INTERVAL_LADDER[-1]
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def _width_micros(width_seconds: Column | int) -> Column:
     w = width_seconds if isinstance(width_seconds, Column) else F.lit(width_seconds)
     return w.cast("bigint") * F.lit(1_000_000)

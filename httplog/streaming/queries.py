@@ -6,8 +6,8 @@ stop or an executor loss without losing or repeating records: the file
 sink commits each micro-batch atomically with its offsets, and the keyed
 table sink writes one idempotent version per batch id.
 
-Sinks are Parquet folders by default; ``sink_format`` and ``sink_options``
-pass any other writer (for example a search-store connector) through.
+Sinks are Parquet folders by default; a ``Sink``'s ``format`` and
+``options`` pass any other writer (Kafka, a search-store connector) through.
 """
 
 from __future__ import annotations

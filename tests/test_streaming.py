@@ -207,3 +207,15 @@ def test_unbounded_job_stops_when_either_query_ends(spark, tmp_path):
     worker.join(timeout=120)
     assert not worker.is_alive()
     assert all(not q.isActive for q in done["queries"])
+
+
+def test_sink_format_and_options_pass_through(spark, sf001):
+    """A non-file sink (here the in-memory table) goes through the same
+    start path as connector sinks such as Kafka."""
+    sink = P.Sink(path="", checkpoint=run_folder(spark, "test_memory_sink"), format="memory")
+    stream = P.clean_stream(jobs._topic_stream(spark, sf001))
+    q = P.start_sink(stream.groupBy("http_method").count(), sink, "methods_now", mode="complete")
+    P.await_bounded(q)
+    got = {r.http_method: r["count"] for r in spark.table("methods_now").collect()}
+    want = Counter(t[2] for _, t in _topic_clean(sf001))
+    assert got == dict(want)
