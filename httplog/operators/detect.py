@@ -50,6 +50,7 @@ def ddos_alerts(
     watermark: str | None = None,
     alert_type: str = ALERT_TYPE,
     time_col: str = "timestamp",
+    max_ahead: str | None = None,
 ) -> DataFrame:
     """Alerts for (window, client) counts strictly above ``threshold``.
 
@@ -57,8 +58,14 @@ def ddos_alerts(
     ``watermark``: each window is then emitted once, when the watermark
     (max event time minus the delay) reaches its end, and rows arriving after
     that are dropped from the alerts; use append output mode.
+
+    ``max_ahead`` (e.g. ``"10 minutes"``) leaves out rows dated further
+    ahead of the processing time than that: one future-dated line would
+    otherwise push the watermark forward and close every open window.
     """
     timed = logs.where(F.col(time_col).isNotNull())
+    if max_ahead:
+        timed = timed.where(F.col(time_col) <= F.current_timestamp() + F.expr(f"INTERVAL {max_ahead}"))
     if watermark:
         timed = timed.withWatermark(time_col, watermark)
     counts = timed.groupBy(F.window(F.col(time_col), window), F.col("ip_address")).agg(

@@ -462,11 +462,13 @@ def stream_clean_logs(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=N
 
 
 def stream_ddos_alerts(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None,
-                       threshold=detect.THRESHOLD, window=detect.WINDOW, watermark=detect.WATERMARK):
-    """Topic -> flood-alert table (append once windows close); returns it."""
+                       threshold=detect.THRESHOLD, window=detect.WINDOW, watermark=detect.WATERMARK,
+                       max_ahead=None):
+    """Topic -> flood-alert table (append once windows close); returns it.
+    ``max_ahead`` optionally keeps future-dated lines out of the watermark."""
     out = _sink(spark, "stream_alerts", sink, checkpoint)
     logs = P.clean_stream(_topic_stream(spark, data_dir, servers, topic))
-    P.await_bounded(P.start_ddos_alerts(logs, out, threshold, window, watermark))
+    P.await_bounded(P.start_ddos_alerts(logs, out, threshold, window, watermark, max_ahead=max_ahead))
     return spark.read.parquet(out.path)
 
 

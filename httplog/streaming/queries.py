@@ -85,11 +85,13 @@ def start_ddos_alerts(
     window: str = detect.WINDOW,
     watermark: str = detect.WATERMARK,
     bounded: bool = True,
+    max_ahead: str | None = None,
     **kw,
 ) -> StreamingQuery:
     """Append one alert per (window, client) above the threshold, emitted once
-    the watermark passes the window end and never revised."""
-    alerts = detect.ddos_alerts(logs, threshold=threshold, window=window, watermark=watermark)
+    the watermark passes the window end and never revised.  ``max_ahead``
+    keeps future-dated rows from advancing the watermark."""
+    alerts = detect.ddos_alerts(logs, threshold=threshold, window=window, watermark=watermark, max_ahead=max_ahead)
     return start_sink(alerts, sink, "security_alerts", bounded=bounded, **kw)
 
 

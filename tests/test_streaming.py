@@ -219,3 +219,23 @@ def test_sink_format_and_options_pass_through(spark, sf001):
     got = {r.http_method: r["count"] for r in spark.table("methods_now").collect()}
     want = Counter(t[2] for _, t in _topic_clean(sf001))
     assert got == dict(want)
+
+
+def test_future_dated_line_cannot_silence_the_detector(spark, tmp_path):
+    """A line dated years ahead would move the watermark past every open
+    window; with a bound on how far ahead rows may be, it is ignored."""
+    far_future = line("X", 0).replace("05/Mar/2024", "05/Mar/2099")
+    results = {}
+    for bound in (None, "10 minutes"):
+        landing = tmp_path / f"landing_{bool(bound)}"
+        landing.mkdir()
+        (landing / "a.log").write_text(line("Z", 0) + "\n")
+        base = run_folder(spark, "test_future")
+        sink = P.Sink(f"{base}/alerts", f"{base}/ck")
+        steps = [[far_future], [line("A", 5)] * 101, [line("Z", 100)]]
+        for i, lines in enumerate(steps):
+            (landing / f"s{i}.log").write_text("\n".join(lines) + "\n")
+            P.await_bounded(P.start_ddos_alerts(files.file_log_stream(spark, str(landing)), sink, max_ahead=bound))
+        results[bound] = spark.read.parquet(sink.path).count() if os.path.exists(sink.path) else 0
+    assert results[None] == 0
+    assert results["10 minutes"] == 1
