@@ -66,3 +66,12 @@ def test_backfill_from_text_log_files(spark, sf001, tmp_path):
     got = jobs.batch_backfill_weblogs(spark, sf001, log_path=str(tmp_path / "access.log"))
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(
         map(str, B.clean_rows([r["value"] for r in lines])))
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path, capsys):
+    from httplog.__main__ import job_names, main
+
+    assert {"top_clients", "dashboard", "stream_clean_logs"} <= set(job_names())
+    out = str(tmp_path / "out")
+    assert main(["daily_summary", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.daily_summary(spark, sf001).count()
