@@ -122,6 +122,15 @@ def client_features(logs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     ).withColumn("log_peak_10s", F.log1p("peak_10s")).withColumn("log_burstiness", F.log1p("burstiness"))
 
 
+CLUSTER_SCHEMA = (
+    "ip_address string, requests bigint, errors bigint, endpoints bigint, flood_windows bigint, "
+    "peak_10s double, burstiness double, error_ratio double, cluster int, behaviour string"
+)
+ANOMALY_SCHEMA = (
+    "ip_address string, requests bigint, peak_10s bigint, cluster int, distance double, "
+    "anomaly_score double, is_anomaly boolean"
+)
+
 # Feature rows per partition when fitting models: one row is one client.
 ROWS_PER_PARTITION = 100_000
 
@@ -167,6 +176,8 @@ def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, thresho
     least 0.5 and at least five distinct endpoints on average); the rest
     ``regular``."""
     feats, n_clients = _model_input(logs, threshold)
+    if n_clients == 0:
+        return logs.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
     k = max(1, min(k, n_clients))
     model = _fit_kmeans(feats, k, seed)
     scored = model.transform(feats)
@@ -208,6 +219,8 @@ def client_anomaly_scores(
     or endpoint spreads.
     """
     feats, n_clients = _model_input(logs)
+    if n_clients == 0:
+        return logs.sparkSession.createDataFrame([], ANOMALY_SCHEMA)
     k = max(1, min(k, n_clients))
     model = _fit_kmeans(feats, k, seed)
     centres = [[float(x) for x in c] for c in model.stages[-1].clusterCenters()]

@@ -91,7 +91,8 @@ def batch_backfill_weblogs(spark, data_dir, target: str | None = None, log_path:
     rows = split.where(F.col("accepted")).select(*WEBLOG_FIELDS, F.to_date("timestamp").alias("day"))
     rows.write.mode("append").partitionBy("day").parquet(target)
     log.info("backfill lines: %s", counts.get)
-    return spark.read.parquet(target).select(*WEBLOG_FIELDS)
+    stored = T.WEBLOGS_BY_DAY
+    return spark.read.schema(stored).parquet(target).select(*WEBLOG_FIELDS)
 
 
 def batch_ddos_alerts(spark, data_dir):
@@ -231,7 +232,7 @@ def hourly_rollup(spark, data_dir, target: str | None = None):
     target = target or run_folder(spark, "hourly_rollup")
     rollup = R.hourly_rollup(_docs(spark, data_dir)).withColumn("day", F.to_date("hour_start"))
     rollup.write.mode("overwrite").partitionBy("day").parquet(target)
-    return spark.read.parquet(target).drop("day")
+    return spark.read.schema(rollup.schema).parquet(target).drop("day")
 
 
 def search_logs(spark, data_dir, **params):
@@ -495,7 +496,8 @@ def stream_client_totals(spark, data_dir):
     base = run_folder(spark, "client_totals")
     table = P.KeyedTable(spark, f"{base}/table", "ip_address")
     P.await_bounded(P.start_client_totals(P.clean_stream(_topic_stream(spark, data_dir)), table, f"{base}/checkpoint"))
-    return table.read().select("ip_address", "requests", "bytes", "last_seen")
+    schema = "ip_address string, requests bigint, bytes bigint, last_seen timestamp"
+    return table.read(schema).select("ip_address", "requests", "bytes", "last_seen")
 
 
 def stream_rejected_lines(spark, data_dir):

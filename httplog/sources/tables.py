@@ -12,7 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from httplog.schema import TABLE_SCHEMAS
+from pyspark.sql import types as T
+
+from httplog.schema import TABLE_SCHEMAS, WEBLOGS
+
+# The stored request table: the nine fields plus its UTC day partition.
+WEBLOGS_BY_DAY = T.StructType(WEBLOGS.fields + [T.StructField("day", T.DateType())])
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -202,8 +202,15 @@ class KeyedTable:
             f"{self.path}/_current"
         )
 
-    def read(self) -> DataFrame:
-        v = self.spark.read.parquet(f"{self.path}/_current").first()["version"]
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The last completed version; empty (with ``schema``) before the
+        first batch has run."""
+        try:
+            v = self.spark.read.parquet(f"{self.path}/_current").first()["version"]
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self._version_path(int(v)))
 
 
