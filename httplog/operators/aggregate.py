@@ -113,6 +113,7 @@ def bucketed(
     interval: str | int | None,
     metrics: dict[str, Column],
     span_seconds: float | None = None,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame | None:
     """Epoch-aligned fixed-width buckets with every bucket from the first to
     the last non-empty one; empty buckets get 0 for every metric.
@@ -121,6 +122,8 @@ def bucketed(
     ``"1 hour"`` or ``"auto"``: the smallest ladder width for which the span
     (``span_seconds`` when given, else max minus min time of the counted
     rows) holds at most 100 buckets.  Returns None on empty input.
+    ``bounds`` gives the (min, max) time in epoch microseconds when the
+    caller already has them, saving the bounds job.
 
     The bounds are one tiny global aggregate; the spine of bucket indexes is
     a distributed ``range``, so even a 1-second interval over years never
@@ -128,11 +131,14 @@ def bucketed(
     """
     spark = df.sparkSession
     timed = df.where(F.col(time_col).isNotNull())
-    bounds = timed.agg(
-        F.min(F.unix_micros(F.col(time_col))).alias("lo"), F.max(F.unix_micros(F.col(time_col))).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None:
+        row = timed.agg(
+            F.min(F.unix_micros(F.col(time_col))).alias("lo"), F.max(F.unix_micros(F.col(time_col))).alias("hi")
+        ).first()
+        bounds = (row["lo"], row["hi"]) if row is not None else (None, None)
+    if bounds[0] is None:
         return None
+    bounds = {"lo": bounds[0], "hi": bounds[1]}
     if interval in (None, "auto"):
         span = span_seconds if span_seconds is not None else (bounds["hi"] - bounds["lo"]) / 1e6
         width = TB.auto_interval(span)
@@ -158,11 +164,12 @@ def histogram(
     metric: Column | None = None,
     value_name: str = "requests",
     span_seconds: float | None = None,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """One-metric histogram (default: row count) with zero-filled gaps; see
     ``bucketed``.  Empty input gives no rows."""
     metric = F.count(F.lit(1)) if metric is None else metric
-    out = bucketed(df, time_col, interval, {value_name: metric}, span_seconds)
+    out = bucketed(df, time_col, interval, {value_name: metric}, span_seconds, bounds)
     if out is None:
         return df.sparkSession.createDataFrame([], f"bucket_start timestamp, {value_name} bigint")
     return out.select("bucket_start", value_name)

@@ -23,8 +23,8 @@ def total_requests(logs: DataFrame) -> DataFrame:
     return A.total(logs, "requests")
 
 
-def traffic_over_time(logs: DataFrame, interval="auto", span_seconds=None) -> DataFrame:
-    return A.histogram(logs, "timestamp", interval, value_name="requests", span_seconds=span_seconds)
+def traffic_over_time(logs: DataFrame, interval="auto", span_seconds=None, bounds=None) -> DataFrame:
+    return A.histogram(logs, "timestamp", interval, value_name="requests", span_seconds=span_seconds, bounds=bounds)
 
 
 def status_distribution(logs: DataFrame, n: int = 10) -> DataFrame:
@@ -61,15 +61,17 @@ def attacks_over_time(alerts: DataFrame, interval="auto", span_seconds=None) ->
     return A.histogram(alerts, "attack_time", interval, value_name="alerts", span_seconds=span_seconds)
 
 
-def egress_over_time(logs: DataFrame, interval="auto", span_seconds=None) -> DataFrame:
+def egress_over_time(logs: DataFrame, interval="auto", span_seconds=None, bounds=None) -> DataFrame:
     return A.histogram(
-        logs, "timestamp", interval, metric=F.sum("response_size_bytes"), value_name="bytes", span_seconds=span_seconds
+        logs, "timestamp", interval, metric=F.sum("response_size_bytes"), value_name="bytes",
+        span_seconds=span_seconds, bounds=bounds,
     )
 
 
-def errors_over_time(logs: DataFrame, interval="auto", span_seconds=None, min_status: int = 400) -> DataFrame:
+def errors_over_time(logs: DataFrame, interval="auto", span_seconds=None, min_status: int = 400,
+                     bounds=None) -> DataFrame:
     errors = logs.where(F.col("status_code") >= min_status)
-    return A.histogram(errors, "timestamp", interval, value_name="errors", span_seconds=span_seconds)
+    return A.histogram(errors, "timestamp", interval, value_name="errors", span_seconds=span_seconds, bounds=bounds)
 
 
 def top_referrers(logs: DataFrame, n: int = 10) -> DataFrame:
@@ -133,9 +135,18 @@ def panels(
         logs = logs.where(where)
     span = (end - start).total_seconds() if start is not None and end is not None else None
     interval = auto_interval(span) if span is not None else "auto"
+    # Time bounds of all requests and of error requests in one aggregate,
+    # shared by the three request histograms.
+    us = F.unix_micros(F.col("timestamp"))
+    err = F.col("status_code") >= 400
+    b = logs.where(F.col("timestamp").isNotNull()).agg(
+        F.min(us).alias("lo"), F.max(us).alias("hi"),
+        F.min(F.when(err, us)).alias("elo"), F.max(F.when(err, us)).alias("ehi"),
+    ).first()
+    all_bounds, error_bounds = (b["lo"], b["hi"]), (b["elo"], b["ehi"])
     return {
         "total_requests": total_requests(logs),
-        "traffic_over_time": traffic_over_time(logs, interval),
+        "traffic_over_time": traffic_over_time(logs, interval, bounds=all_bounds),
         "status_distribution": status_distribution(logs),
         "top_endpoints": top_endpoints(logs),
         "top_clients": top_clients(logs),
@@ -143,8 +154,8 @@ def panels(
         "alert_count": alert_count(alerts),
         "top_attackers": top_attackers(alerts),
         "attacks_over_time": attacks_over_time(alerts, interval),
-        "egress_over_time": egress_over_time(logs, interval),
-        "errors_over_time": errors_over_time(logs, interval),
+        "egress_over_time": egress_over_time(logs, interval, bounds=all_bounds),
+        "errors_over_time": errors_over_time(logs, interval, bounds=error_bounds),
         "top_referrers": top_referrers(logs),
     }
 
