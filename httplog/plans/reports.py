@@ -86,14 +86,15 @@ def ip_keys(logs: DataFrame) -> DataFrame:
 def user_agent_terms(logs: DataFrame) -> DataFrame:
     """Per agent word: documents containing it and total occurrences.
 
-    Each row contributes each distinct word once, with its in-row count, so
-    the aggregate needs one shuffle keyed by word (partial per task)."""
+    Each row emits its words followed by its distinct words; positions
+    before the word count are occurrences, the rest mark the row once per
+    distinct word.  Linear in the agent's length, even for agents of several
+    kilobytes, and one shuffle keyed by word (partial per task)."""
     words = logs.where(F.col("user_agent").isNotNull()).select(TX.words(F.col("user_agent")).alias("w"))
-    per_row = words.select(
-        F.explode(F.array_distinct("w")).alias("term"), "w"
-    ).select("term", (F.size("w") - F.size(F.array_remove("w", F.col("term")))).alias("occ"))
-    return per_row.groupBy("term").agg(
-        F.count(F.lit(1)).cast("bigint").alias("documents"), F.sum("occ").cast("bigint").alias("occurrences")
+    marked = words.select(F.size("w").alias("n"), F.posexplode(F.concat("w", F.array_distinct("w"))))
+    return marked.groupBy(F.col("col").alias("term")).agg(
+        F.count_if(F.col("pos") >= F.col("n")).cast("bigint").alias("documents"),
+        F.count_if(F.col("pos") < F.col("n")).cast("bigint").alias("occurrences"),
     )
 
 
