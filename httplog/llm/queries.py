@@ -3,10 +3,12 @@ function of (spark, data folder)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, quality_rules, tables, url_filter
+from httplog.llm import fingerprints, quality_rules, tables, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -36,3 +38,11 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     return fingerprints.compare_edits(docs, ranges=4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token files of all documents, read back as an index with checksums."""
+    docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder, dictionary = token_files.write(docs, tokenizer, end_id=2)
+    return token_files.read_index(spark.read.parquet(folder), dictionary)
