@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, quality_rules, tables, token_files, url_filter
+from httplog.llm import fingerprints, mixing, quality_rules, tables, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -46,3 +46,13 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder, dictionary = token_files.write(docs, tokenizer, end_id=2)
     return token_files.read_index(spark.read.parquet(folder), dictionary)
+
+
+# How strongly large sources, languages and topics yield to small ones.
+MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its sampling probability under the target mixture, and whether it is drawn."""
+    mixed = mixing.mix(tables.read(spark, data_dir, "documents"), MIXTURE)
+    return mixed.select("doc_id", *MIXTURE, "n_tokens", "weight", "probability", "sampled")
