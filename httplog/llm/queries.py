@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, mixing, quality_rules, tables, token_files, url_filter
+from httplog.llm import fingerprints, mixing, privacy, quality_rules, tables, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -56,3 +56,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its sampling probability under the target mixture, and whether it is drawn."""
     mixed = mixing.mix(tables.read(spark, data_dir, "documents"), MIXTURE)
     return mixed.select("doc_id", *MIXTURE, "n_tokens", "weight", "probability", "sampled")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind and the places of all spans."""
+    found = privacy.find(tables.read(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"] != privacy.TERM)
+    counts = {f"n_{k.name}": F.size(F.filter("spans", lambda s: s["kind"] == k.name)).cast("long") for k in privacy.KINDS}
+    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(privacy.listed(base), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
