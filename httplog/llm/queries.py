@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, mixing, privacy, quality_rules, tables, token_files, url_filter
+from httplog.llm import fingerprints, mixing, privacy, quality_classifier, quality_rules, tables, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -64,3 +64,16 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != privacy.TERM)
     counts = {f"n_{k.name}": F.size(F.filter("spans", lambda s: s["kind"] == k.name)).cast("long") for k in privacy.KINDS}
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(privacy.listed(base), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
+
+
+def remainder(modulus: int) -> Column:
+    """Stable fold of a document: the checksum of its id as text, modulo a number."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a model that learns from four fifths of the labels."""
+    docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = tables.read(spark, data_dir, "labels").where(remainder(5) != 0)
+    scored = quality_classifier.classify(docs, quality_classifier.train(docs, labels))
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", "predicted")
