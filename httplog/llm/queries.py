@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, mixing, privacy, quality_classifier, quality_rules, tables, token_files, url_filter
+from httplog.llm import fingerprints, mixing, near_dedup, privacy, quality_classifier, quality_rules, tables, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -77,3 +77,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = tables.read(spark, data_dir, "labels").where(remainder(5) != 0)
     scored = quality_classifier.classify(docs, quality_classifier.train(docs, labels))
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates, on shingles of four words."""
+    return near_dedup.groups(tables.read(spark, data_dir, "documents"), shingle=4)
