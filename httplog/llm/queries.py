@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, mixing, near_dedup, piece_codec, privacy, quality_classifier, quality_rules, tables, token_files, url_filter
+from httplog.llm import fingerprints, language_model, mixing, near_dedup, piece_codec, privacy, quality_classifier, quality_rules, tables, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -84,9 +84,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.groups(tables.read(spark, data_dir, "documents"), shingle=4)
 
 
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document under merge-dropout, decoded again and compared."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    rows = piece_codec.decode(piece_codec.encode(docs, model, dropout=0.1, seed=1), model)
+    rows = piece_codec.decode(piece_codec.encode(docs, piece_model(), dropout=0.1, seed=1), piece_model())
     return rows.select("doc_id", F.length("text").alias("n_chars"), F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("lossless"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model that learns from six sevenths of them."""
+    docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
+    return language_model.score(docs.withColumn("held_out", remainder(7) == 2))
