@@ -50,23 +50,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
-    for whole in batches:
-        for part in words.pieces(whole.column("text"), BATCH_BYTES):
-            b = whole.slice(part.start, part.stop - part.start)
-            hashes, sizes = [], []
-            for _, h, first in words.hashed(b.column("text")):
-                hashes.append(np.insert(h, first[1:], END))
-                sizes.append(np.diff(first) + 1)
-            known, at, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-            order = np.argsort(-count, kind="stable")
-            place = np.empty(len(order), np.uint32)
-            place[order] = np.arange(len(order), dtype=np.uint32)
-            yield pa.RecordBatch.from_pydict({
-                "batch": pa.array([number], pa.int64()), "doc_ids": pa.array([b.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "held_out": pa.array([b.column("held_out").to_pylist()], pa.list_(pa.bool_())), "n_tokens": pa.array([np.concatenate(sizes)], pa.list_(pa.int64())),
-                "vocabulary": pa.array([known[order].tobytes()], pa.binary()), "tokens": pa.array([_press(place[at])], pa.binary()),
-            })
-            number += 1
+    for b in words.slices(batches, "text", BATCH_BYTES):
+        hashes, sizes = [], []
+        for _, h, first in words.hashed(b.column("text")):
+            hashes.append(np.insert(h, first[1:], END))
+            sizes.append(np.diff(first) + 1)
+        known, at, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
+        yield pa.RecordBatch.from_pydict({
+            "batch": pa.array([number], pa.int64()), "doc_ids": pa.array([b.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+            "held_out": pa.array([b.column("held_out").to_pylist()], pa.list_(pa.bool_())), "n_tokens": pa.array([np.concatenate(sizes)], pa.list_(pa.int64())),
+            "vocabulary": pa.array([known[order].tobytes()], pa.binary()), "tokens": pa.array([_press(place[at])], pa.binary()),
+        })
+        number += 1
 
 
 class Batch(NamedTuple):
@@ -116,7 +114,8 @@ def _asked(parts: int):
 
 def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each of ``parts`` equal ranges of the key space begins among sorted keys."""
-    return np.searchsorted(keys >> np.uint64(32), -(-(np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)))
+    bounds = (np.arange(parts + 1, dtype=np.int64) << 32) // parts
+    return np.searchsorted(keys >> np.uint64(32), bounds.astype(np.uint64))
 
 
 def _short(keys: np.ndarray) -> bytes:

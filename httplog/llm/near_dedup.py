@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in words.slices(batches, "text"):
             sets = list(shingle_sets(b.column("text"), size))
             counts = np.array([len(s) for s in sets], np.int64)
             filled = counts > 0
@@ -180,7 +180,7 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     texts = bloom.possible(rows, "doc_id", bloom.build(needed, "doc_id")).where("_possible").select("doc_id", "text").join(needed, "doc_id", "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in words.slices(batches, "text"):
             sets = list(shingle_sets(b.column("text"), shingle))
             names = [int(words.mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             yield pa.RecordBatch.from_pydict({"rep": b.column("doc_id"), "set_a": pa.array(names, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})

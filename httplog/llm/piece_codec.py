@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from httplog.llm.words import mix, pieces
+from httplog.llm.words import mix, slices
 
 # No piece has a space after another character or holds a line break, so merges never leave such a unit.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
@@ -215,13 +215,11 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for whole in batches:
-            for part in pieces(whole.column("text"), 8 << 20):
-                b = whole.slice(part.start, part.stop - part.start)
-                ids = own.encode(b.column("text").to_pylist(), b.column("_group").to_numpy(), dropout, seed)
-                bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*b.columns, held], [*b.schema.names, "piece_ids"])
+        for b in slices(batches, "text", 2 << 20):
+            ids = own.encode(b.column("text").to_pylist(), b.column("_group").to_numpy(), dropout, seed)
+            bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+            held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*b.columns, held], [*b.schema.names, "piece_ids"])
 
     return kept.mapInArrow(encoded, schema).drop("_group")
 

@@ -26,7 +26,7 @@ SAMPLE_DOCS, SAMPLE_IDS = 2000, 2000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 # Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 BLOCKS = "shard int, block int, first_token long, dictionary string, doc_ids array<long>, n_tokens array<long>, ends array<long>, payload binary"
 

@@ -62,6 +62,13 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
         first = last
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts with about ``size`` bytes of text each, to bound what a task holds beside them."""
+    for batch in batches:
+        for part in pieces(batch.column(column), size):
+            yield batch.slice(part.start, part.stop - part.start)
+
+
 def cut(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start of each word in ``data``, and for each text the index of its first word (one more at the end)."""
     word = ~_SPACE[data]
