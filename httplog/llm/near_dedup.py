@@ -25,7 +25,7 @@ TREES, LEVELS = 10, 12
 # Levels that every tree has: one token alone would bring together all documents that quote one passage.
 FIRST_LEVELS = 2
 # Members of a node that are compared with each other.
-NODE = 1000
+NODE = 2000
 _KEYS = words.mix(np.arange(1, 2 * TREES * LEVELS + 1, dtype=np.uint64)).reshape(2, -1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -86,15 +86,15 @@ def _nodes(sets: DataFrame) -> DataFrame:
     """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     paths = sets.select("rep", "set_a", "copies", "tokens", trees).select("rep", "set_a", "copies", "tree", _node(F.col("tree"), FIRST_LEVELS).alias("node"))
-    found = None
+    found = []
+    keep = lambda rows: found.append(tables.written(rows.select("node", "rep", "set_a"), "dedup_members"))
     for level in range(FIRST_LEVELS, LEVELS + 1):
         member = F.struct("copies", (-F.col("rep")).alias("rep"), "set_a")
         sizes = tables.stored(paths.groupBy("node").agg(
             F.count("rep").alias("size"), F.sum(F.xxhash64("rep", "set_a").cast("decimal(38,0)")).alias("members"), F.max(member).alias("lead")
         ).where("size > 1"), "dedup_nodes")
         small = sizes.where(F.col("size") <= NODE).groupBy("size", "members").agg(F.min("node").alias("node")).select("node")
-        own = paths.join(small, "node").select("node", "rep", "set_a")
-        found = own if found is None else found.unionByName(own)
+        keep(paths.join(small, "node"))
         large = sizes.where(F.col("size") > NODE)
         if large.isEmpty():
             break
@@ -104,11 +104,11 @@ def _nodes(sets: DataFrame) -> DataFrame:
         dealt = crowd.select(part(F.pmod(F.xxhash64("rep", "tree"), parts).cast("int")).alias("node"), "rep", "set_a")
         leads = large.select("node", "lead", F.explode(F.sequence(F.lit(0), parts - 1)).alias("number"))
         leads = leads.select(part(F.col("number")).alias("node"), (-F.col("lead.rep")).alias("rep"), F.col("lead.set_a").alias("set_a"))
-        found = found.unionByName(dealt).unionByName(leads)
+        keep(dealt.unionByName(leads).distinct())
         if level < LEVELS:
             paths = crowd.select("rep", "set_a", "copies", "tree").join(sets.select("rep", "set_a", "tokens"), ["rep", "set_a"])
             paths = paths.select("rep", "set_a", "copies", "tree", _node(F.col("tree"), level + 1).alias("node"))
-    return found.distinct()
+    return sets.sparkSession.read.schema("node long, rep long, set_a long").parquet(*found)
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +173,7 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     name = ["set_a", "set_b"]
     sets = sketched.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens")).where("rep is not null")
     sets = tables.stored(sets, "shingle_sets")
-    members = tables.stored(_nodes(sets), "dedup_members")
+    members = _nodes(sets)
 
     # Only documents in some node need their full sets again.
     needed = members.select(F.col("rep").alias("doc_id")).distinct()

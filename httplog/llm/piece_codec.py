@@ -29,7 +29,7 @@ SPACE = "▁"
 # Longer units go through a heap, one merge at a time.
 SHORT = 64
 # Documents are dealt into so many groups; a word has one segmentation in each.
-VARIANTS = 8
+VARIANTS = 4
 _NEVER = np.iinfo(np.int32).max
 _PLACES = mix(np.arange(1, 4, dtype=np.uint64))
 
@@ -60,15 +60,35 @@ class Codec:
                 left, right = single(name[:cut]), single(name[cut:])
                 if left is not None and right is not None:
                     merges[left << 32 | right] = i
-        self.pairs = np.array(sorted(merges), np.int64)
-        self.merged = np.array([merges[int(p)] for p in self.pairs], np.int32)
-        self.rank = rank.astype(np.int32)[self.merged]
+        self._place(merges, rank)
         self.text = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else b"" if special[i] else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
 
+    def _slot(self, pair: np.ndarray, table: int) -> np.ndarray:
+        return (pair.astype(np.uint64) * self.factors[table] >> np.uint64(44)).astype(np.int64) + (table << 20)
+
+    def _place(self, merges: dict[int, int], rank: np.ndarray) -> None:
+        """Merges by a hash of their pair, for lookup without a search: each has
+        its slot in the first table, or in the second where another pair took it.
+        Factors are drawn until all have one."""
+        all_pairs, results = np.array(list(merges), np.int64), np.array(list(merges.values()), np.int32)
+        rng, left = np.random.default_rng(0), True
+        while left:
+            self.factors = rng.integers(0, 1 << 63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
+            self.pairs, self.merged, self.rank = np.full(2 << 20, -1, np.int64), np.zeros(2 << 20, np.int32), np.full(2 << 20, _NEVER, np.int32)
+            found, result = all_pairs, results
+            for table in (0, 1):
+                at = self._slot(found, table)
+                self.pairs[at], self.merged[at], self.rank[at] = found, result, rank[result]
+                rest = self.pairs[at] != found
+                found, result = found[rest], result[rest]
+            left = len(found) > 0
+
     def candidates(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, places: tuple[np.ndarray, ...], dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging neighbours; those that the key skips, or that form no piece, never merge."""
         pair = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        at = self._slot(pair, 0)
+        other = np.flatnonzero(self.pairs[at] != pair)
+        at[other] = self._slot(pair[other], 1)
         rank = np.where(self.pairs[at] == pair, self.rank[at], _NEVER)
         if dropout:
             for factor, place in zip(_PLACES, places, strict=True):
@@ -106,9 +126,10 @@ class Codec:
     def merge_short(self, symbols: np.ndarray, unit: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Segmentations of many units at once: each round takes the next merge
         from the agenda of every unit.  ``unit`` numbers the unit of each symbol."""
-        done_symbols, done_units = [], []
+        done_symbols, done_units, unit = [], [], unit.astype(np.int32)
         first = np.concatenate([[True], unit[1:] != unit[:-1]]) if len(unit) else np.zeros(0, bool)
-        start = np.arange(len(unit)) - np.maximum.accumulate(np.where(first, np.arange(len(unit)), 0)) if len(unit) else unit
+        place = np.arange(len(unit), dtype=np.int32)
+        start = place - np.maximum.accumulate(np.where(first, place, 0)) if len(unit) else unit
         end = start + 1
         rank, result = np.full(len(unit), _NEVER, np.int32), np.zeros(len(unit), np.int32)
         look = np.arange(len(unit))
@@ -215,7 +236,7 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for b in slices(batches, "text", 2 << 20):
+        for b in slices(batches, "text", 4 << 20):
             ids = own.encode(b.column("text").to_pylist(), b.column("_group").to_numpy(), dropout, seed)
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids).astype(np.int32)))
@@ -232,7 +253,9 @@ def decode(rows: DataFrame, model: str, name: str = "decoded") -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for b in batches:
-            texts = [None if x is None else own.decode(x) for x in (i.as_py() for i in b.column("piece_ids"))]
+            ids = b.column("piece_ids")
+            flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+            texts = [own.decode(flat[i:j].tolist()) if full else None for i, j, full in zip(bounds[:-1], bounds[1:], ids.is_valid().to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, name])
 
     return kept.mapInArrow(decoded, schema)
