@@ -15,17 +15,18 @@ from httplog.llm.columns import let
 from httplog.llm.succession import with_ranges
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
-SUBSETS = 128
+# The top bits of a term's hash deal it into one of 2**7 subsets.
+SUBSET_BITS = 7
 
 
 def terms_of(text: Column) -> Column:
-    """Distinct lower-case words of a text; none for a null or blank one."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP)), "")
+    """Hashes of the distinct lower-case words of a text; none for a null or blank one."""
+    found = F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP)), "")
+    return F.transform(found, lambda term: F.xxhash64(term))
 
 
-def lexicon(docs: DataFrame, text: str = "text", min_share: float = 0.001, max_share: float = 0.2, subsets: int = SUBSETS) -> DataFrame:
-    """Terms found in between ``min_share`` and ``max_share`` of all documents,
-    each with the subset that its keyed hash deals it to.
+def lexicon(docs: DataFrame, text: str = "text", min_share: float = 0.001, max_share: float = 0.2) -> DataFrame:
+    """Hashes of the terms found in between ``min_share`` and ``max_share`` of all documents.
 
     A document with d distinct terms adds d to the sum of document
     frequencies, so at most mean(d) / min_share terms can reach the lower bound,
@@ -33,25 +34,23 @@ def lexicon(docs: DataFrame, text: str = "text", min_share: float = 0.001, max_s
     """
     total = docs.agg(F.count(F.lit(1)).alias("n"))
     found = docs.select(F.explode(terms_of(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return (
-        found.join(F.broadcast(total))
-        .where((F.col("df") >= min_share * F.col("n")) & ((F.col("df") <= max_share * F.col("n")) | (F.col("n") * max_share < 1)))
-        .select("term", F.pmod(F.xxhash64("term", F.lit(17)), F.lit(subsets)).cast("int").alias("subset"))
-    )
+    in_band = (F.col("df") >= min_share * F.col("n")) & ((F.col("df") <= max_share * F.col("n")) | (F.col("n") * max_share < 1))
+    return found.join(F.broadcast(total)).where(in_band).select("term", F.lit(True).alias("_known"))
 
 
 def _parts(terms: Column) -> Column:
-    """One part for each subset that occurs in ``terms``, which hold (subset,
-    term) in order: two hex digits of the subset and four of its terms' hash."""
+    """One part for each subset that occurs among sorted term hashes: two hex
+    digits of the subset and four of the hash over its terms."""
+    subset = lambda term: F.shiftrightunsigned(term, 64 - SUBSET_BITS)
+
     def hashed(t: Column, begins: Column) -> Column:
         def part(at: Column, k: Column) -> Column:
-            size = F.coalesce(F.get(begins, k + 1), F.size(t)) - at
-            own = F.array_join(F.transform(F.slice(t, at + 1, size), lambda x: x["term"]), " ")
-            return F.concat(F.lpad(F.hex(F.get(t, at)["subset"]), 2, "0"), F.substring(F.sha2(own, 256), 1, 4))
+            own = F.slice(t, at + 1, F.coalesce(F.get(begins, k + 1), F.size(t)) - at)
+            return F.concat(F.lpad(F.hex(subset(F.get(t, at))), 2, "0"), F.substring(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), 1, 4))
 
         return F.transform(begins, part)
 
-    begins = lambda t: F.array_compact(F.transform(t, lambda x, i: F.when((i == 0) | (F.get(t, i - 1)["subset"] != x["subset"]), i)))
+    begins = lambda t: F.array_compact(F.transform(t, lambda x, i: F.when((i == 0) | (subset(F.get(t, i - 1)) != subset(x)), i)))
     return let(terms, lambda t: let(begins(t), lambda b: hashed(t, b)))
 
 
@@ -63,18 +62,22 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprints(rows: DataFrame, terms: DataFrame, texts: dict[str, str], key: list[str]) -> DataFrame:
-    """The ``key`` columns, which must tell rows apart, with an array of hashes
-    for each text column in ``texts`` (text column: name of the result)."""
-    def named(number: int, column: str) -> Column:
-        return F.transform(terms_of(F.col(column)), lambda t: F.struct(F.lit(number).alias("_text"), t.alias("term")))
+    """``rows`` with an array of hashes for each text column in ``texts`` (text
+    column: name of the result) instead of those columns.  ``key`` tells rows apart."""
+    rest = [c for c in rows.columns if c not in (*key, *texts)]
 
-    both = F.concat(*(named(i, c) for i, c in enumerate(texts)))
-    found = rows.select(*key, F.explode_outer(both).alias("_term")).select(*key, "_term.*")
-    own = F.struct("subset", "term")
-    gathered = found.join(F.broadcast(terms), "term", "left").groupBy(*key).agg(
-        *(F.sort_array(F.collect_set(F.when((F.col("_text") == i) & F.col("subset").isNotNull(), own))).alias(name) for i, name in enumerate(texts.values()))
+    def named(number: int, column: str) -> Column:
+        return F.transform(terms_of(F.col(column)), lambda t: F.struct(F.lit(number).alias("_text"), t.alias("term"), F.lit(None).alias("_rest")))
+
+    # Each row's other columns travel once, beside its terms.
+    other = F.array(F.struct(F.lit(-1).alias("_text"), F.lit(None).cast("bigint").alias("term"), F.struct(*rest).alias("_rest")))
+    found = rows.select(*key, F.explode(F.concat(other, *(named(i, c) for i, c in enumerate(texts)))).alias("_term")).select(*key, "_term.*")
+    found = found.join(F.broadcast(terms), "term", "left").where("_known or _text < 0")
+    gathered = found.groupBy(*key).agg(
+        F.first("_rest", ignorenulls=True).alias("_rest"),
+        *(F.sort_array(F.collect_list(F.when(F.col("_text") == i, F.col("term")))).alias(name) for i, name in enumerate(texts.values())),
     )
-    return gathered.withColumns({name: _parts(F.col(name)) for name in texts.values()})
+    return gathered.select(*key, "_rest.*", *(_parts(F.col(name)).alias(name) for name in texts.values()))
 
 
 def compare_edits(docs: DataFrame, ranges: int, **band) -> DataFrame:
@@ -98,8 +101,7 @@ def compare_edits(docs: DataFrame, ranges: int, **band) -> DataFrame:
         .withColumn("edited", F.concat(F.left("text", F.col("n_chars").cast("int") - third), F.left(F.coalesce("_next", F.lit("")), third)))
         .withColumn("edited_sha256", F.sha2("edited", 256))
     )
-    marked = fingerprints(rows, terms, {"text": "fingerprint", "edited": "edited_fingerprint"},
-                          ["_range", "_row", "_own", "_last", "doc_id", "n_chars", "edited_sha256"])
+    marked = fingerprints(rows.drop("_next"), terms, {"text": "fingerprint", "edited": "edited_fingerprint"}, ["_range", "_row"])
     own, edited = F.col("fingerprint"), F.col("edited_fingerprint")
     return (
         marked.withColumn("_next", F.lag("fingerprint").over(order)).where("_own")

@@ -58,7 +58,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 10, tole
         for name in [*targets] * sweeps:
             fitted = fitted.withColumn("weight", F.coalesce(F.col("weight") * F.col(f"_{name}") / F.nullif(total(name), F.lit(0.0)), F.lit(0.0)))
         fitted = tables.stored(fitted, "raked_cells")
-        off = fitted.select(F.greatest(*(F.abs(total(name) - F.col(f"_{name}")) for name in targets)).alias("off")).agg(F.max("off")).first()[0]
+        off = fitted.select(F.greatest(F.lit(0.0), *(F.abs(total(name) - F.col(f"_{name}")) for name in targets)).alias("off")).agg(F.max("off")).first()[0]
         if off is None or off <= tolerance:
             break
     return fitted.select(*cells.columns, "weight")

@@ -93,24 +93,21 @@ def _gradients(m: Model, x: np.ndarray, begins: np.ndarray, label: np.ndarray) -
     return Model(x.T @ by_hidden, by_hidden.sum(0), hidden.T @ by_left, hidden.T @ by_right, (left * right).T @ by_raw, pooled.T @ error, np.array([error.sum()]))
 
 
-def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 40, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Model:
+def fit(bags: list[np.ndarray], labels: np.ndarray, steps: int = 3000, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Model:
     """Fit by Adam on non-empty bags of encoded passages."""
     rng = np.random.default_rng(seed)
     drawn = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
     model = Model(drawn(SHAPES, HIDDEN) * 3, np.zeros(HIDDEN, np.float32), drawn(HIDDEN, GATE), drawn(HIDDEN, GATE), drawn(GATE), drawn(HIDDEN), np.zeros(1, np.float32))
-    mean, square, step = [np.zeros_like(p) for p in model], [np.zeros_like(p) for p in model], 0
-    for epoch in range(epochs if len(bags) else 0):
-        order = rng.permutation(len(bags))
-        for at in range(0, len(order), batch):
-            chosen = order[at : at + batch]
-            begins = np.concatenate([[0], np.cumsum([len(bags[i]) for i in chosen])])
-            found = _gradients(model, np.concatenate([bags[i] for i in chosen]), begins, labels[chosen])
-            step += 1
-            pace = rate * (1 - epoch / epochs) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for i, g in enumerate(found):
-                mean[i] = 0.9 * mean[i] + 0.1 * g
-                square[i] = 0.999 * square[i] + 0.001 * g * g
-            model = Model(*((p - pace * a / (np.sqrt(b) + 1e-8)).astype(np.float32) for p, a, b in zip(model, mean, square, strict=True)))
+    mean, square = [np.zeros_like(p) for p in model], [np.zeros_like(p) for p in model]
+    for step in range(1, steps + 1 if len(bags) else 0):
+        chosen = rng.integers(0, len(bags), batch)
+        begins = np.concatenate([[0], np.cumsum([len(bags[i]) for i in chosen])])
+        found = _gradients(model, np.concatenate([bags[i] for i in chosen]), begins, labels[chosen])
+        pace = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for i, g in enumerate(found):
+            mean[i] = 0.9 * mean[i] + 0.1 * g
+            square[i] = 0.999 * square[i] + 0.001 * g * g
+        model = Model(*((p - pace * a / (np.sqrt(b) + 1e-8)).astype(np.float32) for p, a, b in zip(model, mean, square, strict=True)))
     return model
 
 

@@ -3,6 +3,8 @@ sees all of it."""
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ def with_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
         F.min(place).alias("low"), F.max(place).alias("high"),
     ).first()
     low, high = (-INF, INF) if found["low"] is None else (found["low"], found["high"])
-    bounds = sorted({b for b in found["bounds"] or () if b > low})
+    bounds = sorted({b for b in found["bounds"] or () if b > low}) or [sys.float_info.max]
     dealt = Bucketizer(splits=[-INF, *bounds, INF], inputCol="_place", outputCol="_number").transform(rows.withColumn("_place", place))
     number = F.col("_number").cast("int")
     starts = F.col("_place") == F.get(F.array(*map(F.lit, [low, *bounds])), number)

@@ -81,7 +81,8 @@ def train_dictionary(docs: DataFrame, how: tuple[str, int, int]) -> bytes:
         yield pa.RecordBatch.from_pydict({"dictionary": pa.array([found], pa.binary())})
 
     sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.left("text", F.lit(8 * SAMPLE_IDS)).alias("text")).limit(SAMPLE_DOCS)
-    return bytes(sample.coalesce(1).mapInArrow(train, "dictionary binary").first()["dictionary"])
+    trained = sample.coalesce(1).mapInArrow(train, "dictionary binary").first()
+    return bytes(trained["dictionary"]) if trained else b""
 
 
 def write(docs: DataFrame, tokenizer: str, end_id: int, vocabulary: int = 1 << 16, job: str = "token_files") -> tuple[str, bytes]:
