@@ -25,25 +25,22 @@ WHITESPACE_CHARS = (
 )
 
 # The line grammar as one Java regular expression.  Groups, in order:
-# client, identity, user, time, method, target, protocol, status, size,
-# referrer, agent.
+# client, time, method, target, protocol, status, size, referrer, agent.
 LINE_PATTERN = (
-    r'^([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) '
-    r'\[([^\]]+)\] "([A-Z]+) ([^ "]+) (HTTP/[0-9.]+)" ([0-9]{3}) ([0-9]+|-) '
-    r'"([^"]*)" "([^"]*)"'
+    r'^(\S+) \S+ \S+ \[([^\]]+)\] "([A-Z]+) ([^ "]+) (HTTP/[\d.]+)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"'
 )
 
 # Field name -> capture group in LINE_PATTERN.
 FIELD_GROUPS = {
     "ip_address": 1,
-    "timestamp": 4,
-    "http_method": 5,
-    "endpoint": 6,
-    "protocol": 7,
-    "status_code": 8,
-    "response_size_bytes": 9,
-    "referer": 10,
-    "user_agent": 11,
+    "timestamp": 2,
+    "http_method": 3,
+    "endpoint": 4,
+    "protocol": 5,
+    "status_code": 6,
+    "response_size_bytes": 7,
+    "referer": 8,
+    "user_agent": 9,
 }
 
 RAW_FIELDS = list(FIELD_GROUPS)

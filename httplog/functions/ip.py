@@ -20,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 # An IPv6 text ending in a dotted IPv4 tail: the head keeps its final colon.
-_V6_WITH_V4_TAIL = rf"^(.*:)({_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET})$"
+_V6_WITH_V4_TAIL = rf"^(.*:)({_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET})\z"
 _H = "[0-9a-f]{1,4}"
 # Lower-case IPv6 in hex groups only (an IPv4 tail already rewritten as two
 # groups): eight groups, or fewer with exactly one "::".
@@ -37,7 +37,7 @@ IPV6_HEX_PATTERN = (
     rf"|({_H}:){{1,2}}(:{_H}){{1,5}}"
     rf"|{_H}:(:{_H}){{1,6}}"
     rf"|:((:{_H}){{1,7}}|:)"
-    ")$"
+    r")\z"
 )
 _V4_MAPPED_PREFIX = "00000000000000000000ffff"
 
@@ -129,10 +129,10 @@ def _ipv4_number(col: Column) -> Column:
     """A valid dotted IPv4 text as its 32-bit number."""
     parts = F.split(col, r"\.")
     return (
-        parts.getItem(0).cast("bigint") * 16777216
-        + parts.getItem(1).cast("bigint") * 65536
-        + parts.getItem(2).cast("bigint") * 256
-        + parts.getItem(3).cast("bigint")
+        parts.getItem(0).try_cast("bigint") * 16777216
+        + parts.getItem(1).try_cast("bigint") * 65536
+        + parts.getItem(2).try_cast("bigint") * 256
+        + parts.getItem(3).try_cast("bigint")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +69,11 @@ def bucket_start(ts: Column, width_seconds: Column | int) -> Column:
 
 def index_to_start(index: Column, width_seconds: Column | int) -> Column:
     return F.timestamp_micros(index.cast("bigint") * _width_micros(width_seconds))
+
+
+def utc(moment: datetime | str) -> Column:
+    """A time bound as a literal.  One without a zone is UTC, as all table
+    times are, whatever the zone of the machine that builds the query."""
+    if isinstance(moment, datetime) and moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return F.lit(moment)

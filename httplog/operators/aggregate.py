@@ -21,22 +21,6 @@ def total(df: DataFrame, name: str = "count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
-def is_error(min_status: int = 400) -> Column:
-    """Error responses: status at or above ``min_status`` (4xx and 5xx)."""
-    return F.col("status_code") >= min_status
-
-
-def by_term(df: DataFrame, field: str, metric: Column | None = None, value_name: str = "requests") -> DataFrame:
-    """Count (or another metric) per value of ``field``; NULL keys form no row."""
-    metric = F.count(F.lit(1)) if metric is None else metric
-    return df.where(F.col(field).isNotNull()).groupBy(field).agg(metric.cast("bigint").alias(value_name))
-
-
-def with_totals(top: DataFrame, value: str = "requests") -> DataFrame:
-    """Add the total over the rows shown and each row's share of it."""
-    return with_shown_share(with_shown_total(top, value), value)
-
-
 def top_terms(
     df: DataFrame,
     field: str,

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
@@ -205,59 +205,42 @@ def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, thresho
     )
 
 
-def client_anomaly_scores(
-    logs: DataFrame, k: int = 6, seed: int = 7, cutoff: float = 3.0, small_share: float = 0.01
-) -> DataFrame:
-    """Unsupervised anomaly score per client, a cluster-based outlier
-    factor: k-means over standardised client features; clusters holding less
-    than ``small_share`` of the clients are outlying groups.  Each client is
-    scored by its distance to the nearest centre of a large cluster, as a
-    robust z-score against that cluster's own members (median and median
-    absolute deviation of their distances).  ``is_anomaly`` marks scores
-    above ``cutoff``.  A learned alternative to the fixed flood rule: it
-    adapts to the traffic it is fitted on and also flags unusual error mixes
-    or endpoint spreads.
+# Squared standard deviations that a cluster adds for each time it is e times smaller than all clients.
+RARITY = 4.0
+
+
+def client_anomaly_scores(logs: DataFrame, k: int = 6, seed: int = 7, cutoff: float = 3.0) -> DataFrame:
+    """Unsupervised anomaly score per client, by how rare its kind of traffic is.
+
+    K-means groups standardised client features.  A client's distance is that
+    to the best cluster centre, to whose square the rarity of the cluster is
+    added: far from every centre or in a tiny group, a client is unusual
+    either way, and no cluster size makes the score jump.  The score is a
+    robust z-score of this distance over all clients (median and median
+    absolute deviation); ``is_anomaly`` marks those above ``cutoff``.  A learned
+    alternative to the fixed flood rule: it adapts to the traffic it is fitted
+    on and also flags unusual error mixes or endpoint spreads.
     """
     feats, n_clients = _model_input(logs)
     if n_clients == 0:
         return logs.sparkSession.createDataFrame([], ANOMALY_SCHEMA)
-    k = max(1, min(k, n_clients))
-    model = _fit_kmeans(feats, k, seed)
+    model = _fit_kmeans(feats, max(1, min(k, n_clients)), seed)
     centres = [[float(x) for x in c] for c in model.stages[-1].clusterCenters()]
     scored = model.transform(feats).withColumn("vec", vector_to_array("features"))
     sizes = {r["cluster"]: r["n"] for r in scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    large = [i for i in range(len(centres)) if sizes.get(i, 0) >= small_share * n_clients] or list(range(len(centres)))
-
-    def dist(i: int):
-        return F.sqrt(sum(((F.col("vec")[j] - F.lit(c)) ** 2 for j, c in enumerate(centres[i])), F.lit(0.0)))
-
-    # Distance and index of the nearest large centre, from k literal centres.
-    nearest = F.least(*[F.struct(dist(i).alias("d"), F.lit(i).alias("c")) for i in large]) if len(large) > 1 else \
-        F.struct(dist(large[0]).alias("d"), F.lit(large[0]).alias("c"))
-    with_d = scored.withColumn("near", nearest).select(
-        "ip_address", "requests", "peak_10s", "cluster",
-        F.col("near.d").alias("distance"), F.col("near.c").alias("reference"),
-    ).cache()
-    members = with_d.where(F.col("cluster") == F.col("reference"))
-    med = members.groupBy("reference").agg(F.percentile_approx("distance", 0.5, 10000).alias("med"))
-    spread = (
-        members.join(F.broadcast(med), "reference")
-        .groupBy("reference", "med")
-        .agg(
-            F.percentile_approx(F.abs(F.col("distance") - F.col("med")), 0.5, 10000).alias("mad"),
-            F.avg(F.abs(F.col("distance") - F.col("med"))).alias("mean_ad"),
-        )
-    )
-    # One row per large cluster (at most k): broadcast is safe.
-    out = with_d.join(F.broadcast(spread), "reference", "left")
-    scale = F.when(F.col("mad") > 0, F.lit(1.4826) * F.col("mad")).when(
-        F.col("mean_ad") > 0, F.lit(1.2533) * F.col("mean_ad")
-    )
+
+    def distance(i: int) -> Column:
+        square = sum(((F.col("vec")[j] - F.lit(c)) ** 2 for j, c in enumerate(centres[i])), F.lit(0.0))
+        return F.sqrt(square + F.lit(RARITY * math.log(n_clients / sizes[i])))
+
+    with_d = scored.withColumn("distance", F.array_min(F.array(*(distance(i) for i in sorted(sizes)))))
+    middle = with_d.agg(F.percentile_approx("distance", 0.5, 10000).alias("med"))
+    off = F.abs(F.col("distance") - F.col("med"))
+    # One row each: broadcast is safe.
+    spread = with_d.join(F.broadcast(middle)).groupBy("med").agg(F.percentile_approx(off, 0.5, 10000).alias("mad"), F.avg(off).alias("mean_ad"))
+    scale = F.when(F.col("mad") > 0, 1.4826 * F.col("mad")).when(F.col("mean_ad") > 0, 1.2533 * F.col("mean_ad"))
     score = F.coalesce((F.col("distance") - F.col("med")) / scale, F.lit(0.0))
-    return out.select(
-        "ip_address", "requests", F.col("peak_10s").cast("bigint").alias("peak_10s"),
-        F.col("cluster").cast("int").alias("cluster"),
-        F.round("distance", 6).alias("distance"),
-        F.round(score, 6).alias("anomaly_score"),
-        (score > cutoff).alias("is_anomaly"),
+    return with_d.join(F.broadcast(spread)).select(
+        "ip_address", "requests", F.col("peak_10s").cast("bigint").alias("peak_10s"), F.col("cluster").cast("int").alias("cluster"),
+        F.round("distance", 6).alias("distance"), F.round(score, 6).alias("anomaly_score"), (score > cutoff).alias("is_anomaly"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from httplog.functions.ip import address_order
-from httplog.functions.timebuckets import auto_interval
+from httplog.functions.timebuckets import auto_interval, utc
 from httplog.operators import aggregate as A
 
 
@@ -88,13 +88,13 @@ def in_range(df: DataFrame, time_col: str, start: datetime | None, end: datetime
     """
     partitioned = day_col in df.columns
     if start is not None:
-        df = df.where(F.col(time_col) >= F.lit(start))
+        df = df.where(F.col(time_col) >= utc(start))
         if partitioned:
-            df = df.where(F.col(day_col) >= F.to_date(F.lit(start)))
+            df = df.where(F.col(day_col) >= F.to_date(utc(start)))
     if end is not None:
-        df = df.where(F.col(time_col) < F.lit(end))
+        df = df.where(F.col(time_col) < utc(end))
         if partitioned:
-            df = df.where(F.col(day_col) <= F.to_date(F.lit(end)))
+            df = df.where(F.col(day_col) <= F.to_date(utc(end)))
     return df
 
 

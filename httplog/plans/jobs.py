@@ -417,13 +417,6 @@ def publish_records(records: DataFrame, servers: str | None = None, archive: str
     return n
 
 
-def publish_lines(lines: DataFrame, servers: str | None = None, topic: str = DEFAULT_TOPIC,
-                  archive: str | None = None) -> int:
-    """Trim, skip blanks and publish each line as one unkeyed record; returns
-    the number of lines sent."""
-    return publish_records(replay_records(lines, topic), servers=servers, archive=archive)
-
-
 def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str | None = None):
     """Replay the log file into the topic and return the records published
     (key, value, topic) read back from the archive."""
@@ -441,13 +434,11 @@ def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str |
 
 def _topic_stream(spark, data_dir, servers: str | None = None, topic: str = DEFAULT_TOPIC):
     """The log topic as a stream: from Kafka when ``servers`` is given
-    (earliest offsets), else from the topic archive in ``data_dir``, spread
-    over all cores (parsing is CPU-bound and an archive file is one task)."""
+    (earliest offsets), else from the topic archive in ``data_dir``."""
     use_utc(spark)
     if servers:
         return read_kafka(spark, servers, topic, starting_offsets="earliest")
-    stream = read_topic_archive(spark, T.table_path(data_dir, "topic_records"), streaming=True)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return read_topic_archive(spark, T.table_path(data_dir, "topic_records"), streaming=True)
 
 
 def _sink(spark, name: str, path: str | None = None, checkpoint: str | None = None) -> P.Sink:
@@ -485,25 +476,31 @@ def weblog_stream_job(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, bounde
     return spark.read.parquet(logs_sink.path).select(*WEBLOG_FIELDS)
 
 
-def stream_minute_metrics(spark, data_dir):
-    sink = _sink(spark, "minute_metrics")
-    metrics = P.minute_metrics(P.clean_stream(_topic_stream(spark, data_dir)))
-    P.await_bounded(P.start_sink(metrics, sink, "minute_metrics"))
-    return spark.read.parquet(sink.path)
+def stream_minute_metrics(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None):
+    """Requests, errors and bytes per closed minute; the same sink and
+    checkpoint resume an earlier run.  Returns the table."""
+    out = _sink(spark, "minute_metrics", sink, checkpoint)
+    metrics = P.minute_metrics(P.clean_stream(_topic_stream(spark, data_dir, servers, topic)))
+    P.await_bounded(P.start_sink(metrics, out, "minute_metrics"))
+    return spark.read.parquet(out.path)
 
 
-def stream_client_totals(spark, data_dir):
-    base = run_folder(spark, "client_totals")
-    table = P.KeyedTable(spark, f"{base}/table", "ip_address")
-    P.await_bounded(P.start_client_totals(P.clean_stream(_topic_stream(spark, data_dir)), table, f"{base}/checkpoint"))
+def stream_client_totals(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None):
+    """Running totals per client; the same sink and checkpoint resume an
+    earlier run without double counting.  Returns the latest totals."""
+    out = _sink(spark, "client_totals", sink, checkpoint)
+    table = P.KeyedTable(spark, out.path, "ip_address")
+    P.await_bounded(P.start_client_totals(P.clean_stream(_topic_stream(spark, data_dir, servers, topic)), table, out.checkpoint))
     schema = "ip_address string, requests bigint, bytes bigint, last_seen timestamp"
     return table.read(schema).select("ip_address", "requests", "bytes", "last_seen")
 
 
-def stream_rejected_lines(spark, data_dir):
-    sink = _sink(spark, "stream_quarantine")
-    P.await_bounded(P.start_sink(P.rejected_records(_topic_stream(spark, data_dir)), sink, "quarantine"))
-    return spark.read.parquet(sink.path)
+def stream_rejected_lines(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None):
+    """Quarantine of rejected records; the same sink and checkpoint resume an
+    earlier run.  Returns the table."""
+    out = _sink(spark, "stream_quarantine", sink, checkpoint)
+    P.await_bounded(P.start_sink(P.rejected_records(_topic_stream(spark, data_dir, servers, topic)), out, "quarantine"))
+    return spark.read.parquet(out.path)
 
 
 # ---- sessions, referrers, scanners ----------------------------------------------------

@@ -225,26 +225,26 @@ def search_predicate(
     words: list[str] | None = None,
 ) -> Column:
     """AND of the given predicates; within one field any value matches.
-    Numeric ranges are inclusive, the time range is ``[start, end)``.  A NULL
-    value never matches a predicate on its field."""
+    Numeric ranges are inclusive; ``time_range``, or ``timestamp`` in
+    ``ranges``, is ``[start, end)`` in UTC.  As a filter, a NULL value never
+    matches a predicate on its field."""
     cond = F.lit(True)
     for field, values in (terms or {}).items():
         if field not in TERM_FIELDS:
             raise ValueError(f"no exact-term search on {field}")
-        cond = cond & F.coalesce(F.col(field).isin(list(values)), F.lit(False))
-    for field, (low, high) in (ranges or {}).items():
+        cond = cond & F.col(field).isin(list(values))
+    numeric = dict(ranges or {})
+    time_ranges = [r for r in (time_range, numeric.pop("timestamp", None)) if r is not None]
+    for field, (low, high) in numeric.items():
         if field not in RANGE_FIELDS:
             raise ValueError(f"no range search on {field}")
-        cond = cond & F.coalesce(F.col(field).between(low, high), F.lit(False))
-    if time_range is not None:
-        start, end = time_range
-        t = F.col("timestamp")
-        term = t.isNotNull()
+        cond = cond & F.col(field).between(low, high)
+    for start, end in time_ranges:
+        cond = cond & F.col("timestamp").isNotNull()
         if start is not None:
-            term = term & (t >= F.lit(start))
+            cond = cond & (F.col("timestamp") >= TB.utc(start))
         if end is not None:
-            term = term & (t < F.lit(end))
-        cond = cond & F.coalesce(term, F.lit(False))
+            cond = cond & (F.col("timestamp") < TB.utc(end))
     if subnets is not None:
         cond = cond & IP.address_in_subnets(F.col("ip_address"), subnets)
     if words is not None:

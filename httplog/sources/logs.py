@@ -108,21 +108,3 @@ def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
         parent, _, name = target.rpartition("/")
         return parent or "/", name
     return path, None
-
-
-def read_topic(
-    spark: SparkSession,
-    servers: str | None = None,
-    topic: str = DEFAULT_TOPIC,
-    archive_path: str | None = None,
-    max_per_trigger: int | None = None,
-) -> DataFrame:
-    """The log topic as a stream: from a broker when ``servers`` is given
-    (earliest offsets, at most ``max_per_trigger`` offsets per batch), else
-    from a Parquet archive of its records (at most ``max_per_trigger`` files
-    per batch)."""
-    if servers:
-        return read_kafka(spark, servers, topic, max_offsets_per_trigger=max_per_trigger)
-    if not archive_path:
-        raise ValueError("give Kafka servers or a topic archive path")
-    return read_topic_archive(spark, archive_path, streaming=True, max_files_per_trigger=max_per_trigger)

@@ -4,7 +4,7 @@ Each job is a function from a streaming DataFrame to a started
 ``StreamingQuery`` with its own checkpoint folder, so it resumes after a
 stop or an executor loss without losing or repeating records: the file
 sink commits each micro-batch atomically with its offsets, and the keyed
-table sink writes one idempotent version per batch id.
+table sink writes the changes of each batch to a folder of its own.
 
 Sinks are Parquet folders by default; a ``Sink``'s ``format`` and
 ``options`` pass any other writer (Kafka, a search-store connector) through.
@@ -12,6 +12,7 @@ Sinks are Parquet folders by default; a ``Sink``'s ``format`` and
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,14 @@ def clean_stream(records: DataFrame) -> DataFrame:
     return clean_logs(decode_payload(records))
 
 
-def start_clean_logs(lines: DataFrame, sink: Sink, bounded: bool = True, **kw) -> StreamingQuery:
-    """Append every clean row, late or not (this branch has no watermark)."""
-    return start_sink(lines.select(*WEBLOG_FIELDS), sink, "weblogs", bounded=bounded, **kw)
+def start_clean_logs(lines: DataFrame, sink: Sink, bounded: bool = True, name: str = "weblogs", **kw) -> StreamingQuery:
+    """Append every clean row, late or not (this branch has no watermark).  A
+    sink partitioned by ``day`` gets the UTC day of the request.  Queries that
+    run in one session need different names."""
+    rows = lines.select(*WEBLOG_FIELDS)
+    if "day" in (sink.partition_by or ()):
+        rows = rows.withColumn("day", F.to_date("timestamp"))
+    return start_sink(rows, sink, name, bounded=bounded, **kw)
 
 
 def start_ddos_alerts(
@@ -86,13 +92,14 @@ def start_ddos_alerts(
     watermark: str = detect.WATERMARK,
     bounded: bool = True,
     max_ahead: str | None = None,
+    name: str = "security_alerts",
     **kw,
 ) -> StreamingQuery:
     """Append one alert per (window, client) above the threshold, emitted once
     the watermark passes the window end and never revised.  ``max_ahead``
     keeps future-dated rows from advancing the watermark."""
     alerts = detect.ddos_alerts(logs, threshold=threshold, window=window, watermark=watermark, max_ahead=max_ahead)
-    return start_sink(alerts, sink, "security_alerts", bounded=bounded, **kw)
+    return start_sink(alerts, sink, name, bounded=bounded, **kw)
 
 
 def run_pipeline(
@@ -103,6 +110,7 @@ def run_pipeline(
     threshold: int = detect.THRESHOLD,
     window: str = detect.WINDOW,
     watermark: str = detect.WATERMARK,
+    names: tuple[str, str] = ("weblogs", "security_alerts"),
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """One cleaned stream feeding two concurrent queries: the request table
     and the flood-alert table, each with its own checkpoint.
@@ -111,20 +119,17 @@ def run_pipeline(
     Bounded runs process what is available; each query stops on its own,
     and a failure of either stops the other and is raised.
     """
-    spark = logs.sparkSession
-    if not bounded:
-        # awaitAnyTermination also returns for queries that ended earlier in
-        # this session; forget those before starting.
-        spark.streams.resetTerminated()
-    q_logs = start_clean_logs(logs, weblogs_sink, bounded=bounded)
-    q_alerts = start_ddos_alerts(logs, alerts_sink, threshold, window, watermark, bounded=bounded)
+    q_logs = start_clean_logs(logs, weblogs_sink, bounded=bounded, name=names[0])
+    q_alerts = start_ddos_alerts(logs, alerts_sink, threshold, window, watermark, bounded=bounded, name=names[1])
     queries = (q_logs, q_alerts)
     try:
         if bounded:
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            # Other queries of the session may end without effect on these two.
+            while not any(q.awaitTermination(1) for q in queries):
+                pass
     finally:
         for q in queries:
             if q.isActive:
@@ -135,19 +140,6 @@ def run_pipeline(
     return queries
 
 
-def write_logs(logs: DataFrame, sink: Sink, bounded: bool = True) -> StreamingQuery:
-    """Append every cleaned row to the request table (see ``start_clean_logs``)."""
-    return start_clean_logs(logs, sink, bounded=bounded)
-
-
-def write_alerts(alerts: DataFrame, sink: Sink, bounded: bool = True) -> StreamingQuery:
-    """Append finalised alert rows (from ``ddos_alerts`` with a watermark)."""
-    return start_sink(alerts, sink, "security_alerts", bounded=bounded)
-
-
-start_pipeline = run_pipeline
-
-
 def minute_metrics(logs: DataFrame, watermark: str = detect.WATERMARK, window: str = "1 minute") -> DataFrame:
     """Requests, errors and bytes per event-time window, emitted once closed."""
     timed = logs.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", watermark)
@@ -167,51 +159,40 @@ def client_totals(logs: DataFrame) -> DataFrame:
     )
 
 
-# ---- keyed table with idempotent per-batch versions -------------------------
+# ---- keyed table with one folder of changes per batch ------------------------
 
 
 class KeyedTable:
-    """A table keyed by ``key`` that each micro-batch upserts into.
+    """A table keyed by ``key`` to which each micro-batch adds its changed rows.
 
-    Batch ``b`` writes the full table as version ``b`` (previous version
-    minus the changed keys, plus the changed rows) and then records ``b`` as
-    current.  A batch replayed after a failure rewrites the same version from
-    the same base, so the result is exactly-once.  Readers see the last
-    completed version.
+    Batch ``b`` writes only its own changes, to the folder ``batch=b``; the
+    latest row of a key counts.  A batch replayed after a failure writes the
+    same folder again, so nothing is doubled, and readers see all earlier
+    batches meanwhile.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark, self.path, self.key = spark, path, key
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/version={v}"
-
-    def _read_version(self, v: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._version_path(v))
-        except AnalysisException:
-            return None
-
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        prev = self._read_version(batch_id - 1) if batch_id > 0 else None
-        merged = changed if prev is None else prev.join(changed.select(self.key), self.key, "left_anti").unionByName(
-            changed
-        )
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/_current"
-        )
+        changed.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """The last completed version; empty (with ``schema``) before the
-        first batch has run."""
+        """The latest row of every key; empty (with ``schema``) before the first
+        batch has run.  A missing batch is an error, as its changes are lost."""
         try:
-            v = self.spark.read.parquet(f"{self.path}/_current").first()["version"]
+            changes = self.spark.read.parquet(self.path)
         except AnalysisException:
             if schema is None:
                 raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._version_path(int(v)))
+        present = {int(m[1]) for m in (re.search(r"/batch=(\d+)/", f) for f in changes.inputFiles()) if m}
+        missing = sorted(set(range(max(present) + 1)) - present)
+        if missing:
+            raise RuntimeError(f"batches {missing} of {self.path} are missing")
+        columns = [c for c in changes.columns if c not in (self.key, "batch")]
+        latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+        return latest.select(self.key, "row.*")
 
 
 def start_client_totals(logs: DataFrame, table: KeyedTable, checkpoint: str, bounded: bool = True) -> StreamingQuery:

@@ -38,3 +38,11 @@ def test_normalize_and_drop_malformed(spark, sf001):
     n = normalize_lines(lines).count()
     assert n == parse_lines(lines).count()
     assert drop_malformed(parse_lines(lines)).count() == clean_logs(lines).count()
+
+
+def test_search_filters_reach_the_scan(spark, sf001, capsys):
+    found = jobs.search_logs(spark, sf001, terms={"http_method": ["GET"]}, ranges={"status_code": (400, 499), "timestamp": (datetime(2024, 3, 6), datetime(2024, 3, 7))})
+    found.explain("formatted")
+    pushed = next(x for x in capsys.readouterr().out.splitlines() if x.startswith("PushedFilters"))
+    assert all(name in pushed for name in ("http_method", "status_code", "timestamp"))
+    assert found.count() > 0

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import bruteforce as B
+import pytest
 from httplog.operators import detect
 from httplog.plans import jobs
 from httplog.session import run_folder
@@ -239,3 +240,16 @@ def test_future_dated_line_cannot_silence_the_detector(spark, tmp_path):
         results[bound] = spark.read.parquet(sink.path).count() if os.path.exists(sink.path) else 0
     assert results[None] == 0
     assert results["10 minutes"] == 1
+
+
+def test_keyed_table_misses_no_batch(spark, tmp_path):
+    """Replayed batches change nothing; a lost one is an error."""
+    table = P.KeyedTable(spark, str(tmp_path / "table"), "k")
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n long")
+    for batch, rows_ in enumerate([[("a", 1), ("b", 1)], [], [("a", 2)]]):
+        table.upsert(frame(rows_), batch)
+        table.upsert(frame(rows_), batch)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1)]
+    (tmp_path / "table" / "batch=1").rename(tmp_path / "elsewhere")
+    with pytest.raises(RuntimeError, match="missing"):
+        table.read()

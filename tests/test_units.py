@@ -5,6 +5,8 @@ and addresses below are made up for the tests."""
 from __future__ import annotations
 
 import ipaddress
+import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as B
 from httplog.functions import ip as IP
+from httplog.functions import timebuckets as TB
 from httplog.operators import quality
 from httplog.operators.parse import clean_logs, parse_lines, rejected_lines
 from httplog.plans import dashboard as D
@@ -203,3 +206,24 @@ def test_subnet_shortcut_agrees_with_keys(spark, texts):
                     IP.in_subnets(IP.ip_key(F.col("ip")), cidrs).alias("b")).collect()
     for r in got:
         assert r.a == r.b, r.ip
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\x85", " "])
+def test_address_before_a_line_end_is_no_address(spark, end):
+    df = spark.createDataFrame([("10.0.0.1" + end,), ("::1" + end,), ("::ffff:1.2.3.4" + end,)], "ip_address string")
+    valid = IP.is_ipv4(F.col("ip_address")) | IP.is_ipv6(F.col("ip_address"))
+    assert df.where(valid).count() == 0
+    assert df.where(IP.address_in_subnets(F.col("ip_address"), ["10.0.0.0/8", "::/0"])).count() == 0
+
+
+def test_time_bounds_are_utc_wherever_the_query_is_built(spark):
+    bound = datetime(2024, 3, 6)
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "Asia/Tokyo"
+    time.tzset()
+    try:
+        micros = spark.range(1).select(F.unix_micros(TB.utc(bound))).first()[0]
+    finally:
+        os.environ["TZ"] = before or "UTC"
+        time.tzset()
+    assert micros == 1709683200 * 10**6
