@@ -49,7 +49,7 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # How strongly large sources, languages and topics yield to small ones.
-MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+MIXTURE = {"source": 0.9, "lang": 0.9, "topic": 0.95}
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
