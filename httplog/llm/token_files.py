@@ -27,6 +27,7 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 # Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 1 << 19
+WORDS_AT_ONCE = 1000
 
 BLOCKS = "shard int, block int, first_token long, dictionary string, doc_ids array<long>, n_tokens array<long>, ends array<long>, payload binary"
 
@@ -54,11 +55,21 @@ class Encoder:
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known = self.known = {"": b""}
                 new = [w for w in set(words) if w]
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, self.type).tobytes()
+            for i in range(0, len(new), WORDS_AT_ONCE):
+                self._learn(new[i : i + WORDS_AT_ONCE])
         return b"".join(map(known.__getitem__, words)) + self.end
 
 
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize words as one text, which is faster, and deal the ids to them by their places."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
+        places = np.array([begin for begin, _ in found.offsets], np.int64)
+        data, width = np.array(found.ids, self.type).tobytes(), int(self.type[2:])
+        bounds = (np.searchsorted(places, begins) * width).tolist()
+        self.known.update(zip(words, (data[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)), strict=True))
+
+
 _ENCODERS: dict[tuple, Encoder] = {}
 
 
