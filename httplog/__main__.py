@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"httplog-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=80)
     return 0

@@ -39,7 +39,7 @@ IPV6_HEX_PATTERN = (
     rf"|:((:{_H}){{1,7}}|:)"
     r")\z"
 )
-_V4_MAPPED_PREFIX = "00000000000000000000ffff"
+V4_MAPPED_PREFIX = "00000000000000000000ffff"
 
 
 def _octets_hex(dotted: Column) -> Column:
@@ -97,7 +97,7 @@ def ip_version(col: Column) -> Column:
 def ip_key(col: Column) -> Column:
     """128-bit address as 32 lower-case hex digits; NULL when not an IP."""
     body = _hex_body(col)
-    return F.when(is_ipv4(col), F.concat(F.lit(_V4_MAPPED_PREFIX), _octets_hex(col))).when(
+    return F.when(is_ipv4(col), F.concat(F.lit(V4_MAPPED_PREFIX), _octets_hex(col))).when(
         _is_hex_ipv6(body), _expand_hex_ipv6(body)
     )
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
 from httplog.functions.grammar import decode_utf8
+from httplog.operators.detect import THRESHOLD, WINDOW
 from httplog.operators.parse import clean_logs
 from httplog.session import checkpoint_root
 
+
 def typed_records(records: DataFrame) -> DataFrame:
     """Accepted records with their coordinates, arrival and event times."""
     decoded = records.select(
@@ -75,10 +77,10 @@ def topic_offset_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(records: DataFrame, delay_seconds: int = 60, block_seconds: int = 1) -> DataFrame:
-    """Records whose event time is behind the watermark in force when they
-    arrived: the greatest event time among strictly earlier records (by
-    arrival time, partition, offset) minus the delay.
+def with_watermark(records: DataFrame, delay_seconds: int = 60, block_seconds: int = 1) -> DataFrame:
+    """Typed records with the ``watermark`` in force when they arrived: the
+    greatest event time among strictly earlier records (by arrival time,
+    partition, offset) minus the delay; NULL for the first.
 
     The running maximum is computed at three levels so that no window ever
     spans the whole topic: per arrival hour (an unpartitioned window over
@@ -96,28 +98,55 @@ def late_arrivals(records: DataFrame, delay_seconds: int = 60, block_seconds: in
             "offset",
             "arrival_time",
             "event_time",
+            "ip_address",
             TB.bucket_index(F.col("arrival_time"), block_seconds).alias("sec"),
         )
-        .withColumn("hour", F.floor(F.col("sec") * block_seconds / 3600))
         .checkpoint()
     )
     # Level 2: per-second maxima and the max over earlier seconds of the hour.
-    sec_max = rec.groupBy("hour", "sec").agg(F.max("event_time").alias("s_max"))
+    hour = F.floor(F.col("sec") * block_seconds / 3600)
+    sec_max = rec.groupBy("sec").agg(F.max("event_time").alias("s_max")).withColumn("hour", hour)
     w_s = Window.partitionBy("hour").orderBy("sec").rowsBetween(Window.unboundedPreceding, -1)
     secs = sec_max.select("hour", "sec", F.max("s_max").over(w_s).alias("before_sec"))
     # Level 1: hourly maxima and the max over all earlier hours.
     hourly = sec_max.groupBy("hour").agg(F.max("s_max").alias("h_max"))
     w_h = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hourly = hourly.select("hour", F.max("h_max").over(w_h).alias("before_hour"))
+    before = secs.join(hourly, "hour").select("sec", F.greatest("before_sec", "before_hour").alias("before"))
     # Level 3: earlier records within the same second.
     w_r = Window.partitionBy("sec").orderBy("arrival_time", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    rows = rec.withColumn("before_row", F.max("event_time").over(w_r))
-    full = rows.join(secs, ["hour", "sec"], "left").join(hourly, "hour", "left")
-    prior = F.greatest("before_row", "before_sec", "before_hour")
-    watermark = prior - F.make_dt_interval(secs=F.lit(delay_seconds))
-    behind = _seconds_between(watermark, F.col("event_time"))
-    return full.where(prior.isNotNull() & (F.col("event_time") < watermark)).select(
+    rows = rec.withColumn("before_row", F.max("event_time").over(w_r)).join(before, "sec")
+    watermark = F.greatest("before_row", "before") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return rows.select("partition", "offset", "arrival_time", "event_time", "ip_address", watermark.alias("watermark"))
+
+
+def late_arrivals(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """Records whose event time is behind the watermark in force when they
+    arrived."""
+    behind = _seconds_between(F.col("watermark"), F.col("event_time"))
+    return with_watermark(records, delay_seconds).where(F.col("event_time") < F.col("watermark")).select(
         "partition", "offset", "event_time", "arrival_time", behind.alias("behind_seconds")
     )
+
+
+def correct_alerts(records: DataFrame, threshold: int = THRESHOLD, window: str = WINDOW,
+                   delay_seconds: int = 60) -> DataFrame:
+    """Floods counted over complete data beside what the live detector could
+    count: it ignores a record whose window ended at or before the watermark.
+
+    ``status`` is ``hidden`` where no alert was raised for lack of the ignored
+    records, ``short`` where the alert's count is too low, else ``right``.
+    """
+    width = TB.parse_interval(window)
+    start = TB.bucket_start(F.col("event_time"), width)
+    ignored = F.coalesce(start + F.make_dt_interval(secs=F.lit(width)) <= F.col("watermark"), F.lit(False))
+    live = F.col("live_count")
+    return (
+        with_watermark(records, delay_seconds)
+        .groupBy(start.alias("attack_time"), "ip_address")
+        .agg(F.count(F.lit(1)).alias("complete_count"), F.count_if(~ignored).alias("live_count"))
+        .where(F.col("complete_count") > threshold)
+        .withColumn("status", F.when(live <= threshold, "hidden").when(live < F.col("complete_count"), "short").otherwise("right"))
+    )

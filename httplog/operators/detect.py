@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
+from httplog.operators.sketches import nearest_rank
 
 ALERT_TYPE = "DDoS_Attack"
 WINDOW = "10 seconds"
@@ -99,14 +100,16 @@ def sliding_window_alerts(
 ) -> DataFrame:
     """Alerts over windows ``[k*slide, k*slide + width)`` for every ``k``.
 
-    Requests are first counted per (client, second); each such count is then
-    assigned to the ``ceil(width / slide)`` windows containing its second and
-    summed per (window, client).  The fan-out runs on the per-second counts,
-    not on raw rows, and stays within the partial aggregation.
+    Requests are first counted per (client, second).  A window meets at most
+    two epoch-aligned ones of its width, so only clients with over half the
+    threshold in one of those can alert; their counts are assigned to the
+    ``ceil(width / slide)`` windows containing their second and summed.
     """
     if width % 1 or slide < 1:
         raise ValueError("width and slide are whole seconds, slide >= 1")
     per_sec = per_second_counts(logs)
+    busy = per_sec.groupBy("ip_address", F.floor(F.col("sec") / width)).agg(F.sum("n").alias("n"))
+    per_sec = per_sec.join(busy.where(F.col("n") * 2 > threshold).select("ip_address"), "ip_address", "left_semi")
     # Windows containing second s: k from floor((s - width) / slide) + 1 to floor(s / slide).
     k_hi = F.floor(F.col("sec") / slide)
     k_lo = F.floor((F.col("sec") - width) / slide) + 1
@@ -221,72 +224,138 @@ def dedup_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def attack_episodes(alerts: DataFrame, window: str = WINDOW) -> DataFrame:
-    """Merge a client's alerts in back-to-back windows into episodes.
+def requests_in_windows(windows: DataFrame, logs: DataFrame, window: str | int = WINDOW) -> DataFrame:
+    """The requests that each client sent in each of its windows (columns
+    attack_time, ip_address and any more), once per window they fall into.
+
+    A window of any start touches one or two epoch-aligned buckets of its
+    length.  The join runs on client and bucket, so the requests of a client
+    under long alert spread over its buckets.
+    """
+    width = TB.parse_interval(window)
+    length = F.make_dt_interval(secs=F.lit(width))
+    start = F.col("attack_time")
+    last = start + length - F.expr("INTERVAL 0.000001 SECOND")
+    touched = F.array_distinct(F.array(TB.bucket_index(start, width), TB.bucket_index(last, width)))
+    requests = logs.where(F.col("timestamp").isNotNull()).withColumn("_bucket", TB.bucket_index(F.col("timestamp"), width))
+    return (
+        requests.join(windows.withColumn("_bucket", F.explode(touched)), ["ip_address", "_bucket"])
+        .where((F.col("timestamp") >= start) & (F.col("timestamp") < start + length))
+        .drop("_bucket")
+    )
+
+
+def episode_windows(alerts: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Each alerted (attack_time, ip_address) once, with its largest count and
+    the start of its episode: the client's alerts that follow each other at
+    exactly one window length.
 
-    Alerts repeated for one (window, client) count once, with their largest
-    count.  Episodes are found as islands: ``window index - row number`` is
-    constant along a run of consecutive windows.  The window partitions by
+    Along such a run, window index minus row number is constant; starts that
+    are out of step with each other are numbered apart.  Windows partition by
     client over alert rows only (at most one per client and window).
     """
     width = TB.parse_interval(window)
     one = alerts.groupBy("attack_time", "ip_address").agg(F.max("request_count").alias("request_count"))
-    w = Window.partitionBy("ip_address").orderBy("attack_time")
-    islands = one.withColumn(
-        "island",
-        TB.bucket_index(F.col("attack_time"), width) - F.row_number().over(w),
-    )
-    return islands.groupBy("ip_address", "island").agg(
-        F.min("attack_time").alias("episode_start"),
+    steps = one.withColumn("_step", F.pmod(F.unix_micros("attack_time"), F.lit(width * 1_000_000)))
+    number = F.row_number().over(Window.partitionBy("ip_address", "_step").orderBy("attack_time"))
+    islands = steps.withColumn("_island", TB.bucket_index(F.col("attack_time"), width) - number)
+    start = F.min("attack_time").over(Window.partitionBy("ip_address", "_step", "_island"))
+    return islands.withColumn("episode_start", start).drop("_step", "_island")
+
+
+def attack_episodes(alerts: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Merge a client's alerts in back-to-back windows into episodes."""
+    width = TB.parse_interval(window)
+    return episode_windows(alerts, window).groupBy("ip_address", "episode_start").agg(
         (F.max("attack_time") + F.make_dt_interval(secs=F.lit(width))).alias("episode_end"),
         F.count(F.lit(1)).cast("bigint").alias("windows"),
         F.sum("request_count").cast("bigint").alias("requests"),
         F.max("request_count").cast("bigint").alias("peak_requests"),
-    ).drop("island")
+    )
 
 
-def alert_audit(alerts: DataFrame, logs: DataFrame, threshold: int = THRESHOLD, window: str = WINDOW) -> DataFrame:
-    """Check stored alerts against the requests: recount each alert's window.
+def episode_context(alerts: DataFrame, logs: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Attack episodes with what the attacker did meanwhile: requests,
+    distinct endpoints, errors, bytes and the endpoint asked for most (ties in
+    binary order).  Episodes without a request in ``logs`` stay, with zeros."""
+    windows = episode_windows(alerts, window).select("ip_address", "attack_time", "episode_start")
+    per_endpoint = requests_in_windows(windows, logs, window).groupBy("ip_address", "episode_start", "endpoint").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status_code") >= 400).alias("e"),
+        F.sum("response_size_bytes").alias("b"),
+    )
+    done = per_endpoint.groupBy("ip_address", "episode_start").agg(
+        F.sum("n").alias("requests"),
+        F.count("endpoint").alias("endpoints"),
+        F.sum("e").alias("errors"),
+        F.sum("b").alias("bytes"),
+        F.min(F.struct(-F.col("n"), "endpoint")).alias("top"),
+    )
+    episodes = attack_episodes(alerts, window).withColumnRenamed("requests", "alerted_requests")
+    return episodes.join(done, ["ip_address", "episode_start"], "left").select(
+        "ip_address", "episode_start", "episode_end", "windows", "alerted_requests",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "endpoints", "errors", "bytes")],
+        F.col("top.endpoint").alias("top_endpoint"),
+    )
 
-    Alerts are deduplicated to (window, client); the request side is
-    aggregated to counts per (window, client) and semi-joined to the alerted
-    clients first, so the join carries one row per window on each side.
+
+def flood_collateral(alerts: DataFrame, logs: DataFrame, before: str = "10 minutes", window: str = WINDOW) -> DataFrame:
+    """What each attack episode cost the clients that never caused an alert:
+    their requests, server errors and 95th percentile response time during the
+    episode and in the time ``before`` it.
+
+    Bystanders' requests are first counted per instant and response time.
+    Episodes meet these counts minute by minute, so no task holds more than
+    one minute of traffic.
     """
-    width = TB.parse_interval(window)
-    stored = alerts.groupBy("attack_time", "ip_address").agg(F.max("request_count").alias("stored_count"))
-    # Aligned alerts (the normal case) match window counts exactly; an alert
-    # whose start is not aligned gets its own range count below.
-    aligned = stored.where(TB.bucket_start(F.col("attack_time"), width) == F.col("attack_time"))
-    unaligned = stored.where(TB.bucket_start(F.col("attack_time"), width) != F.col("attack_time"))
-    clients = stored.select("ip_address").distinct()
-    relevant = logs.where(F.col("timestamp").isNotNull()).join(clients, "ip_address", "left_semi")
-    counts = window_counts(relevant, width).select(
-        F.col("window_start").alias("attack_time"), "ip_address", F.col("requests").alias("observed_count")
+    lead = F.make_dt_interval(secs=F.lit(TB.parse_interval(before)))
+    episodes = attack_episodes(alerts, window).select("ip_address", "episode_start", "episode_end")
+    quiet = (
+        logs.where(F.col("timestamp").isNotNull())
+        .join(alerts.select("ip_address").distinct(), "ip_address", "left_anti")
+        .groupBy("timestamp", "response_ms")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status_code") >= 500).alias("errors"))
+        .withColumn("_minute", TB.bucket_index(F.col("timestamp"), 60))
     )
-    a = aligned.join(counts, ["attack_time", "ip_address"], "left")
-    # Unaligned starts straddle two windows: count from per-(client, time)
-    # counts, so a flooding client contributes one row per distinct instant.
-    per_instant = relevant.groupBy("ip_address", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-    u = (
-        unaligned.alias("s")
-        .join(
-            per_instant.alias("r"),
-            (F.col("r.ip_address") == F.col("s.ip_address"))
-            & (F.col("r.timestamp") >= F.col("s.attack_time"))
-            & (F.col("r.timestamp") < F.col("s.attack_time") + F.make_dt_interval(secs=F.lit(width))),
-            "left",
-        )
-        .groupBy(F.col("s.attack_time").alias("attack_time"), F.col("s.ip_address").alias("ip_address"),
-                 F.col("s.stored_count").alias("stored_count"))
-        .agg(F.sum(F.col("r.n")).alias("observed_count"))
+    first, last = F.col("episode_start") - lead, F.col("episode_end")
+    minutes = F.sequence(TB.bucket_index(first, 60), TB.bucket_index(last, 60))
+    key = ["ip_address", "episode_start"]
+    counts = (
+        episodes.withColumn("_minute", F.explode(minutes))
+        .join(quiet, "_minute")
+        .where((F.col("timestamp") >= first) & (F.col("timestamp") < last))
+        .groupBy(*key, F.when(F.col("timestamp") < F.col("episode_start"), "before").otherwise("during").alias("phase"),
+                 "response_ms")
+        .agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
+    )
+    phases = ("before", "during")
+    totals = counts.groupBy(*key).agg(*[
+        F.sum(F.when(F.col("phase") == p, F.col(c))).alias(f"{name}_{p}")
+        for c, name in (("n", "requests"), ("errors", "errors")) for p in phases
+    ])
+    slow = nearest_rank(counts, [*key, "phase"], "response_ms", {"p95": 95}).groupBy(*key).agg(
+        *[F.max(F.when(F.col("phase") == p, F.col("p95"))).alias(f"p95_ms_{p}") for p in phases]
+    )
+    return episodes.join(totals, key, "left").join(slow, key, "left").select(
+        *episodes.columns,
+        *[F.coalesce(f"{c}_{p}", F.lit(0)).cast("bigint").alias(f"{c}_{p}") for c in ("requests", "errors") for p in phases],
+        *[f"p95_ms_{p}" for p in phases],
+    )
+
+
+def alert_audit(alerts: DataFrame, logs: DataFrame, threshold: int = THRESHOLD, window: str = WINDOW) -> DataFrame:
+    """Check stored alerts against the requests: recount each alert's window."""
+    stored = alerts.groupBy("attack_time", "ip_address").agg(F.max("request_count").cast("bigint").alias("stored_count"))
+    counts = (
+        requests_in_windows(stored.select("attack_time", "ip_address"), logs, window)
+        .groupBy("attack_time", "ip_address")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    both = a.unionByName(u)
-    return both.select(
+    observed = F.coalesce("n", F.lit(0)).cast("bigint")
+    return stored.join(counts, ["attack_time", "ip_address"], "left").select(
         "attack_time",
         "ip_address",
-        F.col("stored_count").cast("bigint").alias("stored_count"),
-        F.coalesce(F.col("observed_count"), F.lit(0)).cast("bigint").alias("observed_count"),
-        F.when(F.coalesce(F.col("observed_count"), F.lit(0)) > threshold, "confirmed")
-        .otherwise("unconfirmed")
-        .alias("status"),
+        "stored_count",
+        observed.alias("observed_count"),
+        F.when(observed > threshold, "confirmed").otherwise("unconfirmed").alias("status"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from httplog.functions.ip import is_ip
+from httplog.operators.parse import split_lines
 from httplog.schema import WEBLOG_FIELDS
 
 # Methods the contract accepts, case-sensitive.
@@ -42,6 +43,17 @@ def check_contract(logs: DataFrame, methods: list[str] | None = None) -> DataFra
     return logs.withColumn("violations", flags)
 
 
+def gate_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank log line (line_no, value) with its typed fields, the
+    ``reasons`` that keep it out of the request table (``grammar``, or the
+    contract rules it breaks) and ``accepted`` where there is none."""
+    typed = split_lines(lines, keep=["line_no"]).withColumnRenamed("accepted", "_parsed")
+    reasons = F.when(F.col("_parsed"), F.col("violations")).otherwise(F.array(F.lit("grammar")))
+    return check_contract(typed).select(
+        "line_no", F.col("raw_value").alias("value"), *WEBLOG_FIELDS, reasons.alias("reasons")
+    ).withColumn("accepted", F.size("reasons") == 0)
+
+
 def contract_violations(logs: DataFrame, key: str = "doc_id", methods: list[str] | None = None) -> DataFrame:
     """Rows breaking at least one rule: key and the list of broken rules."""
     return (

@@ -5,8 +5,8 @@
   the chosen size otherwise.  Hourly sketches can be stored and unioned
   for any longer period without rescanning requests.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``)
-  for the approximate form and ``percentile_disc`` (a value -> count map
-  per group, merged from partial aggregates) for the exact form.
+  for the approximate form and running sums over value counts for the exact
+  form.
 * Heavy hitters use Misra-Gries summaries: each task keeps at most
   ``ceil(1/epsilon)`` counters, so memory is bounded no matter how many
   clients there are or how skewed they are.
@@ -15,9 +15,12 @@
 from __future__ import annotations
 
 import math
+from datetime import date
+from functools import reduce
+from operator import and_, or_
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
@@ -77,21 +80,71 @@ def approx_size_quantiles(logs: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def exact_size_percentiles(logs: DataFrame) -> DataFrame:
-    """Nearest-rank p50, p90, p99 of response size per endpoint: the value at
-    position ceil(q * n) of the sorted sizes."""
-    pct = {
-        n: F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY response_size_bytes)")
-        for n, q in zip(["p50", "p90", "p99"], QUANTILES)
-    }
+def nearest_rank(counts: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Exact nearest-rank percentiles per group, from rows of (keys, value, n):
+    the value at position ceil(p * total / 100) of the group's sorted values.
+
+    NULL values count nothing.  Values are cut into blocks of 2^16.  Running
+    sums over a group's blocks find those that hold a wanted position, and only
+    their values are summed one by one, so the largest group needs no task of
+    its own.  Output: keys, ``total`` and one column per name in ``percents``.
+    """
+    counts = counts.where(F.col(value).isNotNull()).select(*keys, value, "n", F.shiftright(value, 16).alias("_block"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("n").over(group.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0))
+    blocks = counts.groupBy(*keys, "_block").agg(F.sum("n").alias("n")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys],
+        F.col("_block").alias("_b"),
+        (upto - F.col("n")).alias("_before"),
+        upto.alias("_upto"),
+        F.sum("n").over(group).alias("total"),
+    )
+    rank = {name: F.ceil(F.col("total") * p / F.lit(100)) for name, p in percents.items()}
+    holds = [(r > F.col("_before")) & (r <= F.col("_upto")) for r in rank.values()]
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    near = counts.join(blocks.where(reduce(or_, holds)), reduce(and_, same, F.col("_block") == F.col("_b")))
+    within = Window.partitionBy(*keys, "_block").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        logs.where(F.col("response_size_bytes").isNotNull())
-        .groupBy("endpoint")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("sizes"), *[c.alias(n) for n, c in pct.items()])
-        .select("endpoint", "sizes", *[F.col(n).cast("bigint").alias(n) for n in pct])
+        near.withColumn("_position", F.col("_before") + F.sum("n").over(within))
+        .groupBy(*keys, "total")
+        .agg(*[F.min(F.when(F.col("_position") >= r, F.col(value))).alias(name) for name, r in rank.items()])
     )
 
 
+def exact_percentiles(logs: DataFrame, value: str, percents: dict[str, int], total: str) -> DataFrame:
+    """Exact nearest-rank percentiles of a whole-number column per endpoint,
+    with the number of values as ``total``."""
+    counts = logs.where(F.col(value).isNotNull()).groupBy("endpoint", value).agg(F.count(F.lit(1)).alias("n"))
+    return nearest_rank(counts, ["endpoint"], value, percents).withColumnRenamed("total", total)
+
+
+def store_hours(logs: DataFrame, path: str) -> None:
+    """Append each hour's request count and client sketch to a table by UTC
+    day.  An hour may be stored in several parts; reading merges them."""
+    hours = hourly_client_sketches(logs).withColumn("day", F.to_date("hour_start"))
+    hours.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+
+
+def clients_in_ranges(hours: DataFrame, ranges: list[tuple[date, date]] | None = None) -> DataFrame:
+    """Requests and approximate distinct clients of ranges of whole UTC days
+    [range_start, range_end), from stored hours alone.  Without ``ranges``:
+    every day and every week from Monday that holds a request."""
+    merged = [
+        F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("clients_sketch")), F.lit(0)).cast("bigint").alias("approx_clients"),
+    ]
+    if ranges is None:
+        week = F.trunc("day", "week")
+        spans = F.array(
+            F.struct(F.col("day").alias("range_start"), F.date_add("day", 1).alias("range_end")),
+            F.struct(week.alias("range_start"), F.date_add(week, 7).alias("range_end")),
+        )
+        return hours.select("requests", "clients_sketch", F.inline(spans)).groupBy("range_start", "range_end").agg(*merged)
+    asked = hours.sparkSession.createDataFrame(sorted(set(ranges)), "range_start date, range_end date")
+    inside = (F.col("day") >= F.col("range_start")) & (F.col("day") < F.col("range_end"))
+    return asked.join(hours, inside, "left").groupBy("range_start", "range_end").agg(*merged)
+
+
 def heavy_hitters(
     df: DataFrame, key: str, phi: float = 0.01, epsilon: float = 0.001
 ) -> DataFrame:

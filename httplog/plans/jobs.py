@@ -12,15 +12,16 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from httplog.functions import grammar as G
-from httplog.operators import arrival, behaviour, detect, quality, sketches
+from httplog.operators import arrival, behaviour, blocklist, delivery, detect, quality, sketches
 from httplog.operators.parse import clean_logs, parse_lines, rejected_lines as rejected, split_lines
 from httplog.plans import dashboard as D
 from httplog.plans import reports as R
-from httplog.schema import WEBLOG_FIELDS
+from httplog.schema import SENT_LINES, WEBLOG_FIELDS
 from httplog.session import run_folder, use_utc
 from httplog.sources import tables as T
 from httplog.sources.logs import DEFAULT_TOPIC, read_kafka, read_lines, read_topic_archive
@@ -45,6 +46,11 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.alert_docs(spark, data_dir)
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return T.read_table(spark, data_dir, name)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return T.spread(T.access_lines(spark, data_dir))
@@ -231,7 +237,7 @@ def hourly_rollup(spark, data_dir, target: str | None = None):
     return it read back."""
     target = target or run_folder(spark, "hourly_rollup")
     rollup = R.hourly_rollup(_docs(spark, data_dir)).withColumn("day", F.to_date("hour_start"))
-    rollup.write.mode("overwrite").partitionBy("day").parquet(target)
+    rollup.hint("rebalance", "day").write.partitionBy("day").parquet(target)
     return spark.read.schema(rollup.schema).parquet(target).drop("day")
 
 
@@ -271,10 +277,10 @@ def sliding_window_flood_alerts(spark, data_dir):
 
 
 def stored_alert_dedup(spark, data_dir, target: str | None = None):
-    """Collapse re-written alerts and overwrite the alert table keyed by
-    (window, client, type); return it read back."""
+    """Collapse re-written alerts into a new alert table keyed by (window,
+    client, type); return it read back."""
     target = target or run_folder(spark, "security_alerts")
-    detect.dedup_alerts(_alerts(spark, data_dir)).write.mode("overwrite").parquet(target)
+    detect.dedup_alerts(_alerts(spark, data_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -282,9 +288,66 @@ def alert_audit(spark, data_dir):
     return detect.alert_audit(_alerts(spark, data_dir), _docs(spark, data_dir))
 
 
+def alert_episode_context(spark, data_dir):
+    """Attack episodes with what the attacker asked for, to triage them."""
+    return detect.episode_context(_table(spark, data_dir, "timed_alerts"), _table(spark, data_dir, "timed_docs"))
+
+
+def flood_collateral(spark, data_dir, before="10 minutes"):
+    """Response times and errors of uninvolved clients before and during
+    each attack."""
+    alerts, docs = _table(spark, data_dir, "timed_alerts"), _table(spark, data_dir, "timed_docs")
+    return detect.flood_collateral(alerts, docs, before)
+
+
+def firewall_blocklist(spark, data_dir):
+    """The alerting clients as the fewest address blocks for a firewall."""
+    return blocklist.address_blocks(_alerts(spark, data_dir))
+
+
+def alert_table_correction(spark, data_dir, target: str | None = None):
+    """Find the floods that late records hid from the live detector or made
+    look smaller, and write the corrected alert table.  Returns each flood
+    with both counts."""
+    target = target or run_folder(spark, "corrected_alerts")
+    found = arrival.correct_alerts(_records(spark, data_dir)).withColumnRenamed("complete_count", "request_count")
+    found.withColumn("alert_type", F.lit(detect.ALERT_TYPE)).write.parquet(target)
+    return spark.read.parquet(target).select(
+        "attack_time", "ip_address", F.col("request_count").alias("complete_count"), "live_count", "status"
+    )
+
+
 # ---- quality ------------------------------------------------------------------
 
 
+def contract_gated_load(spark, data_dir, target: str | None = None, quarantine: str | None = None):
+    """Load the log lines that keep the data contract into the request table
+    and all others, unchanged and with their reasons, into quarantine.
+    Returns the verdict on every line, read back from the two tables."""
+    target, quarantine = target or run_folder(spark, "gated_weblogs"), quarantine or run_folder(spark, "gated_quarantine")
+    checked = quality.gate_lines(_lines(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
+    try:
+        log.info("gated load, lines by acceptance: %s", checked.groupBy("accepted").count().collect())
+        rows = checked.where("accepted").select("line_no", *WEBLOG_FIELDS, F.to_date("timestamp").alias("day"))
+        rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
+        checked.where("NOT accepted").select("line_no", "value", "reasons").write.mode("append").parquet(quarantine)
+    finally:
+        checked.unpersist()
+    loaded = spark.read.schema(T.NUMBERED_BY_DAY).parquet(target).select(
+        "line_no", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons")
+    )
+    held = spark.read.schema("line_no bigint, value string, reasons array<string>").parquet(quarantine)
+    return loaded.unionByName(held.select("line_no", F.lit(False).alias("accepted"), "reasons"))
+
+
+def lost_line_repair(spark, data_dir, target: str | None = None):
+    """Write the log lines that never reached the topic, in file order and
+    ready for replay, and return them as stretches of the file."""
+    lines, sent = T.access_lines(spark, data_dir), _table(spark, data_dir, "sent_lines")
+    delivery.lost_lines(lines, sent).orderBy("line_no").write.parquet(target or run_folder(spark, "lost_lines"))
+    return delivery.lost_stretches(lines, sent)
+
+
 def contract_report(spark, data_dir):
     return quality.contract_report(_docs(spark, data_dir))
 
@@ -331,7 +394,24 @@ def approx_response_size_quantiles(spark, data_dir):
 
 
 def response_size_percentiles(spark, data_dir):
-    return sketches.exact_size_percentiles(_docs(spark, data_dir))
+    return sketches.exact_percentiles(
+        _docs(spark, data_dir), "response_size_bytes", {"p50": 50, "p90": 90, "p99": 99}, total="sizes"
+    )
+
+
+def endpoint_latency(spark, data_dir):
+    """Latency panel: exact percentiles of the response time per endpoint."""
+    percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
+    return sketches.exact_percentiles(_table(spark, data_dir, "timed_docs"), "response_ms", percents, total="measured")
+
+
+def stored_sketch_rollup(spark, data_dir, ranges=None, target: str | None = None):
+    """Store one client sketch and request count per UTC hour, then answer
+    distinct clients for ranges of days from that table alone."""
+    target = target or run_folder(spark, "hourly_sketches")
+    sketches.store_hours(_docs(spark, data_dir), target)
+    stored = "hour_start timestamp, requests bigint, clients_sketch binary, day date"
+    return sketches.clients_in_ranges(spark.read.schema(stored).parquet(target), ranges)
 
 
 def approx_heavy_hitter_clients(spark, data_dir, phi=0.01, epsilon=0.001):
@@ -495,6 +575,21 @@ def stream_client_totals(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sin
     return table.read(schema).select("ip_address", "requests", "bytes", "last_seen")
 
 
+def rerun_safe_ingest(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None):
+    """Topic -> request table by UTC day that holds every line of the log file
+    once, however often producers sent it.  The same sink and checkpoint
+    resume an earlier run.  Returns the table."""
+    use_utc(spark)
+    if servers:
+        messages = P.numbered(read_kafka(spark, servers, topic, options={"includeHeaders": "true"}))
+    else:
+        messages = read_topic_archive(spark, T.table_path(data_dir, "sent_lines"), schema=SENT_LINES)
+    out = _sink(spark, "rerun_safe_weblogs", sink, checkpoint)
+    out.partition_by = ["day"]
+    P.await_bounded(P.start_sink(P.lines_once(messages), out, "rerun_safe_ingest"))
+    return spark.read.schema(T.NUMBERED_BY_DAY).parquet(out.path).drop("day")
+
+
 def stream_rejected_lines(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None):
     """Quarantine of rejected records; the same sink and checkpoint resume an
     earlier run.  Returns the table."""

@@ -57,6 +57,24 @@ TOPIC_RECORDS = T.StructType(
     ]
 )
 
+# Messages of producers that name their run and the line they sent.
+SENT_LINES = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
+# A request index that also holds the time taken to answer.
+TIMED_DOCS = T.StructType(
+    [f for f in WEBLOG_DOCS.fields if f.name not in ("protocol", "referer", "user_agent")]
+    + [T.StructField("response_ms", T.LongType())]
+)
+
 LINES = T.StructType([T.StructField("value", T.StringType())])
 
 TABLE_SCHEMAS = {
@@ -64,6 +82,9 @@ TABLE_SCHEMAS = {
     "alert_docs": ALERT_DOCS,
     "access_lines": ACCESS_LINES,
     "topic_records": TOPIC_RECORDS,
+    "sent_lines": SENT_LINES,
+    "timed_docs": TIMED_DOCS,
+    "timed_alerts": ALERT_DOCS,
     "weblogs": WEBLOGS,
     "security_alerts": SECURITY_ALERTS,
 }

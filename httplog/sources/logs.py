@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from httplog.schema import LINES, TOPIC_RECORDS
 
@@ -81,6 +82,7 @@ def read_topic_archive(
     path: str,
     streaming: bool = True,
     max_files_per_trigger: int | None = None,
+    schema: StructType = TOPIC_RECORDS,
 ) -> DataFrame:
     """Records of the log topic archived as Parquet, in the Kafka source's
     shape (key, value, topic, partition, offset, timestamp, timestampType).
@@ -89,20 +91,20 @@ def read_topic_archive(
     the streaming jobs run without a broker.
     """
     if streaming:
-        reader = spark.readStream.schema(TOPIC_RECORDS)
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        folder, name = _as_folder(spark, path)
+        folder, name = _as_folder(spark, path, schema)
         if name:
             reader = reader.option("pathGlobFilter", name)
         return reader.parquet(folder)
-    return spark.read.schema(TOPIC_RECORDS).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+def _as_folder(spark: SparkSession, path: str, schema: StructType) -> tuple[str, str | None]:
     """The streaming file source watches folders.  A dataset stored as one
     file is watched through its parent folder with a filter on its name."""
-    files = spark.read.schema(TOPIC_RECORDS).parquet(path).inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     target = path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
         parent, _, name = target.rpartition("/")

@@ -18,6 +18,8 @@ from httplog.schema import TABLE_SCHEMAS, WEBLOGS
 
 # The stored request table: the nine fields plus its UTC day partition.
 WEBLOGS_BY_DAY = T.StructType(WEBLOGS.fields + [T.StructField("day", T.DateType())])
+# The same with the number of the line that each request was logged on.
+NUMBERED_BY_DAY = T.StructType([T.StructField("line_no", T.LongType())] + WEBLOGS_BY_DAY.fields)
 
 
 def table_path(data_dir: str, table: str) -> str:

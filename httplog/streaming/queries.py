@@ -74,6 +74,20 @@ def clean_stream(records: DataFrame) -> DataFrame:
     return clean_logs(decode_payload(records))
 
 
+def numbered(records: DataFrame) -> DataFrame:
+    """Topic records with the ``line_no`` that the producer put in a header."""
+    header = F.filter("headers", lambda h: h["key"] == "line_no")
+    return records.withColumn("line_no", F.try_element_at(header, F.lit(1))["value"].cast("string").cast("bigint"))
+
+
+def lines_once(messages: DataFrame) -> DataFrame:
+    """Typed request rows of numbered messages, each line once whenever it is
+    sent again, with the UTC ``day``.  The state keeps one number per line for
+    good; large streams hold it in RocksDB (``use_rocksdb_state``)."""
+    first = messages.select("line_no", "value").dropDuplicates(["line_no"])
+    return clean_logs(decode_payload(first, keep=["line_no"]), keep=["line_no"]).withColumn("day", F.to_date("timestamp"))
+
+
 def start_clean_logs(lines: DataFrame, sink: Sink, bounded: bool = True, name: str = "weblogs", **kw) -> StreamingQuery:
     """Append every clean row, late or not (this branch has no watermark).  A
     sink partitioned by ``day`` gets the UTC day of the request.  Queries that

@@ -19,7 +19,7 @@ JOBS = sorted(
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     d = tmp_path_factory.mktemp("empty_tables")
-    for table in ["weblog_docs", "alert_docs", "access_lines", "topic_records"]:
+    for table in ["weblog_docs", "alert_docs", "access_lines", "topic_records", "sent_lines", "timed_docs", "timed_alerts"]:
         spark.createDataFrame([], TABLE_SCHEMAS[table]).coalesce(1).write.parquet(str(d / f"{table}.parquet"))
     return str(d)
 

@@ -12,7 +12,7 @@ import pytest
 from httplog.plans import jobs
 
 SQL_FILES = sorted((Path(__file__).resolve().parent.parent / "httplog").rglob("*.sql"))
-TABLES = ["weblog_docs", "alert_docs", "access_lines", "topic_records"]
+TABLES = ["weblog_docs", "alert_docs", "access_lines", "topic_records", "timed_docs", "timed_alerts"]
 
 
 def duck(data_dir: str, sql: str):
