@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from httplog.llm.words import mix, slices
+from httplog.llm.words import mix, runs, slices
 
 # No piece has a space after another character or holds a line break, so merges never leave such a unit.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
@@ -30,6 +30,8 @@ SPACE = "▁"
 SHORT = 64
 # Documents are dealt into so many groups; a word has one segmentation in each.
 VARIANTS = 4
+# Bytes of text, or pieces, that a task works on at once.
+SLICE = 1 << 20
 _NEVER = np.iinfo(np.int32).max
 _PLACES = mix(np.arange(1, 4, dtype=np.uint64))
 
@@ -236,7 +238,7 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for b in slices(batches, "text", 4 << 20):
+        for b in slices(batches, "text", SLICE):
             ids = own.encode(b.column("text").to_pylist(), b.column("_group").to_numpy(), dropout, seed)
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids).astype(np.int32)))
@@ -253,9 +255,11 @@ def decode(rows: DataFrame, model: str, name: str = "decoded") -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for b in batches:
-            ids = b.column("piece_ids")
-            flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [own.decode(flat[i:j].tolist()) if full else None for i, j, full in zip(bounds[:-1], bounds[1:], ids.is_valid().to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, name])
+            for part in runs(b.column("piece_ids").offsets.to_numpy(), SLICE):
+                rows = b.slice(part.start, part.stop - part.start)
+                ids = rows.column("piece_ids")
+                flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+                texts = [own.decode(flat[i:j].tolist()) if full else None for i, j, full in zip(bounds[:-1], bounds[1:], ids.is_valid().to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*b.schema.names, name])
 
     return kept.mapInArrow(decoded, schema)

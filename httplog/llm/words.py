@@ -54,9 +54,13 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Runs of texts of about ``size`` bytes together, longer only for a single text."""
-    _, bounds = buffers(texts)
+    return runs(buffers(texts)[1], size)
+
+
+def runs(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows that span about ``size`` together, longer only for a single row."""
     first = 0
-    while first < len(texts):
+    while first < len(bounds) - 1:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield slice(first, last)
         first = last
