@@ -466,14 +466,17 @@ PRODUCER_OPTIONS = {
 }
 
 
-def replay_records(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def replay_records(lines: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int = 1) -> DataFrame:
     """Log lines as unkeyed topic records: trimmed, blanks skipped, UTF-8
-    bytes, file order kept within each partition, nothing deduplicated."""
+    bytes, nothing deduplicated.  Lines are dealt over the topic's
+    ``partitions``, each written by one task, so each keeps the file's order."""
     stripped = lines.select("line_no", G.strip_line(F.col("value")).alias("line")).where(
         F.col("line").isNotNull() & (F.col("line") != "")
     )
-    return stripped.sortWithinPartitions("line_no").select(
-        F.lit(None).cast("binary").alias("key"), F.encode("line", "UTF-8").alias("value"), F.lit(topic).alias("topic")
+    dealt = stripped.withColumn("partition", F.pmod("line_no", F.lit(partitions)).cast("int"))
+    return dealt.repartition(partitions, "partition").sortWithinPartitions("partition", "line_no").select(
+        F.lit(None).cast("binary").alias("key"), F.encode("line", "UTF-8").alias("value"), F.lit(topic).alias("topic"),
+        "partition",
     )
 
 
@@ -497,11 +500,11 @@ def publish_records(records: DataFrame, servers: str | None = None, archive: str
     return n
 
 
-def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str | None = None):
-    """Replay the log file into the topic and return the records published
-    (key, value, topic) read back from the archive."""
+def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str | None = None, partitions: int = 3):
+    """Replay the log file into the topic, which has ``partitions``, and
+    return the records published (key, value, topic) read back."""
     archive = run_folder(spark, "topic_archive")
-    publish_records(replay_records(_lines(spark, data_dir), topic), servers=servers, archive=archive if not servers else None)
+    publish_records(replay_records(_lines(spark, data_dir), topic, partitions), servers=servers, archive=archive if not servers else None)
     if servers:
         return spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load().select(
             "key", "value", "topic"

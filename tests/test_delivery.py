@@ -69,6 +69,19 @@ def test_lost_lines_are_ready_for_replay(spark, data_dir):
     assert sum(r.lines for r in stretches) == len(want)
 
 
+def test_replay_keeps_file_order_in_each_partition(spark, data_dir):
+    records = jobs.replay_records(jobs.T.access_lines(spark, data_dir).repartition(5), partitions=3)
+    got = records.withColumn("task", F.spark_partition_id()).collect()
+    want = defaultdict(list)
+    for r in sorted(B.load(data_dir, "access_lines"), key=lambda r: r["line_no"]):
+        if (r["value"] or "").strip():
+            want[r["line_no"] % 3].append(r["value"].strip())
+    for p, lines in want.items():
+        own = [r for r in got if r.partition == p]
+        assert len({r.task for r in own}) == 1
+        assert [bytes(r.value).decode() for r in own] == lines
+
+
 def test_gated_load(spark, data_dir):
     table, held = run_folder(spark, "gated"), run_folder(spark, "held")
     got = {r.line_no: (r.accepted, list(r.reasons)) for r in jobs.contract_gated_load(spark, data_dir, table, held).collect()}
