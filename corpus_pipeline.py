@@ -31,7 +31,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target weights."""
-    return mixing.mix(docs, queries.MIXTURE).where("sampled").select(docs.columns)
+    return mixing.mix(docs, queries.MIXTURE, share=queries.MIXTURE_SHARE).where("sampled").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Mixing sources to target weights.
 
-Iterative proportional fitting rakes the token weights of all (source,
+Iterative proportional fitting rakes the tokens wanted of all (source,
 language, topic) cells until their sums meet the target share of every source,
-every language and every topic.  Documents are then sampled with their
-cell's calibrated probability, so the mixture meets all three targets at once.
+every language and every topic.  A token budget sets the size of the sample.
+Cells that hold less than is wanted of them are taken whole, and the others
+make up for it.  Documents are sampled with their cell's probability.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from httplog.llm import tables
@@ -32,58 +35,62 @@ def topic_of(text: Column) -> Column:
     return out
 
 
-def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares in proportion to each value's tokens to a ``power``: under 1, small values gain."""
-    raised = F.pow(F.sum("tokens"), F.lit(power))
-    shares = cells.groupBy(dimension).agg(raised.alias("target"))
-    return shares.withColumn("target", F.col("target") / F.sum("target").over(Window.partitionBy()))
+def rake(present: np.ndarray, sides: list[np.ndarray], powers: list[float], budget: float, max_sweeps: int = 1000, tolerance: float = 1e-6) -> np.ndarray:
+    """Tokens wanted of each cell, ``budget`` in all, of the ``present`` ones.
 
-
-def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 10, tolerance: float = 1e-3, max_rounds: int = 20) -> DataFrame:
-    """``cells`` (the dimensions and ``tokens``) with the fitted ``weight``, whose sum is 1.
-
-    ``targets`` maps each dimension to its (value, target) table.  Cells are
-    products of dimension values, so their number doesn't follow the number of
-    documents, and a round of ``sweeps`` over them runs in one task.  Values
-    without a target get no weight.  Rounds end when every sum is within
-    ``tolerance`` of its target; if targets contradict each other, the last stands.
+    ``sides`` numbers the cells' values in each dimension.  A value's target is
+    in proportion to its tokens to the dimension's power.  Where a value can't
+    supply its target, the other values share the rest in their proportions.
+    If targets contradict each other, the last dimension's hold.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for name, target in targets.items():
-        wanted = target.select(F.col(name).alias("_value"), F.col("target").alias(f"_{name}"))
-        fitted = fitted.join(wanted, F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{name}"])
-    total = lambda name: F.sum("weight").over(Window.partitionBy(name))
-    for _ in range(max_rounds):
-        fitted = fitted.coalesce(1)
-        for name in [*targets] * sweeps:
-            fitted = fitted.withColumn("weight", F.coalesce(F.col("weight") * F.col(f"_{name}") / F.nullif(total(name), F.lit(0.0)), F.lit(0.0)))
-        fitted = tables.stored(fitted, "raked_cells")
-        off = fitted.select(F.greatest(F.lit(0.0), *(F.abs(total(name) - F.col(f"_{name}")) for name in targets)).alias("off")).agg(F.max("off")).first()[0]
-        if off is None or off <= tolerance:
+    sums = [lambda x, side=side: np.bincount(side, x) for side in sides]
+    targets = [total(present) ** power for total, power in zip(sums, powers, strict=True)]
+    wanted, held = present * (budget / max(present.sum(), 1)), np.zeros(len(present), bool)
+    while not held.all():
+        for _ in range(max_sweeps):
+            before = wanted
+            for side, total, target in zip(sides, sums, targets, strict=True):
+                fixed, free = total(wanted * held), total(wanted * ~held)
+                target = target * (free > 0)
+                target = target * ((budget - fixed[free == 0].sum()) / target.sum())
+                factor = np.maximum(target - fixed, 0) / np.where(free > 0, free, 1)
+                wanted = np.where(held, wanted, wanted * factor[side])
+            if np.allclose(wanted, before, rtol=tolerance, atol=0):
+                break
+        full = ~held & (wanted >= present)
+        if not full.any():
             break
-    return fitted.select(*cells.columns, "weight")
+        wanted, held = np.where(full, present, wanted), held | full
+    return wanted
 
 
-def mix(docs: DataFrame, powers: dict[str, float], seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, powers: dict[str, float], seed: int = 0, share: float | None = None) -> DataFrame:
     """``docs`` (doc_id, text, source, lang) with ``topic``, ``n_tokens``,
-    ``weight`` (tokens wanted of each token present, relative), ``probability``
-    and ``sampled``.
+    ``weight`` (the cell's share of the sample), ``probability`` and ``sampled``.
 
     ``powers`` names the dimensions and how strongly large values yield to
-    small ones in each (1: natural shares, 0: equal shares).  The cell most
-    in demand is sampled whole, others in proportion, so all targets hold for
-    the expected tokens.  A document's draw is a hash of its id and ``seed``:
+    small ones in each (1: natural shares, 0: equal shares).  ``share`` is the
+    part of all tokens to sample; scarce cells are then taken whole and may fall
+    short of their targets.  Without it, the sample is the largest in which all
+    targets hold, which a single scarce cell can make very small.  A document's draw is a hash of its id and ``seed``:
     repeated rows share it.  A null source, language or topic is a value of
     its own; texts without words are never sampled; clashing columns are replaced.
     """
     words = F.when(F.col("text").rlike("[^\\x20\\x09-\\x0D]"), F.size(F.split(F.btrim("text", F.lit(WHITE)), WORD_GAP))).otherwise(0)
     counted = docs.withColumns({"topic": topic_of(F.col("text")), "n_tokens": words.cast("long")})
     cells = tables.stored(counted.groupBy(*powers).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "mixture_cells")
-    fitted = rake(cells, {name: tempered(cells, name, power) for name, power in powers.items()})
-    rate = F.col("weight") / F.col("tokens")
-    rates = fitted.withColumn("_rate", rate / F.max(rate).over(Window.partitionBy()))
+    # Cells are products of dimension values, so their number doesn't follow the number of documents.
+    held = cells.toArrow()
+    present = held["tokens"].to_numpy().astype(float)
+    sides = [np.unique([repr(v) for v in held[name].to_pylist()], return_inverse=True)[1] for name in powers]
+    budget = present.sum() * (1e-9 if share is None else min(share, 1.0))
+    wanted = rake(present, sides, [*powers.values()], budget) if len(present) else present
+    rate = wanted / present
+    rate = rate / rate.max(initial=0) if share is None and len(present) else rate
+    chances = docs.sparkSession.createDataFrame(pa.table({
+        **{f"_{name}": held[name] for name in powers}, "probability": pa.array(np.minimum(rate, 1.0)), "weight": pa.array(wanted / max(wanted.sum(), 1e-300)),
+    }))
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in powers]
-    chances = rates.select(*(F.col(name).alias(f"_{name}") for name in powers), F.col("_rate").alias("probability"), "weight")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
     chance = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     return (

@@ -49,12 +49,14 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # How strongly large sources, languages and topics yield to small ones.
-MIXTURE = {"source": 0.9, "lang": 0.9, "topic": 0.95}
+MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+# Part of all tokens that the mixture holds.
+MIXTURE_SHARE = 0.7
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its sampling probability under the target mixture, and whether it is drawn."""
-    mixed = mixing.mix(tables.read(spark, data_dir, "documents"), MIXTURE)
+    mixed = mixing.mix(tables.read(spark, data_dir, "documents"), MIXTURE, share=MIXTURE_SHARE)
     return mixed.select("doc_id", *MIXTURE, "n_tokens", "weight", "probability", "sampled")
 
 

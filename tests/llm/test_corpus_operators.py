@@ -70,6 +70,17 @@ def test_raked_weights_meet_all_targets(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs, {"source": 0.5}).count() == 0
 
 
+def test_one_odd_document_leaves_the_sample_its_size(spark):
+    rows = [(i, "word " * 50, f"s{i % 3 // 2}", "en" if i % 4 else "de") for i in range(600)]
+    docs = spark.createDataFrame([*rows, (900, "a few words", "new", "xx")], "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(docs, {"source": 0.5, "lang": 0.5}, share=0.6).toPandas()
+    expected = mixed.n_tokens * mixed.probability
+    assert expected.sum() == pytest.approx(0.6 * mixed.n_tokens.sum(), rel=1e-3) and mixed.probability[mixed.doc_id == 900].item() == 1
+    sources = expected.groupby(mixed.source).sum()
+    assert sources["s0"] / sources["s1"] == pytest.approx(2**0.5, rel=1e-3)
+    assert mixing.mix(docs, {"source": 0.5, "lang": 0.5}, share=1.0).where("sampled").count() == 601
+
+
 # Invented addresses and numbers.
 PERSONAL = ["a@b.c_x@d.e 1.2.3.4.5.6.7.8 256.1.1.1", "pay 4111 1111 1111 1111-1 or 4111-1111-1111-1111", "+1 (017) 555-7713 é 1.1.1.1 a@b", "a." * 3000 + "@b" + ".c" * 3000, "1 " * 3000]
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
