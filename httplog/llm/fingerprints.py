@@ -4,6 +4,7 @@ Rare terms are typos and names, common ones say nothing, so only terms within
 a band of inverse document frequency count.  They form a lexicon that is dealt
 at random into subsets; each subset yields one hash over the document's sorted
 distinct terms in it.  Equal texts agree in all hashes, edited ones in many.
+A text without any term of the lexicon has a single hash over all its terms.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from httplog.llm.succession import with_ranges
 WORD_GAP = r"[\x20\x09-\x0D]+"
 # The top bits of a term's hash deal it into one of 2**7 subsets.
 SUBSET_BITS = 7
+# Stands for all terms of a text, where a subset's number would be.
+ALL_TERMS = "80"
 
 
 def terms_of(text: Column) -> Column:
@@ -64,20 +67,27 @@ def likeness(a: Column, b: Column) -> Column:
 def fingerprints(rows: DataFrame, terms: DataFrame, texts: dict[str, str], key: list[str]) -> DataFrame:
     """``rows`` with an array of hashes for each text column in ``texts`` (text
     column: name of the result) instead of those columns.  ``key`` tells rows apart."""
-    rest = [c for c in rows.columns if c not in (*key, *texts)]
+    rows = rows.withColumns({f"_terms{i}": terms_of(F.col(c)) for i, c in enumerate(texts)})
+    rest = [c for c in rows.columns if c not in (*key, *texts) and not c.startswith("_terms")]
+    whole = [F.when(F.size(f"_terms{i}") > 0, F.xxhash64(F.sort_array(f"_terms{i}"))) for i in range(len(texts))]
 
-    def named(number: int, column: str) -> Column:
-        return F.transform(terms_of(F.col(column)), lambda t: F.struct(F.lit(number).alias("_text"), t.alias("term"), F.lit(None).alias("_rest")))
+    def named(number: int) -> Column:
+        return F.transform(F.col(f"_terms{number}"), lambda t: F.struct(F.lit(number).alias("_text"), t.alias("term"), F.lit(None).alias("_rest")))
 
     # Each row's other columns travel once, beside its terms.
-    other = F.array(F.struct(F.lit(-1).alias("_text"), F.lit(None).cast("bigint").alias("term"), F.struct(*rest).alias("_rest")))
-    found = rows.select(*key, F.explode(F.concat(other, *(named(i, c) for i, c in enumerate(texts)))).alias("_term")).select(*key, "_term.*")
+    other = F.array(F.struct(F.lit(-1).alias("_text"), F.lit(None).cast("bigint").alias("term"), F.struct(*rest, *(w.alias(f"_whole{i}") for i, w in enumerate(whole))).alias("_rest")))
+    found = rows.select(*key, F.explode(F.concat(other, *(named(i) for i in range(len(texts))))).alias("_term")).select(*key, "_term.*")
     found = found.join(F.broadcast(terms), "term", "left").where("_known or _text < 0")
     gathered = found.groupBy(*key).agg(
         F.first("_rest", ignorenulls=True).alias("_rest"),
         *(F.sort_array(F.collect_list(F.when(F.col("_text") == i, F.col("term")))).alias(name) for i, name in enumerate(texts.values())),
     )
-    return gathered.select(*key, "_rest.*", *(_parts(F.col(name)).alias(name) for name in texts.values()))
+
+    def parts(number: int, name: str) -> Column:
+        every = F.col(f"_rest._whole{number}")
+        return F.when((F.size(name) == 0) & every.isNotNull(), F.array(F.concat(F.lit(ALL_TERMS), F.lpad(F.hex(every), 16, "0")))).otherwise(_parts(F.col(name)))
+
+    return gathered.select(*key, *(F.col(f"_rest.{c}") for c in rest), *(parts(i, name).alias(name) for i, name in enumerate(texts.values())))
 
 
 def compare_edits(docs: DataFrame, ranges: int, **band) -> DataFrame:

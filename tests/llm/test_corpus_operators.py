@@ -31,6 +31,13 @@ def test_equal_texts_have_equal_fingerprints(odd_docs, no_docs):
     assert fingerprints.compare_edits(no_docs, 3).count() == 0
 
 
+def test_texts_without_a_lexicon_term_agree_only_if_equal(spark):
+    rare = {0: "alpha beta", 1: "gamma delta", 2: "delta gamma gamma", 3: ""}
+    docs = spark.createDataFrame([*rare.items(), *((i, f"common words {i % 7}") for i in range(10, 110))], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in fingerprints.compare_edits(docs, 2, min_share=0.05).collect()}
+    assert rows[1]["near_next"] == 0 and rows[2]["near_next"] == 1 and rows[1]["fingerprint"] and not rows[3]["fingerprint"]
+
+
 def test_ranges_hold_each_row_once_as_its_own(spark):
     dealt = succession.with_ranges(spark.createDataFrame([(5,), (5,), (None,), (7,), (9,)], "key long"), "key", 3)
     assert sorted(r["key"] or 0 for r in dealt.where("_own").collect()) == [0, 5, 5, 7, 9]
