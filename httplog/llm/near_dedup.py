@@ -6,7 +6,9 @@ similarity.  A tree branches all sets by one token after another until a node
 is small; the members of small nodes are compared on their full sets.  Similar
 pairs part ways in one tree with some probability, in all of the independent
 trees hardly ever: at similarity 0.8, ten trees miss a pair that two tokens
-separate with probability 4e-5.
+separate with probability 4e-5.  Deeper levels part more pairs, so they only
+find most links of a large node cheaply.  What they leave unconnected in it is
+then compared with all of the node, block by block.
 """
 
 from __future__ import annotations
@@ -76,8 +78,9 @@ def _node(tree: Column, levels: int) -> Column:
     return F.xxhash64(tree, F.lit(levels), *(F.get("tokens", tree + TREES * i) for i in range(levels)))
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """(``node``, ``rep``, ``set_a``) for all nodes of two to :data:`NODE` members.
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(``node``, ``rep``, ``set_a``) for all nodes of two to :data:`NODE` members,
+    and for the larger ones of the first levels, if there are any.
 
     Larger nodes branch on.  As one set may be similar to many that aren't
     similar to each other, they are also dealt into parts of that size, each
@@ -86,7 +89,7 @@ def _nodes(sets: DataFrame) -> DataFrame:
     """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     paths = sets.select("rep", "set_a", "copies", "tokens", trees).select("rep", "set_a", "copies", "tree", _node(F.col("tree"), FIRST_LEVELS).alias("node"))
-    found = []
+    found, crowds = [], None
     keep = lambda rows: found.append(tables.written(rows.select("node", "rep", "set_a"), "dedup_members"))
     for level in range(FIRST_LEVELS, LEVELS + 1):
         member = F.struct("copies", (-F.col("rep")).alias("rep"), "set_a")
@@ -99,6 +102,7 @@ def _nodes(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         crowd = tables.stored(paths.join(large, "node"), "dedup_large_nodes")
+        crowds = crowds or crowd.select("node", "rep", "set_a")
         parts = F.ceil(F.col("size") / (NODE // 2)).cast("int")
         part = lambda number: F.xxhash64("node", F.lit("part"), number)
         dealt = crowd.select(part(F.pmod(F.xxhash64("rep", "tree"), parts).cast("int")).alias("node"), "rep", "set_a")
@@ -108,7 +112,26 @@ def _nodes(sets: DataFrame) -> DataFrame:
         if level < LEVELS:
             paths = crowd.select("rep", "set_a", "copies", "tree").join(sets.select("rep", "set_a", "tokens"), ["rep", "set_a"])
             paths = paths.select("rep", "set_a", "copies", "tree", _node(F.col("tree"), level + 1).alias("node"))
-    return sets.sparkSession.read.schema("node long, rep long, set_a long").parquet(*found)
+    return sets.sparkSession.read.schema("node long, rep long, set_a long").parquet(*found), crowds
+
+
+def _unsettled(crowds: DataFrame, least: DataFrame) -> DataFrame:
+    """Nodes in which all members of large nodes meet that ``least`` doesn't connect yet.
+
+    The largest component of a large node needs no comparison within itself.
+    All others are dealt into blocks, and each of these meets every block of the
+    node, so the work follows the number of members that are still apart.
+    """
+    labelled = crowds.join(least.select(F.col("a").alias("rep"), "b"), "rep", "left").withColumn("component", F.coalesce("b", "rep")).drop("b")
+    sizes = labelled.groupBy("node", "component").agg(F.count("rep").alias("size"))
+    nodes = sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("total")).where("total > main.size")
+    blocks = lambda size: F.ceil(size / (NODE // 2)).cast("int")
+    nodes = nodes.select("node", F.col("main.component").alias("main"), blocks(F.col("total") - F.col("main.size")).alias("apart"), blocks(F.col("main.size")).alias("together"))
+    settled, dealt = F.col("component") == F.col("main"), F.xxhash64("rep", "node")
+    block = F.when(settled, F.col("apart") + F.pmod(dealt, F.col("together"))).otherwise(F.pmod(dealt, F.col("apart"))).cast("int")
+    others = F.sequence(F.lit(0), F.col("apart") + F.when(settled, 0).otherwise(F.col("together")) - 1)
+    met = labelled.join(nodes, "node").withColumn("block", block).withColumn("other", F.explode(others)).where("block <> other")
+    return met.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "rep", "set_a")
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,11 +196,7 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     name = ["set_a", "set_b"]
     sets = sketched.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens")).where("rep is not null")
     sets = tables.stored(sets, "shingle_sets")
-    members = _nodes(sets)
-
-    # Only documents in some node need their full sets again.
-    needed = members.select(F.col("rep").alias("doc_id")).distinct()
-    texts = bloom.possible(rows, "doc_id", bloom.build(needed, "doc_id")).where("_possible").select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    members, crowds = _nodes(sets)
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in words.slices(batches, "text"):
@@ -185,9 +204,19 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
             names = [int(words.mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             yield pa.RecordBatch.from_pydict({"rep": b.column("doc_id"), "set_a": pa.array(names, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    held = texts.mapInArrow(full, "rep long, set_a long, shingles binary")
-    placed = members.join(held, ["rep", "set_a"]).select("node", "rep", "shingles").repartition("node").sortWithinPartitions("node")
-    least = components(placed.mapInArrow(_compare(percent), "a long, b long"))
+    def links(members: DataFrame) -> DataFrame:
+        # Only documents in some node need their full sets again.
+        needed = members.select(F.col("rep").alias("doc_id")).distinct()
+        texts = bloom.possible(rows, "doc_id", bloom.build(needed, "doc_id")).where("_possible").select("doc_id", "text").join(needed, "doc_id", "left_semi")
+        held = texts.mapInArrow(full, "rep long, set_a long, shingles binary")
+        placed = members.join(held, ["rep", "set_a"]).select("node", "rep", "shingles").repartition("node").sortWithinPartitions("node")
+        return placed.mapInArrow(_compare(percent), "a long, b long")
+
+    least = components(links(members))
+    if crowds is not None:
+        apart = tables.stored(_unsettled(crowds, least), "dedup_blocks")
+        if not apart.isEmpty():
+            least = components(links(apart).unionByName(least.select("a", "b")))
     found = sketched.select("doc_id", "n_shingles", *name).join(sets.select(*name, "rep"), name, "left")
     found = found.join(least.select(F.col("a").alias("rep"), F.col("b").alias("least")), "rep", "left")
     component = F.coalesce("least", "rep", "doc_id")

@@ -63,6 +63,20 @@ def test_groups_equal_all_pairs(spark, odd_docs, no_docs, monkeypatch, node):
     assert near_dedup.groups(odd_docs).count() == odd_docs.count() and near_dedup.groups(no_docs).count() == 0
 
 
+def test_pairs_within_a_family_of_one_template_are_all_found(spark, monkeypatch):
+    """All texts share most of a template, few are similar enough to be linked."""
+    monkeypatch.setattr(near_dedup, "NODE", 24)
+    monkeypatch.setattr(near_dedup, "LEVELS", 3)
+    template, texts = [f"t{i}" for i in range(150)], {}
+    for i in range(100):
+        own = [f"own{i}x{k}" for k in range(25)]
+        texts[2 * i] = " ".join(template + own)
+        texts[2 * i + 1] = " ".join(template + own[:10] + [f"new{i}x{k}" for k in range(15)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dedup.groups(docs, 4).collect()}
+    assert got == brute_groups(texts, 4, 80) and len({c for _, c in got.values()}) == 100
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = [r["doc_id"] for r in near_dedup.deduplicate(odd_docs).collect()]
     assert 10 not in kept and {0, 1, 2, 9, None} <= set(kept)
