@@ -1,7 +1,8 @@
 """SentencePiece encoding with merge-dropout, and its exact inverse.
 
 Byte-pair merges are taken from an agenda, best score first and then leftmost.
-Each candidate may be skipped by a hash of a key, so a document gets another
+Each candidate may be skipped by a hash of a key, which names the document and
+the word's place in it: every occurrence is cut anew.  A document gets another
 valid segmentation under another seed, and always the same one under the same
 seed, on any machine and after any retry.  Characters outside the vocabulary
 become their UTF-8 bytes, so decoding returns the very text.
@@ -13,7 +14,7 @@ import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,6 @@ UNIT = re.compile(r" *[^ \n]+| +|\n")
 SPACE = "▁"
 # Longer units go through a heap, one merge at a time.
 SHORT = 64
-# Documents are dealt into so many groups; a word has one segmentation in each.
-VARIANTS = 4
 # Bytes of text, or pieces, that a task works on at once.
 SLICE = 1 << 20
 _NEVER = np.iinfo(np.int32).max
@@ -160,28 +159,25 @@ class Codec:
         order = np.argsort(units, kind="stable")
         return (np.concatenate(done_symbols) if done_symbols else symbols)[order], units[order]
 
-    def encode(self, texts: list[str | None], groups: np.ndarray, dropout: float, seed: int) -> list[np.ndarray]:
-        """Piece ids of each text; texts of one group share the segmentation of a word."""
-        seen: dict[int, defaultdict] = {}
-        total = count()
-        places = []
-        for text, group in zip(texts, groups.tolist(), strict=True):
-            known = seen.setdefault(group, defaultdict(total.__next__))
-            places.append(np.fromiter(map(known.__getitem__, UNIT.findall(" " + text) if text else ()), np.int64))
-        units = [""] * next(total)
-        group_of = np.zeros(len(units), np.int64)
-        for group, known in seen.items():
-            for unit, i in known.items():
-                units[i] = unit
-            group_of[np.fromiter(known.values(), np.int64, len(known))] = group
+    def encode(self, texts: list[str | None], documents: np.ndarray, dropout: float, seed: int) -> list[np.ndarray]:
+        """Piece ids of each text.  Under dropout every occurrence of a word has a
+        key of its own, from its document's number and its place there; without,
+        each distinct word is segmented once."""
+        cut = [UNIT.findall(" " + text) if text else [] for text in texts]
+        if dropout:
+            units, counts = list(chain.from_iterable(cut)), np.array([len(x) for x in cut], np.int64)
+            ends = np.cumsum(counts)
+            places = np.split(np.arange(len(units)), ends[:-1])
+            own = mix(documents.astype(np.uint64) + np.uint64(seed * int(_PLACES[1]) % 2**64))
+            keys = mix(np.repeat(own, counts) + (np.arange(len(units)) - np.repeat(ends - counts, counts)).astype(np.uint64) * _PLACES[0])
+        else:
+            known = defaultdict(count().__next__)
+            places = [np.fromiter(map(known.__getitem__, x), np.int64, len(x)) for x in cut]
+            units, keys = list(known), np.zeros(len(known), np.uint64)
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         symbols = self.symbol[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
         begins = np.cumsum(sizes) - sizes
         number = np.repeat(np.arange(len(units)), sizes)
-        keys = np.zeros(0, np.uint64)
-        if len(units):
-            spread = mix(symbols.astype(np.uint64) + (np.arange(len(symbols)) - begins[number]).astype(np.uint64) * _PLACES[0])
-            keys = mix(np.add.reduceat(spread, begins) + mix(group_of.astype(np.uint64) + np.uint64(seed * int(_PLACES[1]) % 2**64)))
         long = np.flatnonzero(sizes > SHORT)
         short = sizes[number] <= SHORT
         found, owner = self.merge_short(symbols[short], number[short], keys, dropout)
@@ -233,18 +229,18 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
     encoding, 1 single characters.  A null or empty text has no pieces, and
     repeated rows are encoded alike.  An existing ``piece_ids`` is replaced.
     """
-    kept = docs.drop("piece_ids").withColumn("_group", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(VARIANTS)))
+    kept = docs.drop("piece_ids").withColumn("_document", F.xxhash64("doc_id"))
     schema = T.StructType([*kept.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType()))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for b in slices(batches, "text", SLICE):
-            ids = own.encode(b.column("text").to_pylist(), b.column("_group").to_numpy(), dropout, seed)
+            ids = own.encode(b.column("text").to_pylist(), b.column("_document").to_numpy(), dropout, seed)
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids).astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*b.columns, held], [*b.schema.names, "piece_ids"])
 
-    return kept.mapInArrow(encoded, schema).drop("_group")
+    return kept.mapInArrow(encoded, schema).drop("_document")
 
 
 def decode(rows: DataFrame, model: str, name: str = "decoded") -> DataFrame:

@@ -135,6 +135,13 @@ def test_dropout_varies_with_the_seed_and_decodes_exactly(odd_docs, no_docs):
     assert piece_codec.encode(no_docs, MODEL).count() == 0
 
 
+def test_each_occurrence_of_a_word_is_cut_anew():
+    own = piece_codec.codec(MODEL)
+    first, second = own.encode(["international\n" * 400] * 2, np.arange(2), 0.3, 1)
+    cuts = {line for line in "".join(f"|{own.text[i].decode()}" for i in first).split("|\n")}
+    assert len(cuts) > 20 and first.tolist() != second.tolist()
+
+
 def test_heap_and_rounds_take_the_same_merges(monkeypatch):
     own, texts = piece_codec.codec(MODEL), ["international understanding " * 3, "a▁b ▁ abababab"]
     by_rounds = own.encode(texts, np.zeros(2, np.int64), 0.2, 4)
