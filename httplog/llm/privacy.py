@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 A name next to them can reveal the same person, so co-occurrence over the
 corpus estimates how much each nearby term tells about an entity: the share of
-the term's documents in which it stands beside that entity, and the bits by
+the term's distinct texts in which it stands beside that entity, and the bits by
 which the term raises the entity's probability.  Terms above both thresholds
 are removed wherever they occur, entities are generalised to their kind.
 """
@@ -93,10 +93,13 @@ def entities(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, min_contexts: int = 3, min_share: float = 0.5, min_bits: float = 5.0) -> DataFrame:
     """Terms that disclose an entity, with their ``share`` and ``bits``.
 
-    A term counts for an entity once for each distinct context, so copies of
-    one passage prove nothing.  ``share`` is that count over the number of
-    documents with the term anywhere in the corpus.
+    A term needs ``min_contexts`` distinct contexts beside an entity, so copies
+    of one passage prove nothing.  ``share`` is the number of distinct texts in
+    which it stands there over that of all distinct texts with the term.
     """
+    texts = docs.where("text is not null").groupBy(F.xxhash64("text").alias("doc_id")).agg(F.first("text").alias("text"))
+    docs = tables.stored(texts, "distinct_texts")
+
     def beside(span: Column) -> Column:
         before, after = (F.regexp_extract_all(F.lower(span[side]), F.lit(TERMS), F.lit(0)) for side in ("before", "after"))
         near = lambda w: F.slice(w, F.greatest(F.size(w) - BESIDE, F.lit(0)) + 1, BESIDE)
@@ -105,13 +108,13 @@ def revealing_terms(docs: DataFrame, min_contexts: int = 3, min_share: float = 0
     seen = docs.select("doc_id", F.explode(entities(F.col("text"))).alias("span"))
     seen = seen.select("doc_id", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"), beside(F.col("span")).alias("terms"))
     contexts = tables.stored(seen.withColumn("context", F.xxhash64("terms")), "entity_contexts")
-    joint = contexts.select("entity", "context", F.explode(F.array_distinct("terms")).alias("term")).groupBy("entity", "term").agg(F.count_distinct("context").alias("together"))
-    joint = tables.stored(joint.where(F.col("together") >= min_contexts), "entity_terms")
+    joint = contexts.select("doc_id", "entity", "context", F.explode(F.array_distinct("terms")).alias("term")).groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
+    joint = tables.stored(joint.where(F.col("contexts") >= min_contexts), "entity_terms")
     words = docs.select(F.explode(terms_in(F.col("text"))).alias("term"))
     wanted = joint.select("term").distinct()
     frequency = bloom.possible(words, "term", bloom.build(wanted, "term")).where("_possible").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     known = contexts.groupBy("entity").agg(F.count_distinct("doc_id").alias("docs"))
-    share = F.col("together") / F.greatest("df", "together")
+    share = F.col("together") / F.col("df")
     return (
         joint.join(frequency, "term").join(known, "entity").join(F.broadcast(docs.agg(F.count(F.lit(1)).alias("n"))))
         .withColumn("share", share).withColumn("bits", F.log2(F.col("share") * F.col("n") / F.col("docs")))

@@ -117,3 +117,11 @@ def test_terms_that_reveal_an_entity_are_removed_everywhere(spark):
     docs = spark.createDataFrame([*told, *other, (900, "only Zebulon knows"), (901, None)], "doc_id long, text string")
     clean = {r["doc_id"]: r["text"] for r in privacy.sanitise(privacy.find(docs)).collect()}
     assert clean[0] == "red apple <email> wrote  red apple too" and clean[900] == "only  knows" and clean[901] is None and clean[100] == other[0][1]
+
+
+def test_copies_of_a_text_hide_no_revealing_term(spark):
+    # An invented person; one of the texts about them is copied many times.
+    told = [f"{w} jane@mail.example wrote Zebulon {w} too" for w in ["red apple", "green pear", "blue plum", "old fig", "new date"]]
+    texts = [*told, *told[:1] * 100, *(f"wrote too many plain words {i}" for i in range(300))]
+    terms = privacy.revealing_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["term"]: r["share"] for r in terms} == {"zebulon": 1.0}
