@@ -8,7 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from httplog.llm import fingerprints, language_model, mixing, near_dedup, piece_codec, privacy, quality_classifier, quality_rules, tables, token_files, url_filter
+from httplog.llm import (
+    fingerprints, language_model, mixing, near_dedup, periodic_runs, piece_codec, privacy, quality_classifier, quality_rules, ranked_search,
+    tables, token_files, url_filter, vector_search,
+)
 
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
@@ -101,3 +104,25 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model that learns from six sevenths of them."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     return language_model.score(docs.withColumn("held_out", remainder(7) == 2))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of highest inner product with every fiftieth one, in units of 1/256 for each component."""
+    vectors = tables.stored(vector_search.whole(tables.read(spark, data_dir, "embeddings"), 256), "whole_vectors")
+    return vector_search.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest, and checksums of all and of the text without repetitions."""
+    found = periodic_runs.find(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("order"), r["start"], r["period"], r["length"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    one = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("one"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    exponent = F.expr("1000 * one.length div one.period").alias("exponent_milli")
+    return one.select("doc_id", "n_runs", "one.start", "one.length", "one.period", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.search(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"))

@@ -19,9 +19,10 @@ _MASK = (1 << 64) - 1
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_VALUE = np.arange(1, 257, dtype=np.uint64)
+_EXACT = np.arange(1, 257, dtype=np.uint64)
+_EXACT[_SPACE] = 0
+_VALUE = _EXACT.copy()
 _VALUE[0x41:0x5B] += np.uint64(32)
-_VALUE[_SPACE] = 0
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -84,12 +85,12 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, bounds)
 
 
-def hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> np.ndarray:
     """A 64-bit hash of each word: its bytes are the digits of a number to an odd base."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     power, inverse = _powers(len(data))
-    return mix(np.add.reduceat(_VALUE[data] * power[: len(data)], starts) * inverse[starts])
+    return mix(np.add.reduceat((_VALUE if lower else _EXACT)[data] * power[: len(data)], starts) * inverse[starts])
 
 
 def hashed(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
