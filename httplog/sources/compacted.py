@@ -1,0 +1,148 @@
+"""A request table by UTC day whose small files are merged into few large ones.
+
+Streaming ingest leaves a file for each task and batch in ``<table>/day=.../``.
+Compaction writes the rows of a day again, into large files below
+``<table>/_compacted``, and then adds one small file to the table's log, which
+names the new files and those they stand for.  That file appears whole or not
+at all, so readers of this module see either the old files or the new ones.  A
+run that is stopped earlier leaves only files that no log names.
+
+Ingest may go on meanwhile: files that it adds are in no log yet and count as
+they are.  Nothing is deleted.  Readers that only know the plain folder skip
+names with an underscore and keep seeing the old files; :func:`replaced`
+lists those for the store's own clean-up, once no such reader is left.
+
+Merged files are sorted by the address key of the client, which they also
+hold, and the log knows the range of keys in each.  A search for subnets opens
+only files that can hold a match.  Compact a table from one job at a time.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Iterable
+from datetime import date
+from functools import reduce
+from math import ceil
+from operator import or_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from httplog.functions import ip as IP
+from httplog.session import use_utc
+
+TARGET_BYTES = 256 << 20
+KEY = "client_key"
+MERGED, LOG = "_compacted", "_compacted_log"
+# One row for each file: added with its number of rows and range of keys, or replaced.
+LOGGED = "file string, day date, added boolean, bytes bigint, rows bigint, low string, high string"
+
+
+def content_sum(columns: Iterable[str]) -> Column:
+    """Sum of a hash of each row: the same for the same rows in any order, repeated ones counted each."""
+    values = [F.col(c) for c in columns]
+    # Hashing skips nulls, so their places are hashed too.
+    return F.sum(F.xxhash64(*values, *(v.isNull() for v in values)).cast("decimal(20,0)"))
+
+
+def _log(spark: SparkSession, table: str) -> DataFrame:
+    try:
+        return spark.read.schema(LOGGED).parquet(f"{table}/{LOG}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOGGED)
+
+
+def replaced(spark: SparkSession, table: str) -> DataFrame:
+    """Files (``file``, below the table's folder) whose rows are now held by merged ones."""
+    return _log(spark, table).where("not added").select("file")
+
+
+def files(spark: SparkSession, table: str) -> DataFrame:
+    """The files that hold the table's rows just now: (``file``, ``day``, ``merged``, ``bytes``, ``low``, ``high``)."""
+    use_utc(spark)
+    # Names and sizes come from the listing; no file is opened.
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table)
+    name = F.substring_index("path", "/", -2)
+    landed = listed.select(
+        name.alias("file"), F.regexp_extract(name, "^day=([^/]+)", 1).try_cast("date").alias("day"), F.lit(False).alias("merged"),
+        F.col("length").alias("bytes"), F.lit(None).cast("string").alias("low"), F.lit(None).cast("string").alias("high"),
+    )
+    merged = _log(spark, table).where("added").select("file", "day", F.lit(True).alias("merged"), "bytes", "low", "high")
+    return landed.unionByName(merged).join(replaced(spark, table), "file", "left_anti")
+
+
+def _scan(spark: SparkSession, table: str, schema: StructType, names: list[str]) -> DataFrame:
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table}/{n}" for n in names))
+
+
+def read(spark: SparkSession, table: str, schema: StructType, days: list[date | None] | None = None) -> DataFrame:
+    """Every row of the table once; with ``days``, only those of these UTC days, whose files alone are read (None: rows without a time)."""
+    found = files(spark, table)
+    if days is not None:
+        found = found.where(reduce(or_, (F.col("day").eqNullSafe(F.lit(d).cast("date")) for d in days), F.lit(False)))
+    return _scan(spark, table, schema, [r["file"] for r in found.select("file").collect()])
+
+
+def in_subnets(spark: SparkSession, table: str, schema: StructType, cidrs: list[str]) -> DataFrame:
+    """The table's rows whose client lies in any of the CIDR blocks."""
+    ranges = [IP.cidr_key_range(c) for c in cidrs]
+    may_hold = reduce(or_, ((F.col("low") <= hi) & (F.col("high") >= lo) for lo, hi in ranges), F.lit(False))
+    found = files(spark, table).where(~F.col("merged") | may_hold).select("file", "merged").collect()
+    keyed = _scan(spark, table, StructType([*schema.fields, StructField(KEY, StringType())]), [r["file"] for r in found if r["merged"]])
+    held = reduce(or_, (F.col(KEY).between(lo, hi) for lo, hi in ranges), F.lit(False))
+    landed = _scan(spark, table, schema, [r["file"] for r in found if not r["merged"]])
+    return keyed.where(held).drop(KEY).unionByName(landed.where(IP.address_in_subnets(F.col("ip_address"), cidrs)))
+
+
+def compact(spark: SparkSession, table: str, schema: StructType, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the files of each day that has more than twice as many as files of
+    ``target_bytes`` would be, and one more.
+
+    ``schema`` holds the table's columns, ``ip_address`` and ``timestamp`` among
+    them.  The rows of every day are counted and their content compared before
+    the new files take the place of the old; a difference raises and leaves the
+    table as it was.  Returns (``day``, ``files_before``, ``files_after``, ``rows``)
+    for the days rewritten.
+    """
+    report = "day date, files_before bigint, files_after bigint, rows bigint"
+    # The driver gets the names of small files, as it does for any scan of them.
+    held: dict[date | None, list] = {}
+    for r in files(spark, table).select("file", "day", "bytes").collect():
+        held.setdefault(r["day"], []).append(r)
+    wanted = {d: ceil(sum(r["bytes"] for r in rows) / target_bytes) for d, rows in held.items()}
+    due = {d: [r["file"] for r in rows] for d, rows in held.items() if len(rows) > 2 * wanted[d] + 1}
+    if not due:
+        return spark.createDataFrame([], report)
+    day = F.to_date("timestamp").alias("day")
+    old = _scan(spark, table, schema, [f for names in due.values() for f in names])
+    run = f"{MERGED}/{uuid.uuid4().hex}"
+    order = ["day", KEY, "timestamp"]
+    keyed = old.select("*", day, IP.ip_key(F.col("ip_address")).alias(KEY))
+    parts = ceil(sum(r["bytes"] for d in due for r in held[d]) / target_bytes)
+    keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.partitionBy("day").parquet(f"{table}/{run}")
+
+    content = [F.count(F.lit(1)).alias("rows"), content_sum(schema.names).alias("content")]
+    new = spark.read.schema(StructType([*schema.fields, StructField(KEY, StringType())])).parquet(f"{table}/{run}")
+    by_file = new.groupBy(day, F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_size").alias("bytes")).agg(*content, F.min(KEY).alias("low"), F.max(KEY).alias("high")).collect()
+    found: dict[date | None, list] = {}
+    for r in by_file:
+        found.setdefault(r["day"], []).append(r)
+    before = {r["day"]: (r["rows"], r["content"]) for r in old.groupBy(day).agg(*content).collect()}
+    after = {d: (sum(r["rows"] for r in rows), sum(r["content"] for r in rows)) for d, rows in found.items()}
+    if before != after:
+        raise RuntimeError(f"merged files in {table}/{run} don't hold the rows of the old ones")
+
+    folder = lambda d: f"day={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
+    added = [(os.path.join(run, folder(d), r["name"]), d, True, r["bytes"], r["rows"], r["low"], r["high"]) for d, rows in found.items() for r in rows]
+    gone = [(f, d, False, None, None, None, None) for d, names in due.items() for f in names]
+    # One task writes one file, which appears when it is complete: the step that changes the table.
+    spark.createDataFrame(added + gone, LOGGED).coalesce(1).write.mode("append").parquet(f"{table}/{LOG}")
+    return spark.createDataFrame([(d, len(names), len(found.get(d, ())), after.get(d, (0,))[0]) for d, names in due.items()], report)

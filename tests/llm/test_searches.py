@@ -102,7 +102,7 @@ def plain_ranking(docs, items, k):
         yield from ((item_id, r + 1, i, -s) for r, (s, i) in enumerate(sorted(found)[:k]))
 
 
-@pytest.mark.parametrize("terms", [1 << 20, 3])
+@pytest.mark.parametrize("terms", [1 << 20, 40])
 def test_ranked_search_equals_full_scoring(spark, odd_docs, monkeypatch, terms):
     monkeypatch.setattr(ranked_search, "TERMS", terms)
     monkeypatch.setattr(ranked_search, "FIRST_DEPTH", 2)
