@@ -10,6 +10,8 @@
 * Heavy hitters use Misra-Gries summaries: each task keeps at most
   ``ceil(1/epsilon)`` counters, so memory is bounded no matter how many
   clients there are or how skewed they are.
+* Top terms of past days use Spark's frequent-item sketches, stored per day:
+  their errors add up to the same share of any longer range.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import reduce
 from operator import and_, or_
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
@@ -125,6 +127,15 @@ def store_hours(logs: DataFrame, path: str) -> None:
     hours.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
+def _day_and_week() -> Column:
+    """The two default ranges that a ``day`` belongs to: itself, and its week from Monday."""
+    week = F.trunc("day", "week")
+    return F.array(
+        F.struct(F.col("day").alias("range_start"), F.date_add("day", 1).alias("range_end")),
+        F.struct(week.alias("range_start"), F.date_add(week, 7).alias("range_end")),
+    )
+
+
 def clients_in_ranges(hours: DataFrame, ranges: list[tuple[date, date]] | None = None) -> DataFrame:
     """Requests and approximate distinct clients of ranges of whole UTC days
     [range_start, range_end), from stored hours alone.  Without ``ranges``:
@@ -134,17 +145,54 @@ def clients_in_ranges(hours: DataFrame, ranges: list[tuple[date, date]] | None =
         F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("clients_sketch")), F.lit(0)).cast("bigint").alias("approx_clients"),
     ]
     if ranges is None:
-        week = F.trunc("day", "week")
-        spans = F.array(
-            F.struct(F.col("day").alias("range_start"), F.date_add("day", 1).alias("range_end")),
-            F.struct(week.alias("range_start"), F.date_add(week, 7).alias("range_end")),
-        )
-        return hours.select("requests", "clients_sketch", F.inline(spans)).groupBy("range_start", "range_end").agg(*merged)
+        return hours.select("requests", "clients_sketch", F.inline(_day_and_week())).groupBy("range_start", "range_end").agg(*merged)
     asked = hours.sparkSession.createDataFrame(sorted(set(ranges)), "range_start date, range_end date")
     inside = (F.col("day") >= F.col("range_start")) & (F.col("day") < F.col("range_end"))
     return asked.join(hours, inside, "left").groupBy("range_start", "range_end").agg(*merged)
 
 
+TERM_FIELDS = ["ip_address", "endpoint", "referer"]
+# Terms that a day's summary keeps at least. It miscounts each by at most 3.5 / 8192 of the
+# day's requests (the sketch has room for 8192 terms), under half a thousandth.
+TERMS_KEPT = 4096
+
+
+def store_top_terms(logs: DataFrame, path: str, fields: list[str] = TERM_FIELDS) -> None:
+    """Append one summary per UTC day and field to a table by day: the number
+    of requests and a sketch of the most frequent terms, of the same size
+    however many terms occur.
+
+    A day may be stored in several parts, each from other requests; reading
+    merges them.
+    """
+    sketches = [F.expr(f"approx_top_k_accumulate({f}, {TERMS_KEPT})").alias(f) for f in fields]
+    days = logs.where(F.col("timestamp").isNotNull()).groupBy(F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("requests"), *sketches)
+    each = F.inline(F.array(*(F.struct(F.lit(f).alias("field"), F.col(f"{f}.sketch").alias("terms")) for f in fields)))
+    days.select("day", "requests", each).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+
+
+def top_terms_in_ranges(days: DataFrame, ranges: list[tuple[date, date]] | None = None, share: float = 0.01) -> DataFrame:
+    """The terms with at least ``share`` of all requests, for ranges of whole UTC
+    days [range_start, range_end), from stored summaries alone.
+
+    Without ``ranges``: every day and every week from Monday that holds a
+    request.  A count may be too high by half a thousandth of the range's
+    requests, so a term that misses the share by less than that may appear too.
+    """
+    if ranges is None:
+        placed = days.select("field", "requests", "terms", F.inline(_day_and_week()))
+    else:
+        asked = days.sparkSession.createDataFrame(sorted(set(ranges)), "range_start date, range_end date")
+        placed = days.join(F.broadcast(asked), (F.col("day") >= F.col("range_start")) & (F.col("day") < F.col("range_end")))
+    # The sketch is stored as its bytes; merging also wants to know what they hold.
+    state = f"named_struct('sketch', terms, 'maxItemsTracked', {TERMS_KEPT}, 'itemDataType', cast(null as string), 'itemDataTypeDDL', 'item STRING')"
+    merged = placed.groupBy("range_start", "range_end", "field").agg(F.sum("requests").alias("total_requests"), F.expr(f"approx_top_k_combine({state}, {TERMS_KEPT})").alias("state"))
+    found = merged.select("range_start", "range_end", "field", "total_requests", F.expr(f"inline(approx_top_k_estimate(state, {min(TERMS_KEPT, math.ceil(2 / share))}))"))
+    return found.where(F.col("count") >= share * F.col("total_requests")).select(
+        "range_start", "range_end", "field", F.col("item").alias("term"), F.col("count").alias("est_requests"), "total_requests"
+    )
+
+
 def heavy_hitters(
     df: DataFrame, key: str, phi: float = 0.01, epsilon: float = 0.001
 ) -> DataFrame:

@@ -10,21 +10,21 @@ sinks and checkpoints) write under a fresh folder below the session's
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from httplog.functions import grammar as G
-from httplog.operators import arrival, behaviour, blocklist, delivery, detect, quality, sketches
-from httplog.operators.parse import clean_logs, parse_lines, rejected_lines as rejected, split_lines
+from httplog.operators import arrival, behaviour, blocklist, content_audit, delivery, detect, quality, sketches
+from httplog.operators.parse import clean_logs, decode_payload, parse_lines, rejected_lines as rejected, split_lines
 from httplog.plans import dashboard as D
 from httplog.plans import reports as R
 from httplog.schema import SENT_LINES, WEBLOG_FIELDS
 from httplog.session import run_folder, use_utc
 from httplog.sources import tables as T
-from httplog.sources.logs import DEFAULT_TOPIC, read_kafka, read_lines, read_topic_archive
+from httplog.sources.logs import DEFAULT_TOPIC, count_rows, read_csv_source, read_kafka, read_lines, read_topic_archive
 from httplog.streaming import queries as P
 
 log = logging.getLogger("httplog")
@@ -170,10 +170,11 @@ def recent_traffic(spark, data_dir, now=None, span=timedelta(minutes=15)):
     ends with the most recent traffic."""
     docs = _docs(spark, data_dir)
     if now is None:
-        latest = docs.agg(F.max("timestamp").alias("t")).first()["t"]
+        # As a number: a timestamp would arrive here in the zone of this machine.
+        latest = docs.agg(F.unix_seconds(F.max("timestamp")).alias("t")).first()["t"]
         if latest is None:
             return spark.createDataFrame([], "bucket_start timestamp, requests bigint")
-        now = latest.replace(microsecond=0) + timedelta(seconds=1)
+        now = datetime(1970, 1, 1) + timedelta(seconds=latest + 1)
     return D.recent_traffic(docs, now, span)
 
 
@@ -378,6 +379,20 @@ def replay_reconciliation(spark, data_dir):
     return quality.reconcile(_non_blank_lines(_lines(spark, data_dir)), sink)
 
 
+def csv_loss_check(spark, data_dir, csv_path: str | None = None):
+    """Compare the records of a log dataset kept as CSV (by default the folder
+    ``access_log.csv``) with the documents in the request index."""
+    source = read_csv_source(spark, csv_path or f"{data_dir}/access_log.csv")
+    return quality.reconcile(count_rows(source), count_rows(_docs(spark, data_dir)))
+
+
+def load_content_audit(spark, data_dir):
+    """What a request table loaded from every message of the topic lost, and
+    what it holds too often, against the log file: hour by hour, by content."""
+    sent = T.spread(_table(spark, data_dir, "sent_lines"))
+    return content_audit.audit(clean_logs(_lines(spark, data_dir)), clean_logs(decode_payload(sent)))
+
+
 # ---- sketches and behaviour --------------------------------------------------------
 
 
@@ -414,6 +429,15 @@ def stored_sketch_rollup(spark, data_dir, ranges=None, target: str | None = None
     return sketches.clients_in_ranges(spark.read.schema(stored).parquet(target), ranges)
 
 
+def stored_top_terms(spark, data_dir, ranges=None, target: str | None = None):
+    """Store a small summary of each UTC day's clients, endpoints and referrers,
+    then answer the top terms of ranges of days from that table alone."""
+    target = target or run_folder(spark, "daily_top_terms")
+    sketches.store_top_terms(_docs(spark, data_dir), target)
+    stored = "requests bigint, field string, terms binary, day date"
+    return sketches.top_terms_in_ranges(spark.read.schema(stored).parquet(target), ranges)
+
+
 def approx_heavy_hitter_clients(spark, data_dir, phi=0.01, epsilon=0.001):
     return sketches.heavy_hitters(_docs(spark, data_dir), "ip_address", phi, epsilon)
 

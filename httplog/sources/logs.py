@@ -38,8 +38,13 @@ def read_lines(
 
 def read_csv_source(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """A CSV export read for counting: only its first column is kept, all
-    as text (no type inference pass), the first line taken as a header."""
-    df = spark.read.option("header", header).option("inferSchema", False).csv(path)
+    as text (no type inference pass), the first line of each file taken as a header.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so a file is
+    read by one task; large exports come as several files.
+    """
+    reader = spark.read.option("header", header).option("inferSchema", False).option("multiLine", True).option("escape", '"')
+    df = reader.csv(path)
     return df.select(df.columns[0])
 
 
