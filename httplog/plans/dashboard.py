@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from httplog.functions.ip import address_order
 from httplog.functions.timebuckets import auto_interval, utc
 from httplog.operators import aggregate as A
+from httplog.session import run_folder
 
 
 def total_requests(logs: DataFrame) -> DataFrame:
@@ -121,6 +122,30 @@ PANELS = [
 ]
 
 
+def request_totals(logs: DataFrame) -> DataFrame:
+    """Requests, bytes and errors for each second and for each value of the
+    panels' fields, from one scan, written once and read back.
+
+    ``grouped_by`` names the column that a row is about; all others are null.
+    Every histogram interval is a multiple of a second, so buckets can be added
+    up from these rows; the exact first and last times are kept beside them.
+    """
+    fields = ["timestamp", "status_code", "endpoint", "ip_address", "http_method", "referer"]
+    us, error = F.unix_micros("time"), F.col("status") >= 400
+    rows = logs.withColumns({"time": F.col("timestamp"), "status": F.col("status_code"), "timestamp": F.date_trunc("second", "timestamp")})
+    # The bits of a grouping id are set for the columns that are not grouped by.
+    everything = 2 ** len(fields) - 1
+    names = F.create_map(*(F.lit(x) for i, f in enumerate(reversed(fields)) for x in (everything - 2**i, f)))
+    totals = rows.groupingSets([[F.col(f)] for f in fields], *fields).agg(
+        names[F.grouping_id().cast("int")].alias("grouped_by"),
+        F.count(F.lit(1)).alias("requests"), F.sum("response_size_bytes").alias("bytes"), F.count_if(error).alias("errors"),
+        F.min(us).alias("first_us"), F.max(us).alias("last_us"), F.min(F.when(error, us)).alias("first_error_us"), F.max(F.when(error, us)).alias("last_error_us"),
+    )
+    folder = run_folder(logs.sparkSession, "request_totals")
+    totals.write.partitionBy("grouped_by").parquet(folder)
+    return logs.sparkSession.read.schema(totals.schema).parquet(folder)
+
+
 def panels(
     logs: DataFrame,
     alerts: DataFrame,
@@ -128,35 +153,37 @@ def panels(
     end: datetime | None = None,
     where: Column | None = None,
 ) -> dict[str, DataFrame]:
-    """The twelve panels under one time range and one request filter."""
+    """The twelve panels under one time range and one request filter.
+
+    The requests are read once, into :func:`request_totals`; the panels then
+    work on those."""
     logs = in_range(logs, "timestamp", start, end)
     alerts = in_range(alerts, "attack_time", start, end)
     if where is not None:
         logs = logs.where(where)
     span = (end - start).total_seconds() if start is not None and end is not None else None
     interval = auto_interval(span) if span is not None else "auto"
-    # Time bounds of all requests and of error requests in one aggregate,
-    # shared by the three request histograms.
-    us = F.unix_micros(F.col("timestamp"))
-    err = F.col("status_code") >= 400
-    b = logs.where(F.col("timestamp").isNotNull()).agg(
-        F.min(us).alias("lo"), F.max(us).alias("hi"),
-        F.min(F.when(err, us)).alias("elo"), F.max(F.when(err, us)).alias("ehi"),
-    ).first()
-    all_bounds, error_bounds = (b["lo"], b["hi"]), (b["elo"], b["ehi"])
+    totals = request_totals(logs)
+    by = lambda field: totals.where(F.col("grouped_by") == field)
+    top = lambda field, n=10, **how: A.top_terms(by(field), field, n, metric=F.sum("requests"), **how)
+    seconds = by("timestamp")
+    b = seconds.agg(*(f(c).alias(c) for f, c in ((F.min, "first_us"), (F.max, "last_us"), (F.min, "first_error_us"), (F.max, "last_error_us")))).first()
+    over_time = lambda metric, name, rows=seconds, error="": A.histogram(
+        rows, "timestamp", interval, metric=F.sum(metric), value_name=name, bounds=(b[f"first{error}_us"], b[f"last{error}_us"])
+    )
     return {
-        "total_requests": total_requests(logs),
-        "traffic_over_time": traffic_over_time(logs, interval, bounds=all_bounds),
-        "status_distribution": status_distribution(logs),
-        "top_endpoints": top_endpoints(logs),
-        "top_clients": top_clients(logs),
-        "method_distribution": method_distribution(logs),
+        "total_requests": seconds.agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("requests")),
+        "traffic_over_time": over_time("requests", "requests"),
+        "status_distribution": A.with_shown_share(top("status_code"), "requests"),
+        "top_endpoints": top("endpoint"),
+        "top_clients": A.with_shown_total(top("ip_address", tie_order=address_order(F.col("ip_address"))), "requests"),
+        "method_distribution": A.with_shown_share(top("http_method", 5), "requests"),
         "alert_count": alert_count(alerts),
         "top_attackers": top_attackers(alerts),
         "attacks_over_time": attacks_over_time(alerts, interval),
-        "egress_over_time": egress_over_time(logs, interval, bounds=all_bounds),
-        "errors_over_time": errors_over_time(logs, interval, bounds=error_bounds),
-        "top_referrers": top_referrers(logs),
+        "egress_over_time": over_time("bytes", "bytes"),
+        "errors_over_time": over_time("errors", "errors", seconds.where("errors > 0"), "_error"),
+        "top_referrers": top("referer"),
     }
 
 

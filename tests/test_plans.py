@@ -46,3 +46,9 @@ def test_search_filters_reach_the_scan(spark, sf001, capsys):
     pushed = next(x for x in capsys.readouterr().out.splitlines() if x.startswith("PushedFilters"))
     assert all(name in pushed for name in ("http_method", "status_code", "timestamp"))
     assert found.count() > 0
+
+
+def test_dashboard_reads_the_requests_once(spark, sf001):
+    """The stacked panels work on totals, not on the request table."""
+    files = jobs.dashboard(spark, sf001).inputFiles()
+    assert any("alert_docs" in f for f in files) and not any("weblog_docs" in f for f in files)
