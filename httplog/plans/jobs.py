@@ -10,7 +10,7 @@ sinks and checkpoints) write under a fresh folder below the session's
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -504,6 +504,17 @@ def replay_records(lines: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int
     )
 
 
+def kafka_writer(records: DataFrame, servers: str):
+    """The batch writer that publishes records to a broker."""
+    return records.write.format("kafka").options(**PRODUCER_OPTIONS, **{"kafka.bootstrap.servers": servers})
+
+
+def published_since(spark, servers: str, topic: str, start: datetime):
+    """A batch reader of the records that came to the topic since an instant."""
+    since = {"startingTimestamp": str(int(start.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+    return spark.read.format("kafka").options(**since, **{"kafka.bootstrap.servers": servers, "subscribe": topic})
+
+
 def publish_records(records: DataFrame, servers: str | None = None, archive: str | None = None) -> int:
     """Publish records to a Kafka broker (``servers``) or append them to a
     Parquet topic archive; returns the number of records sent, counted in
@@ -511,10 +522,7 @@ def publish_records(records: DataFrame, servers: str | None = None, archive: str
     sent = Observation("replayed_lines")
     observed = records.observe(sent, F.count(F.lit(1)).alias("lines"))
     if servers:
-        writer = observed.write.format("kafka").option("kafka.bootstrap.servers", servers)
-        for k, v in PRODUCER_OPTIONS.items():
-            writer = writer.option(k, v)
-        writer.save()
+        kafka_writer(observed, servers).save()
     elif archive:
         observed.withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(archive)
     else:
@@ -527,12 +535,10 @@ def publish_records(records: DataFrame, servers: str | None = None, archive: str
 def log_file_replay(spark, data_dir, topic: str = DEFAULT_TOPIC, servers: str | None = None, partitions: int = 3):
     """Replay the log file into the topic, which has ``partitions``, and
     return the records published (key, value, topic) read back."""
-    archive = run_folder(spark, "topic_archive")
+    archive, start = run_folder(spark, "topic_archive"), datetime.now(timezone.utc)
     publish_records(replay_records(_lines(spark, data_dir), topic, partitions), servers=servers, archive=archive if not servers else None)
     if servers:
-        return spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load().select(
-            "key", "value", "topic"
-        )
+        return published_since(spark, servers, topic, start).load().select("key", "value", "topic")
     return spark.read.parquet(archive).select("key", "value", "topic")
 
 
@@ -571,6 +577,22 @@ def stream_ddos_alerts(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=
     return spark.read.parquet(out.path)
 
 
+def stream_replay_alerts(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, sink=None, checkpoint=None,
+                         partitions=(0, 1, 2), threshold=detect.THRESHOLD, window=detect.WINDOW, watermark=detect.WATERMARK):
+    """Flood alerts of a replayed topic, of which some partitions lag behind
+    others: a window closes once all ``partitions`` have passed it.  Returns
+    the alert table."""
+    if servers:
+        use_utc(spark)
+        records = [read_kafka(spark, servers, topic, partitions=[p]) for p in partitions]
+    else:
+        archive = _topic_stream(spark, data_dir)
+        records = [archive.where(F.col("partition") == p) for p in partitions]
+    out = _sink(spark, "replay_alerts", sink, checkpoint)
+    P.await_bounded(P.start_ddos_alerts(P.merged_partitions(records, watermark), out, threshold, window, watermark=None, name="replay_alerts"))
+    return spark.read.parquet(out.path)
+
+
 def weblog_stream_job(spark, data_dir, servers=None, topic=DEFAULT_TOPIC, bounded=True,
                       weblogs_sink=None, alerts_sink=None):
     """The two-query streaming job (request table and alert table, each with

@@ -6,6 +6,8 @@ reduced to a ``value`` column (plus topic coordinates where there are any).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,8 +63,10 @@ def read_kafka(
     max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
     min_partitions: int | None = None,
+    partitions: list[int] | None = None,
 ) -> DataFrame:
-    """The log topic as a streaming DataFrame (Kafka connector required).
+    """The log topic as a streaming DataFrame (Kafka connector required), or
+    only some of its ``partitions``.
 
     ``min_partitions`` (default: the cluster's default parallelism) lets the
     connector split topic partitions into more tasks, since parsing is
@@ -71,7 +75,7 @@ def read_kafka(
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
+        .option("subscribe" if partitions is None else "assign", topic if partitions is None else json.dumps({topic: partitions}))
         .option("startingOffsets", starting_offsets)
         .option("minPartitions", int(min_partitions or spark.sparkContext.defaultParallelism))
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,20 @@ def clean_stream(records: DataFrame) -> DataFrame:
     return clean_logs(decode_payload(records))
 
 
+def merged_partitions(partitions: list[DataFrame], watermark: str = detect.WATERMARK) -> DataFrame:
+    """Typed request rows of several topic partitions, each with a watermark of its own.
+
+    A fast replay reads some partitions ahead of others.  With one watermark for
+    the topic, the rows of a lagging partition come too late for their
+    windows.  Spark takes the least of several watermarks (its default policy), so
+    a window closes only once every partition has passed it.  State grows with
+    the lag, and a partition without any record holds all windows open.  The
+    rows carry their watermark: give the detector none.
+    """
+    timed = [clean_stream(p).where(F.col("timestamp").isNotNull()).withWatermark("timestamp", watermark) for p in partitions]
+    return reduce(DataFrame.unionByName, timed)
+
+
 def numbered(records: DataFrame) -> DataFrame:
     """Topic records with the ``line_no`` that the producer put in a header."""
     header = F.filter("headers", lambda h: h["key"] == "line_no")
@@ -103,7 +118,7 @@ def start_ddos_alerts(
     sink: Sink,
     threshold: int = detect.THRESHOLD,
     window: str = detect.WINDOW,
-    watermark: str = detect.WATERMARK,
+    watermark: str | None = detect.WATERMARK,
     bounded: bool = True,
     max_ahead: str | None = None,
     name: str = "security_alerts",

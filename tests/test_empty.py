@@ -21,6 +21,7 @@ def empty_dir(spark, tmp_path_factory):
     d = tmp_path_factory.mktemp("empty_tables")
     for table in ["weblog_docs", "alert_docs", "access_lines", "topic_records", "sent_lines", "timed_docs", "timed_alerts"]:
         spark.createDataFrame([], TABLE_SCHEMAS[table]).coalesce(1).write.parquet(str(d / f"{table}.parquet"))
+    spark.createDataFrame([], TABLE_SCHEMAS["access_lines"]).coalesce(1).write.option("header", True).csv(str(d / "access_log.csv"))
     return str(d)
 
 
@@ -28,7 +29,7 @@ def empty_dir(spark, tmp_path_factory):
 def test_job_on_empty_tables(spark, empty_dir, name):
     df = getattr(jobs, name)(spark, empty_dir)
     rows = df.collect()
-    if name in ("total_requests", "alert_count", "data_loss_check", "replay_reconciliation"):
+    if name in ("total_requests", "alert_count", "data_loss_check", "replay_reconciliation", "csv_loss_check"):
         assert len(rows) == 1
     elif name == "dashboard":
         assert sorted((r.panel, r.value) for r in rows) == [("alert_count", 0), ("total_requests", 0)]
