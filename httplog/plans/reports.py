@@ -252,8 +252,9 @@ def search_predicate(
     return cond
 
 
-def search(docs: DataFrame, **params) -> DataFrame:
-    return docs.where(search_predicate(**params))
+def search(docs: DataFrame, words: list[str] | None = None, **params) -> DataFrame:
+    found = docs.where(search_predicate(**params))
+    return found if words is None else user_agent_word_search(found, words)
 
 
 def requests_in_subnet(docs: DataFrame, cidrs: list[str]) -> DataFrame:
@@ -261,7 +262,13 @@ def requests_in_subnet(docs: DataFrame, cidrs: list[str]) -> DataFrame:
 
 
 def user_agent_word_search(docs: DataFrame, words: list[str]) -> DataFrame:
-    return docs.where(TX.has_any_word(F.col("user_agent"), words))
+    """Rows whose agent holds any of the words.  Requests share few agents, so
+    each distinct agent is cut into words once and its rows are joined to it.
+    The condition is a generator's output: a plain filter would be moved below
+    the grouping, and copied to the other side of the join."""
+    held = F.explode(F.array(TX.has_any_word(F.col("user_agent"), words))).alias("held")
+    agents = docs.select("user_agent").distinct().select("user_agent", held).where("held").select("user_agent")
+    return docs.join(agents, "user_agent", "left_semi").select(docs.columns)
 
 
 # ---- sessions, referrers, scanners --------------------------------------------

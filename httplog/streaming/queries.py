@@ -13,12 +13,16 @@ Sinks are Parquet folders by default; a ``Sink``'s ``format`` and
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.errors import AnalysisException
 
 from httplog.operators import detect
@@ -95,11 +99,42 @@ def numbered(records: DataFrame) -> DataFrame:
     return records.withColumn("line_no", F.try_element_at(header, F.lit(1))["value"].cast("string").cast("bigint"))
 
 
+# Line numbers that share one state: a group never holds more lines than this, and their repeats.
+LINES_PER_STATE = 1 << 16
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges of numbers, sorted, with new numbers added."""
+    order = np.argsort(np.concatenate([starts, new]), kind="stable")
+    first, last = np.concatenate([starts, new])[order], np.concatenate([ends, new])[order]
+    gap = np.append(True, first[1:] > last[:-1] + 1)
+    return first[gap], last[np.append(gap[1:], True)]
+
+
+def _first_arrivals(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Lines whose number is in none of the ranges seen so far."""
+    starts, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ((), ())))
+    for messages in batches:
+        messages = messages.drop_duplicates("line_no")
+        numbers = messages["line_no"].to_numpy(np.int64)
+        at = np.searchsorted(starts, numbers, "right") - 1
+        seen = numbers <= np.append(ends, -1)[at] if len(ends) else np.zeros(len(numbers), bool)
+        seen &= at >= 0
+        starts, ends = _merged(starts, ends, numbers[~seen]) if not seen.all() else (starts, ends)
+        yield messages.loc[~seen, ["line_no", "value"]]
+    state.update((starts.tolist(), ends.tolist()))
+
+
 def lines_once(messages: DataFrame) -> DataFrame:
     """Typed request rows of numbered messages, each line once whenever it is
-    sent again, with the UTC ``day``.  The state keeps one number per line for
-    good; large streams hold it in RocksDB (``use_rocksdb_state``)."""
-    first = messages.select("line_no", "value").dropDuplicates(["line_no"])
+    sent again, with the UTC ``day``.
+
+    The state holds ranges of line numbers, so it grows with the gaps in what
+    has arrived, not with the lines.  Messages without a number are left out."""
+    lines = messages.where(F.col("line_no").isNotNull()).select("line_no", "value", F.floor(F.col("line_no") / LINES_PER_STATE).alias("block"))
+    first = lines.groupBy("block").applyInPandasWithState(
+        _first_arrivals, "line_no long, value binary", "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout
+    )
     return clean_logs(decode_payload(first, keep=["line_no"]), keep=["line_no"]).withColumn("day", F.to_date("timestamp"))
 
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import ipaddress
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import bruteforce as B
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from httplog.functions import text as TX
 from httplog.operators import blocklist, delivery, detect, sketches
 from httplog.operators.quality import RULES
 from httplog.plans import jobs
 from httplog.session import run_folder
+from httplog.streaming import queries as P
 
 
 def test_blocklist_is_the_shortest_cover(spark, data_dir):
@@ -163,3 +167,38 @@ def test_percentiles_across_blocks(spark):
     got = sketches.nearest_rank(counts, ["k"], "v", {"p1": 1, "p50": 50, "p100": 100}).first()
     ordered = sorted(values)
     assert tuple(got) == (None, len(values), *[ordered[-(-p * len(values) // 100) - 1] for p in (1, 50, 100)])
+
+
+class State:
+    """The state of one group, as Spark hands it to the function."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_ingest_state_follows_the_gaps():
+    """Numbers that arrive in any order and more than once come out once, and the state joins what is complete."""
+    draw, state, out = random.Random(2), State(), []
+    numbers = [n for n in range(500) if n not in (100, 101, 300)]
+    sent = numbers * 3
+    draw.shuffle(sent)
+    for i in range(0, len(sent), 37):
+        batches = [pd.DataFrame({"line_no": part, "value": [b"x"] * len(part)}) for part in (sent[i : i + 20], sent[i + 20 : i + 37]) if part]
+        out += [n for b in P._first_arrivals(None, iter(batches), state) for n in b["line_no"]]
+        flat = sorted(out)
+        assert len(state.get[0]) == sum(b > a + 1 for a, b in zip(flat, flat[1:])) + 1
+    assert sorted(out) == numbers and state.get == ([0, 102, 301], [99, 299, 499])
+
+
+def test_each_agent_is_cut_once(spark, data_dir):
+    docs = jobs.T.weblog_docs(spark, data_dir)
+    wanted = ["Bot", "firefox"]
+    found = jobs.user_agent_word_search(spark, data_dir, wanted)
+    same = docs.where(TX.has_any_word(F.col("user_agent"), wanted))
+    assert found.columns == docs.columns and Counter(map(tuple, found.collect())) == Counter(map(tuple, same.collect()))
+    # Words are looked for after the grouping by agent, not in a filter of the requests.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    places = [i for i, node in enumerate(plan) if "regexp_extract_all" in node]
+    assert len(places) == 1 and any("Aggregate [user_agent" in node for node in plan[places[0] :])
