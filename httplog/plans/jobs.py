@@ -10,7 +10,7 @@ sinks and checkpoints) write under a fresh folder below the session's
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,8 +21,9 @@ from httplog.operators import arrival, behaviour, blocklist, content_audit, deli
 from httplog.operators.parse import clean_logs, decode_payload, parse_lines, rejected_lines as rejected, split_lines
 from httplog.plans import dashboard as D
 from httplog.plans import reports as R
-from httplog.schema import SENT_LINES, WEBLOG_FIELDS
+from httplog.schema import SECURITY_ALERTS, SENT_LINES, WEBLOG_FIELDS, WEBLOGS
 from httplog.session import run_folder, use_utc
+from httplog.sources import day_tables
 from httplog.sources import tables as T
 from httplog.sources.logs import DEFAULT_TOPIC, count_rows, read_csv_source, read_kafka, read_lines, read_topic_archive
 from httplog.streaming import queries as P
@@ -318,6 +319,15 @@ def alert_table_correction(spark, data_dir, target: str | None = None):
     )
 
 
+def reload_days(lines: DataFrame, requests: str, alerts: str, first_day: date, last_day: date) -> None:
+    """Replace the UTC days from ``first_day`` to ``last_day`` in a request and an
+    alert table (folders by day) by what the log lines give for them.  Other
+    days stay; after a stop, the same call puts both tables right."""
+    logs = clean_logs(lines)
+    day_tables.replace_days(requests, WEBLOGS, logs, first_day, last_day)
+    day_tables.replace_days(alerts, SECURITY_ALERTS, detect.ddos_alerts(logs), first_day, last_day, time="attack_time")
+
+
 # ---- quality ------------------------------------------------------------------
 
 

@@ -1,25 +1,25 @@
-"""A request table by UTC day whose small files are merged into few large ones.
+"""Tables by UTC day whose files can be exchanged in one step.
 
 Streaming ingest leaves a file for each task and batch in ``<table>/day=.../``.
-Compaction writes the rows of a day again, into large files below
-``<table>/_compacted``, and then adds one small file to the table's log, which
-names the new files and those they stand for.  That file appears whole or not
-at all, so readers of this module see either the old files or the new ones.  A
-run that is stopped earlier leaves only files that no log names.
+:func:`compact` merges them into few large ones, and :func:`replace_days` puts
+other rows in the place of whole days.  Both write new files below
+``<table>/_written`` and then add one small file to the table's log, which names
+the new files and those they stand for.  That file appears whole or not at all,
+so readers of this module see either the old files or the new ones.  A run that
+is stopped earlier leaves only files that no log names.
 
 Ingest may go on meanwhile: files that it adds are in no log yet and count as
 they are.  Nothing is deleted.  Readers that only know the plain folder skip
 names with an underscore and keep seeing the old files; :func:`replaced`
 lists those for the store's own clean-up, once no such reader is left.
 
-Merged files are sorted by the address key of the client, which they also
+Written files are sorted by the address key of the client, which they also
 hold, and the log knows the range of keys in each.  A search for subnets opens
-only files that can hold a match.  Compact a table from one job at a time.
+only files that can hold a match.  Change a table from one job at a time.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterable
 from datetime import date
@@ -28,7 +28,7 @@ from math import ceil
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,7 +37,7 @@ from httplog.session import use_utc
 
 TARGET_BYTES = 256 << 20
 KEY = "client_key"
-MERGED, LOG = "_compacted", "_compacted_log"
+WRITTEN, LOG = "_written", "_written_log"
 # One row for each file: added with its number of rows and range of keys, or replaced.
 LOGGED = "file string, day date, added boolean, bytes bigint, rows bigint, low string, high string"
 
@@ -59,22 +59,22 @@ def _log(spark: SparkSession, table: str) -> DataFrame:
 
 
 def replaced(spark: SparkSession, table: str) -> DataFrame:
-    """Files (``file``, below the table's folder) whose rows are now held by merged ones."""
+    """Files (``file``, below the table's folder) that others have taken the place of."""
     return _log(spark, table).where("not added").select("file")
 
 
 def files(spark: SparkSession, table: str) -> DataFrame:
-    """The files that hold the table's rows just now: (``file``, ``day``, ``merged``, ``bytes``, ``low``, ``high``)."""
+    """The files that hold the table's rows just now: (``file``, ``day``, ``written``, ``bytes``, ``low``, ``high``)."""
     use_utc(spark)
     # Names and sizes come from the listing; no file is opened.
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table)
     name = F.substring_index("path", "/", -2)
     landed = listed.select(
-        name.alias("file"), F.regexp_extract(name, "^day=([^/]+)", 1).try_cast("date").alias("day"), F.lit(False).alias("merged"),
+        name.alias("file"), F.regexp_extract(name, "^day=([^/]+)", 1).try_cast("date").alias("day"), F.lit(False).alias("written"),
         F.col("length").alias("bytes"), F.lit(None).cast("string").alias("low"), F.lit(None).cast("string").alias("high"),
     )
-    merged = _log(spark, table).where("added").select("file", "day", F.lit(True).alias("merged"), "bytes", "low", "high")
-    return landed.unionByName(merged).join(replaced(spark, table), "file", "left_anti")
+    written = _log(spark, table).where("added").select("file", "day", F.lit(True).alias("written"), "bytes", "low", "high")
+    return landed.unionByName(written).join(replaced(spark, table), "file", "left_anti")
 
 
 def _scan(spark: SparkSession, table: str, schema: StructType, names: list[str]) -> DataFrame:
@@ -95,13 +95,53 @@ def in_subnets(spark: SparkSession, table: str, schema: StructType, cidrs: list[
     """The table's rows whose client lies in any of the CIDR blocks."""
     ranges = [IP.cidr_key_range(c) for c in cidrs]
     may_hold = reduce(or_, ((F.col("low") <= hi) & (F.col("high") >= lo) for lo, hi in ranges), F.lit(False))
-    found = files(spark, table).where(~F.col("merged") | may_hold).select("file", "merged").collect()
-    keyed = _scan(spark, table, StructType([*schema.fields, StructField(KEY, StringType())]), [r["file"] for r in found if r["merged"]])
+    found = files(spark, table).where(~F.col("written") | may_hold).select("file", "written").collect()
+    keyed = _scan(spark, table, StructType([*schema.fields, StructField(KEY, StringType())]), [r["file"] for r in found if r["written"]])
     held = reduce(or_, (F.col(KEY).between(lo, hi) for lo, hi in ranges), F.lit(False))
-    landed = _scan(spark, table, schema, [r["file"] for r in found if not r["merged"]])
+    landed = _scan(spark, table, schema, [r["file"] for r in found if not r["written"]])
     return keyed.where(held).drop(KEY).unionByName(landed.where(IP.address_in_subnets(F.col("ip_address"), cidrs)))
 
 
+def _content(schema: StructType) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"), content_sum(schema.names).alias("content")]
+
+
+def _write(rows: DataFrame, table: str, schema: StructType, time: str, parts: int | None = None) -> list[Row]:
+    """Write rows by day, sorted by client, into files that no log names yet, and describe these."""
+    spark, run, day = rows.sparkSession, f"{WRITTEN}/{uuid.uuid4().hex}", F.to_date(time).alias("day")
+    order = ["day", KEY, time]
+    keyed = rows.select(*schema.names, day, IP.ip_key(F.col("ip_address")).alias(KEY))
+    keyed.repartitionByRange(*([parts] if parts else []), *order).sortWithinPartitions(*order).write.partitionBy("day").parquet(f"{table}/{run}")
+    new = spark.read.schema(StructType([*schema.fields, StructField(KEY, StringType())])).parquet(f"{table}/{run}")
+    folder = F.concat(F.lit(f"{run}/day="), F.coalesce(day.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")), F.lit("/"))
+    file = F.concat(folder, "_metadata.file_name").alias("file")
+    return new.groupBy(file, day, F.col("_metadata.file_size").alias("bytes")).agg(*_content(schema), F.min(KEY).alias("low"), F.max(KEY).alias("high")).collect()
+
+
+def _exchange(spark: SparkSession, table: str, new: list[Row], old: dict[date | None, list[str]]) -> None:
+    """Let the new files take the place of the old ones."""
+    added = [(r["file"], r["day"], True, r["bytes"], r["rows"], r["low"], r["high"]) for r in new]
+    gone = [(f, d, False, None, None, None, None) for d, names in old.items() for f in names]
+    if added or gone:
+        # One task writes one file, which appears when it is complete: the step that changes the table.
+        spark.createDataFrame(added + gone, LOGGED).coalesce(1).write.mode("append").parquet(f"{table}/{LOG}")
+
+
+def replace_days(table: str, schema: StructType, rows: DataFrame, first_day: date, last_day: date, time: str = "timestamp") -> None:
+    """Put those of ``rows`` whose ``time`` falls on the UTC days from ``first_day``
+    to ``last_day`` in the place of all rows that the table has for these days.
+
+    Other days and rows without a time stay as they are, and a second run with
+    the same rows changes nothing.
+    """
+    spark = rows.sparkSession
+    held = files(spark, table).where(F.col("day").between(first_day, last_day)).select("file", "day").collect()
+    old: dict[date | None, list[str]] = {}
+    for r in held:
+        old.setdefault(r["day"], []).append(r["file"])
+    _exchange(spark, table, _write(rows.where(F.to_date(time).between(first_day, last_day)), table, schema, time), old)
+
+
 def compact(spark: SparkSession, table: str, schema: StructType, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Merge the files of each day that has more than twice as many as files of
     ``target_bytes`` would be, and one more.
@@ -123,26 +163,13 @@ def compact(spark: SparkSession, table: str, schema: StructType, target_bytes: i
         return spark.createDataFrame([], report)
     day = F.to_date("timestamp").alias("day")
     old = _scan(spark, table, schema, [f for names in due.values() for f in names])
-    run = f"{MERGED}/{uuid.uuid4().hex}"
-    order = ["day", KEY, "timestamp"]
-    keyed = old.select("*", day, IP.ip_key(F.col("ip_address")).alias(KEY))
-    parts = ceil(sum(r["bytes"] for d in due for r in held[d]) / target_bytes)
-    keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.partitionBy("day").parquet(f"{table}/{run}")
-
-    content = [F.count(F.lit(1)).alias("rows"), content_sum(schema.names).alias("content")]
-    new = spark.read.schema(StructType([*schema.fields, StructField(KEY, StringType())])).parquet(f"{table}/{run}")
-    by_file = new.groupBy(day, F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_size").alias("bytes")).agg(*content, F.min(KEY).alias("low"), F.max(KEY).alias("high")).collect()
+    new = _write(old, table, schema, "timestamp", ceil(sum(r["bytes"] for d in due for r in held[d]) / target_bytes))
+    before = {r["day"]: (r["rows"], r["content"]) for r in old.groupBy(day).agg(*_content(schema)).collect()}
     found: dict[date | None, list] = {}
-    for r in by_file:
+    for r in new:
         found.setdefault(r["day"], []).append(r)
-    before = {r["day"]: (r["rows"], r["content"]) for r in old.groupBy(day).agg(*content).collect()}
     after = {d: (sum(r["rows"] for r in rows), sum(r["content"] for r in rows)) for d, rows in found.items()}
     if before != after:
-        raise RuntimeError(f"merged files in {table}/{run} don't hold the rows of the old ones")
-
-    folder = lambda d: f"day={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}"
-    added = [(os.path.join(run, folder(d), r["name"]), d, True, r["bytes"], r["rows"], r["low"], r["high"]) for d, rows in found.items() for r in rows]
-    gone = [(f, d, False, None, None, None, None) for d, names in due.items() for f in names]
-    # One task writes one file, which appears when it is complete: the step that changes the table.
-    spark.createDataFrame(added + gone, LOGGED).coalesce(1).write.mode("append").parquet(f"{table}/{LOG}")
+        raise RuntimeError(f"the merged files of {table} don't hold the rows of the old ones")
+    _exchange(spark, table, new, due)
     return spark.createDataFrame([(d, len(names), len(found.get(d, ())), after.get(d, (0,))[0]) for d, names in due.items()], report)
