@@ -25,12 +25,18 @@ from httplog.operators.detect import THRESHOLD, window_counts
 
 def client_profiles(logs: DataFrame) -> DataFrame:
     """Per client: requests, errors, bytes, distinct endpoints, first and
-    last request time.  Aggregated per (client, endpoint) first, so the
+    last request time."""
+    return _profiles(logs).drop("missing_endpoints")
+
+
+def _profiles(logs: DataFrame) -> DataFrame:
+    """Client profiles with the distinct endpoints that were not found.  Aggregated per (client, endpoint) first, so the
     distinct count needs no expansion of the request rows."""
     per_endpoint = logs.groupBy("ip_address", "endpoint").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status_code") >= 400).alias("e"),
         F.sum("response_size_bytes").alias("b"),
+        F.max(F.col("status_code") == 404).alias("missing"),
         F.min("timestamp").alias("t0"),
         F.max("timestamp").alias("t1"),
     )
@@ -39,6 +45,7 @@ def client_profiles(logs: DataFrame) -> DataFrame:
         F.sum("e").cast("bigint").alias("errors"),
         F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count("endpoint").cast("bigint").alias("endpoints"),
+        F.count_if("missing").cast("bigint").alias("missing_endpoints"),
         F.min("t0").alias("first_seen"),
         F.max("t1").alias("last_seen"),
     )
@@ -96,12 +103,14 @@ def decayed_request_rate(logs: DataFrame, decay: float = 0.5) -> DataFrame:
 
 
 FEATURES = ["log_requests", "peak_10s", "burstiness", "error_ratio", "log_endpoints", "log_bytes_per_request"]
+# Probing clients ask for many endpoints that don't exist; behaviour clusters set them apart by that.
+BEHAVIOUR_FEATURES = [*FEATURES, "missing_endpoints"]
 
 
 def client_features(logs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """One feature row per client: volume, burstiness, error mix and
     endpoint spread (logs tame the heavy tails)."""
-    prof = client_profiles(logs)
+    prof = _profiles(logs)
     windows = window_counts(logs).groupBy("ip_address").agg(
         F.max("requests").alias("peak_10s"),
         F.avg("requests").alias("mean_10s"),
@@ -118,10 +127,14 @@ def client_features(logs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         F.coalesce(F.col("peak_10s") / F.col("mean_10s"), F.lit(0.0)).alias("burstiness"),
         (F.col("errors") / F.col("requests")).alias("error_ratio"),
         F.log1p("endpoints").alias("log_endpoints"),
+        "missing_endpoints",
         F.log1p(F.col("bytes") / F.col("requests")).alias("log_bytes_per_request"),
     ).withColumn("log_peak_10s", F.log1p("peak_10s")).withColumn("log_burstiness", F.log1p("burstiness"))
 
 
+# Mean number of endpoints not found from which a cluster counts as scanning.
+MISSING_ENDPOINTS = 5
+
 CLUSTER_SCHEMA = (
     "ip_address string, requests bigint, errors bigint, endpoints bigint, flood_windows bigint, "
     "peak_10s double, burstiness double, error_ratio double, cluster int, behaviour string"
@@ -145,11 +158,11 @@ def _model_input(logs: DataFrame, threshold: int = THRESHOLD) -> tuple[DataFrame
     return feats.coalesce(parts), n
 
 
-def _fit_kmeans(features: DataFrame, k: int, seed: int, restarts: int = 3):
+def _fit_kmeans(features: DataFrame, k: int, seed: int, restarts: int = 3, inputs: list[str] = FEATURES):
     """Standardise the features and fit k-means (k-means|| seeding) from
     ``restarts`` seeds, keeping the fit with the lowest within-cluster cost:
     a single seeding can merge a few extreme clients into a large cluster."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     prepared = Pipeline(stages=[assembler, scaler]).fit(features)
     scaled = prepared.transform(features).cache()
@@ -171,33 +184,20 @@ def client_behavior_clusters(logs: DataFrame, k: int = 6, seed: int = 7, thresho
     favours far-out points, so a handful of flooding clients get a centre of
     their own).  Clusters are named from their centres: ``flood_like`` for
     clusters whose mean peak 10-second count is above half the flood
-    threshold; ``scanner_like`` for the cluster with the
-    widest endpoint spread among error-heavy clusters (mean error ratio at
-    least 0.5 and at least five distinct endpoints on average); the rest
-    ``regular``."""
+    threshold; ``scanner_like`` for clusters whose clients asked for five or more
+    distinct endpoints that were not found, on average; the rest ``regular``."""
     feats, n_clients = _model_input(logs, threshold)
     if n_clients == 0:
         return logs.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
     k = max(1, min(k, n_clients))
-    model = _fit_kmeans(feats, k, seed)
+    model = _fit_kmeans(feats, k, seed, inputs=BEHAVIOUR_FEATURES)
     scored = model.transform(feats)
     centres = scored.groupBy("cluster").agg(
         F.avg("peak_10s").alias("c_peak"),
-        F.avg("endpoints").alias("c_endpoints"),
-        F.avg("error_ratio").alias("c_errors"),
-    )
-    # k rows: ranking the centres in one task is safe.
-    scan_score = F.when((F.col("c_errors") >= 0.5) & (F.col("c_endpoints") >= 5), F.col("c_endpoints"))
-    w_scan = Window.orderBy(scan_score.desc_nulls_last(), "cluster")
-    named = (
-        centres.withColumn("is_flood", F.col("c_peak") > threshold / 2)
-        .withColumn("is_scan", (F.row_number().over(w_scan) == 1) & scan_score.isNotNull() & ~F.col("is_flood"))
-        .select(
-            "cluster",
-            F.when(F.col("is_flood"), "flood_like").when(F.col("is_scan"), "scanner_like").otherwise("regular")
-            .alias("behaviour"),
-        )
+        F.avg("missing_endpoints").alias("c_missing"),
     )
+    behaviour = F.when(F.col("c_peak") > threshold / 2, "flood_like").when(F.col("c_missing") >= MISSING_ENDPOINTS, "scanner_like")
+    named = centres.select("cluster", behaviour.otherwise("regular").alias("behaviour"))
     return scored.join(F.broadcast(named), "cluster").select(
         "ip_address", "requests", "errors", "endpoints", "flood_windows",
         F.round("peak_10s", 6).alias("peak_10s"), F.round("burstiness", 6).alias("burstiness"),

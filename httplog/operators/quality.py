@@ -106,9 +106,16 @@ def reconcile(source_rows: DataFrame, sink_rows: DataFrame) -> DataFrame:
 def identical_document_groups(docs: DataFrame) -> DataFrame:
     """Groups of two or more documents equal in all nine fields (NULLs equal),
     with the group size and the least doc_id.  Nothing is removed: genuine
-    identical flood requests and re-run copies look the same."""
+    identical flood requests and re-run copies look the same.
+
+    Most documents have no copy, so hashes are counted first, and only the
+    documents of repeated hashes are grouped by their whole content."""
+    values = [F.col(c) for c in WEBLOG_FIELDS]
+    # Hashing skips nulls, so their places are hashed too.
+    hashed = docs.withColumn("_hash", F.xxhash64(*values, *(v.isNull() for v in values)))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     return (
-        docs.groupBy(*WEBLOG_FIELDS)
+        hashed.join(repeated, "_hash", "left_semi").groupBy(*WEBLOG_FIELDS)
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"), F.min("doc_id").alias("first_doc_id"))
         .where(F.col("copies") >= 2)
     )

@@ -30,7 +30,7 @@ from httplog.functions import timebuckets as TB
 # log2 of the HLL register count: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
 # Relative rank error of percentile_approx is 1 / accuracy.
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 1000
 QUANTILES = [0.5, 0.9, 0.99]
 
 

@@ -15,6 +15,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from httplog.functions import grammar as G
 from httplog.operators import arrival, behaviour, blocklist, content_audit, delivery, detect, quality, sketches
@@ -279,11 +280,23 @@ def sliding_window_flood_alerts(spark, data_dir):
 
 
 def stored_alert_dedup(spark, data_dir, target: str | None = None):
-    """Collapse re-written alerts into a new alert table keyed by (window,
-    client, type); return it read back."""
+    """Merge the alerts into an alert table with one row per window, client and
+    type, which may hold alerts of earlier runs; return it read back.
+
+    Alerts that are new or counted more are added to the table.  Of the rows of
+    one alert the highest counts hold, so a repeated run changes nothing."""
     target = target or run_folder(spark, "security_alerts")
-    detect.dedup_alerts(_alerts(spark, data_dir)).write.parquet(target)
-    return spark.read.parquet(target)
+    key = ["attack_time", "ip_address", "alert_type"]
+    counts = ["request_count", "copies"]
+
+    def stored():
+        rows = T.read_or_empty(spark, target, StructType(SECURITY_ALERTS.fields + [StructField("copies", LongType())]))
+        return rows.groupBy(*key).agg(*(F.max(c).alias(c) for c in counts))
+
+    found, held = detect.dedup_alerts(_alerts(spark, data_dir)).alias("found"), stored().alias("held")
+    known = [F.col(f"found.{k}").eqNullSafe(F.col(f"held.{k}")) for k in key] + [F.col(f"found.{c}") <= F.col(f"held.{c}") for c in counts]
+    found.join(held, known, "left_anti").write.mode("append").parquet(target)
+    return stored()
 
 
 def alert_audit(spark, data_dir):

@@ -27,13 +27,13 @@ from functools import reduce
 from math import ceil
 from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from httplog.functions import ip as IP
 from httplog.session import use_utc
+from httplog.sources.tables import read_or_empty
 
 TARGET_BYTES = 256 << 20
 KEY = "client_key"
@@ -50,12 +50,7 @@ def content_sum(columns: Iterable[str]) -> Column:
 
 
 def _log(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOGGED).parquet(f"{table}/{LOG}")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LOGGED)
+    return read_or_empty(spark, f"{table}/{LOG}", LOGGED)
 
 
 def replaced(spark: SparkSession, table: str) -> DataFrame:

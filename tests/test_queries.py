@@ -6,11 +6,14 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
-
+from datetime import datetime, timedelta
 
 import bruteforce as B
+from pyspark.sql import functions as F
+
+from httplog.operators import behaviour
 from httplog.plans import jobs
+from httplog.session import run_folder
 
 
 def rows(df, cols=None):
@@ -660,3 +663,30 @@ def test_models_find_the_flooding_clients(spark, data_dir):
     top = {r.ip_address for r in scores[: len(flooders)]}
     assert top == flooders
     assert all(r.is_anomaly for r in scores if r.ip_address in flooders)
+
+
+def test_planted_scanners_get_a_cluster_of_their_own(spark, data_dir):
+    """Clients that probe for files are found among the others; made up for the test."""
+    docs = jobs.T.weblog_docs(spark, data_dir)
+    like = docs.where("timestamp is not null").orderBy("doc_id").limit(1).drop("ip_address", "endpoint", "status_code", "timestamp")
+    probes = spark.range(120).select(
+        F.concat(F.lit("203.0.113."), 200 + F.col("id") % 4).alias("ip_address"), F.concat(F.lit("/probe/"), "id", F.lit(".php")).alias("endpoint"),
+        F.when(F.col("id") % 10 == 0, 200).otherwise(404).alias("status_code"), F.timestamp_seconds(1709640000 + 60 * F.col("id")).alias("timestamp"),
+    )
+    found = behaviour.client_behavior_clusters(docs.unionByName(probes.join(like).select(docs.columns)))
+    scanning = {r["ip_address"] for r in found.where("behaviour = 'scanner_like'").collect()}
+    assert {f"203.0.113.{200 + i}" for i in range(4)} <= scanning
+    known = {r["ip_address"] for r in jobs.scanner_candidates(spark, data_dir, 3).collect()}
+    assert all(ip.startswith("203.0.113.") or ip in known for ip in scanning)
+
+
+def test_alerts_merge_into_an_existing_table(spark, data_dir):
+    """A second run adds nothing; alerts of earlier runs stay, and higher counts win."""
+    target = run_folder(spark, "merged_alerts")
+    want = {tuple(r[:3]): r[3:] for r in map(tuple, jobs.stored_alert_dedup(spark, data_dir, target).collect())}
+    assert {tuple(r[:3]): r[3:] for r in map(tuple, jobs.stored_alert_dedup(spark, data_dir, target).collect())} == want
+    assert spark.read.parquet(target).count() == len(want)
+    first, old = next(iter(want)), (datetime(2020, 1, 1), "10.0.0.1", "DDoS_Attack")
+    spark.createDataFrame([(*first, 10**6, 1), (*old, 101, 1)], spark.read.parquet(target).schema).write.mode("append").parquet(target)
+    again = {tuple(r[:3]): r[3:] for r in map(tuple, jobs.stored_alert_dedup(spark, data_dir, target).collect())}
+    assert again == want | {first: (10**6, want[first][1]), old: (101, 1)}
