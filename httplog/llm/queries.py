@@ -47,8 +47,7 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token files of all documents, read back as an index with checksums."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    folder, dictionary = token_files.write(docs, tokenizer, end_id=2)
-    return token_files.read_index(spark.read.parquet(folder), dictionary)
+    return token_files.read_index(spark, token_files.write(docs, tokenizer, end_id=2))
 
 
 # How strongly large sources, languages and topics yield to small ones.

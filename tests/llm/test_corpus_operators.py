@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -48,15 +50,34 @@ def test_token_files_return_what_the_tokenizer_gives(spark, odd_docs, no_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    folder, dictionary = token_files.write(docs, path, end_id=2)
-    rows, plain, start = token_files.read_index(spark.read.parquet(folder), dictionary).orderBy("doc_id").collect(), Tokenizer.from_file(path), 0
-    held = {i: x.tolist() for b in spark.read.parquet(folder).collect() for i, x in zip(b["doc_ids"], token_files.documents_in(b.asDict(), dictionary), strict=True)}
+    folder = token_files.write(docs, path, end_id=2)
+    rows, plain, start = token_files.read_index(spark, folder).orderBy("doc_id").collect(), Tokenizer.from_file(path), 0
+    held = {i: x.tolist() for b in spark.read.parquet(folder).collect() for i, x in zip(b["doc_ids"], token_files.documents_in(b.asDict(), *token_files.opener(spark, folder)), strict=True)}
     for row, doc in zip(rows, docs.orderBy("doc_id").collect(), strict=True):
         ids = [*plain.encode(doc["text"] or "", add_special_tokens=False).ids, 2]
         assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc["doc_id"], start, len(ids)) and held[doc["doc_id"]] == ids
         start += len(ids)
-    folder, dictionary = token_files.write(no_docs, path, end_id=2)
-    assert token_files.read_index(spark.read.schema(token_files.BLOCKS).parquet(folder), dictionary).count() == 0
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert token_files.read_document(spark.newSession(), folder, 9) == held[9] and token_files.read_document(spark, folder, 77) is None
+    assert token_files.read_index(spark, token_files.write(no_docs, path, end_id=2)).count() == 0
+
+
+def test_wide_ids_are_read_as_written(spark, odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = token_files.write(odd_docs, path, end_id=70_000, vocabulary=1 << 17)
+    assert token_files.read_document(spark, folder, 0) == [70_000]
+
+
+def test_words_are_tokenized_as_in_their_text():
+    """Punctuation, capitals, contractions and marks at the ends of words; made up for the test."""
+    from tokenizers import Tokenizer
+
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(4)
+    plain, encode = Tokenizer.from_file(path), token_files.Encoder(path, 2, 2)
+    signs = [*"aAbZ019.,;:!?'\"()-_/", "'s", "'LL", "é", "É", "e\u0301", "\u0301", "ß", "İ", "ΑΣ", "²", "Ⅷ", "日", "ー", "\u00a0", "\t", "\r\n", "\n", " ", " ", " ", "<s>", "</w>", "\u200b", "😀"]
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randint(0, 30))) for _ in range(5000)]
+    for text, found in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(found, "<u2").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
 def test_block_refuses_another_dictionary():
