@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
 from httplog.operators.detect import THRESHOLD, window_counts
+from httplog.session import run_folder
 
 
 def client_profiles(logs: DataFrame) -> DataFrame:
@@ -149,10 +150,13 @@ ROWS_PER_PARTITION = 100_000
 
 
 def _model_input(logs: DataFrame, threshold: int = THRESHOLD) -> tuple[DataFrame, int]:
-    """Client features cached once and spread over about one partition per
+    """Client features, written once and spread over about one partition per
     ``ROWS_PER_PARTITION`` clients: every k-means iteration is a job over
     them, so small inputs use few tasks and large ones stay parallel."""
-    feats = client_features(logs, threshold).cache()
+    folder = run_folder(logs.sparkSession, "client_features")
+    features = client_features(logs, threshold)
+    features.write.parquet(folder)
+    feats = logs.sparkSession.read.schema(features.schema).parquet(folder)
     n = feats.count()
     parts = max(1, min(feats.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
     return feats.coalesce(parts), n
@@ -175,6 +179,7 @@ def _fit_kmeans(features: DataFrame, k: int, seed: int, restarts: int = 3, input
     seeds = list(range(seed, seed + max(1, restarts)))
     with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
         fits = list(pool.map(fit, seeds))
+    scaled.unpersist()
     best = min(fits, key=lambda m: (m.summary.trainingCost, seeds[fits.index(m)]))
     return PipelineModel(stages=[*prepared.stages, best])
 

@@ -305,8 +305,9 @@ def flood_collateral(alerts: DataFrame, logs: DataFrame, before: str = "10 minut
     episode and in the time ``before`` it.
 
     Bystanders' requests are first counted per instant and response time.
-    Episodes meet these counts minute by minute, so no task holds more than
-    one minute of traffic.
+    Many attackers share their times, so each distinct stretch of time meets
+    these counts once, minute by minute: no task holds more than one minute of
+    traffic, and a thousand bots cost no more than one.
     """
     lead = F.make_dt_interval(secs=F.lit(TB.parse_interval(before)))
     episodes = attack_episodes(alerts, window).select("ip_address", "episode_start", "episode_end")
@@ -317,11 +318,11 @@ def flood_collateral(alerts: DataFrame, logs: DataFrame, before: str = "10 minut
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status_code") >= 500).alias("errors"))
         .withColumn("_minute", TB.bucket_index(F.col("timestamp"), 60))
     )
+    key = ["episode_start", "episode_end"]
     first, last = F.col("episode_start") - lead, F.col("episode_end")
     minutes = F.sequence(TB.bucket_index(first, 60), TB.bucket_index(last, 60))
-    key = ["ip_address", "episode_start"]
     counts = (
-        episodes.withColumn("_minute", F.explode(minutes))
+        episodes.select(*key).distinct().withColumn("_minute", F.explode(minutes))
         .join(quiet, "_minute")
         .where((F.col("timestamp") >= first) & (F.col("timestamp") < last))
         .groupBy(*key, F.when(F.col("timestamp") < F.col("episode_start"), "before").otherwise("during").alias("phase"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from httplog.functions import grammar as G
-from httplog.operators import arrival, behaviour, blocklist, content_audit, delivery, detect, quality, sketches
+from httplog.operators import arrival, behaviour, blocklist, content_audit, delivery, detect, quality, sketches, traffic
 from httplog.operators.parse import clean_logs, decode_payload, parse_lines, rejected_lines as rejected, split_lines
 from httplog.plans import dashboard as D
 from httplog.plans import reports as R
@@ -683,3 +683,26 @@ def referrer_domains(spark, data_dir):
 
 def scanner_candidates(spark, data_dir, min_missing_endpoints=5):
     return R.scanner_candidates(_docs(spark, data_dir), min_missing_endpoints)
+
+
+# ---- flow, load and limits --------------------------------------------------------------
+
+
+def page_flow(spark, data_dir, gap="30 minutes"):
+    """Where visitors go next from each page, and where their visits end."""
+    return traffic.page_flow(_docs(spark, data_dir), gap)
+
+
+def requests_in_flight(spark, data_dir):
+    """How many requests were being answered at once, minute by minute."""
+    return traffic.requests_in_flight(_table(spark, data_dir, "timed_docs"))
+
+
+def rate_limit_trial(spark, data_dir, limit=detect.THRESHOLD, span=detect.WINDOW):
+    """Which clients a request limit would have refused on past traffic."""
+    return traffic.rate_limit_trial(_table(spark, data_dir, "timed_docs"), limit, span)
+
+
+def attack_signatures(spark, data_dir, min_percent=1, pure_percent=90):
+    """What flood requests have in common and ordinary ones don't."""
+    return traffic.attack_signatures(_docs(spark, data_dir), min_percent, pure_percent)
