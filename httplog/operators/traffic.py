@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from httplog.functions import timebuckets as TB
 from httplog.operators.detect import THRESHOLD, WINDOW
+from httplog.session import run_folder
 
 SECOND = 1_000_000
 
@@ -137,11 +138,14 @@ def attack_signatures(docs: DataFrame, min_percent: int = 1, pure_percent: int =
     attackers = windows.where("attack").select("ip_address").distinct().withColumn("attacker", F.lit(True))
     marked = contents.join(windows, ["ip_address", "slot"]).join(attackers, "ip_address", "left").where("attack or attacker is null")
     counts = marked.groupBy(*SIGNATURE_FIELDS).agg(F.sum(F.when(F.col("attack"), F.col("n")).otherwise(0)).alias("attacks"), F.sum(F.when(F.col("attack"), 0).otherwise(F.col("n"))).alias("others"))
-    total = counts.agg(F.sum("attacks").alias("total"))
+    folder = run_folder(docs.sparkSession, "attack_contents")
+    counts.write.parquet(folder)
+    stored = counts = docs.sparkSession.read.schema(counts.schema).parquet(folder)
+    total = stored.agg(F.sum("attacks").alias("total"))
     often = F.col("attacks") * 100 >= F.col("total") * min_percent
     # No field has more than 100 / min_percent values that are frequent enough; all others can be in no pattern.
     for field in SIGNATURE_FIELDS:
-        frequent = counts.groupBy(field).agg(F.sum("attacks").alias("attacks")).join(F.broadcast(total)).where(often).select(field, F.col(field).alias("_value"))
+        frequent = stored.groupBy(field).agg(F.sum("attacks").alias("attacks")).join(F.broadcast(total)).where(often).select(field, F.col(field).alias("_value"))
         counts = counts.join(F.broadcast(frequent), field, "left").withColumn(field, F.col("_value")).drop("_value")
     counts = counts.groupBy(*SIGNATURE_FIELDS).agg(F.sum("attacks").alias("attacks"), F.sum("others").alias("others"))
     patterns = counts.cube(*SIGNATURE_FIELDS).agg(F.sum("attacks").alias("attacks"), F.sum("others").alias("others"), F.grouping_id().alias("left_out"))
