@@ -136,7 +136,7 @@ def _answered(group: pa.Table) -> pa.Table:
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(at, np.concatenate(counts))
     sizes = np.cumsum([len(k) for k in keys])
-    found = [_press(total[x].astype(np.uint32)) for x in np.split(at, sizes[:-1])]
+    found = [_press(total[x].astype(np.uint64)) for x in np.split(at, sizes[:-1])]
     rest = [0] * (len(keys) - 1)
     return pa.table({"order": group.column("order"), "part": group.column("part"), "batch": group.column("batch"), "found": pa.array(found, pa.binary()),
                      "n_distinct": pa.array([int((total > 0).sum()), *rest], pa.int64()), "n_tokens": pa.array([int(total.sum()), *rest], pa.int64())})
@@ -145,7 +145,7 @@ def _answered(group: pa.Table) -> pa.Table:
 def _counts(b: Batch, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Corpus counts of each token, of its pair with the word before, and of that word."""
     ordered = sorted(answers, key=lambda a: (a["order"], a["part"]))
-    one, two = (np.concatenate([_open(a["found"], np.uint32) for a in ordered if a["order"] == order]).astype(np.float64) for order in (1, 2))
+    one, two = (np.concatenate([_open(a["found"], np.uint64) for a in ordered if a["order"] == order]).astype(np.float64) for order in (1, 2))
     return one[b.at[0]], two[b.at[1]], one[b.before]
 
 

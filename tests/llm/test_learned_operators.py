@@ -148,3 +148,17 @@ def test_heap_and_rounds_take_the_same_merges(monkeypatch):
     monkeypatch.setattr(piece_codec, "SHORT", 0)
     by_heap = own.encode(texts, np.zeros(2, np.int64), 0.2, 4)
     assert [x.tolist() for x in by_rounds] == [x.tolist() for x in by_heap]
+
+
+def test_corpus_counts_may_pass_32_bits():
+    """Counts of many batches add up beyond four billion."""
+    keys = np.array([1 << 60, 1 << 61], np.uint64)
+    press, short = language_model._press, language_model._short
+    rows = {"order": [1] * 3, "part": [0] * 3, "batch": [0, 1, 2], "keys": [short(keys)] * 3, "counts": [press(np.array([4_000_000_000, 1], np.uint32))] * 3}
+    answer = language_model._answered(pa.table(rows))
+    assert answer.column("n_tokens").to_pylist() == [12_000_000_003, 0, 0]
+    one = {"order": 1, "part": 0, "found": answer.column("found")[0].as_py()}
+    at = np.array([0, 1])
+    batch = language_model.Batch({}, at, at, (keys, keys), (at, at), at)
+    own, pair, before = language_model._counts(batch, [one, one | {"order": 2}])
+    assert own.tolist() == pair.tolist() == before.tolist() == [12_000_000_000, 3]
