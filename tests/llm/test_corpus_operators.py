@@ -82,7 +82,7 @@ def test_words_are_tokenized_as_in_their_text():
 
 def test_block_refuses_another_dictionary():
     with pytest.raises(ValueError, match="dictionary"):
-        next(token_files.documents_in({"dictionary": "other", "ends": [1], "payload": b"x"}, b""))
+        next(token_files.documents_in({"dictionary": "other", "ends": [1], "payload": b"x"}, b"", 2))
 
 
 def test_raked_weights_meet_all_targets(spark, odd_docs, no_docs):
