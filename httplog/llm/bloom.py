@@ -1,9 +1,9 @@
 """A blocked Bloom filter kept as a small table.
 
 Every key belongs to one block of eight 32-bit words and sets one bit in each
-word, so a test reads a single row.  The table has at most ``blocks`` rows
-whatever the number of keys, which is why it may be broadcast; more keys only
-mean more false positives, and callers follow it with an exact join.
+word, so a test reads a single row.  The table grows with the number of keys up
+to :data:`MOST_BLOCKS` rows, which is why it may be broadcast.  Beyond that, more
+keys only mean more false positives, and callers follow it with an exact join.
 """
 
 from __future__ import annotations
@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**16 blocks of 256 bits: 2 MB of bits, one false positive in a thousand at a million keys.
-BLOCKS = 1 << 16
+# A block of 256 bits holds 16 keys at about one false positive in a thousand.
+BLOCKS, MOST_BLOCKS = 1 << 16, 1 << 20
+KEYS_A_BLOCK = 16
 WORDS = 8
 
 
+def blocks_for(keys: int) -> int:
+    """Blocks for a number of keys: 2 MB of bits for up to a million, 32 MB at most, for 16 million."""
+    needed = -(-keys // KEYS_A_BLOCK)
+    return min(max(BLOCKS, 1 << max(needed - 1, 0).bit_length()), MOST_BLOCKS)
+
+
 def _block(key: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(1)), F.lit(blocks))
 

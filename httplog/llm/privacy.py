@@ -1,10 +1,10 @@
 """Personal data: fixed patterns, and terms that give a protected entity away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-A name next to them can reveal the same person, so co-occurrence over the
-corpus estimates how much each nearby term tells about an entity: the share of
-the term's distinct texts in which it stands beside that entity, and the bits by
-which the term raises the entity's probability.  Terms above both thresholds
+A name in the same texts can reveal the same person, so co-occurrence over the
+corpus estimates how much every term tells about an entity, wherever in a text
+the two stand: the share of the term's texts that hold the entity, and the bits
+by which the term raises the entity's probability.  Terms above both thresholds
 are removed wherever they occur, entities are generalised to their kind.
 """
 
@@ -34,9 +34,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 )
 TERM = "term"
-# Code points on either side of an entity in which terms count as beside it, and how many of them.
-REACH, BESIDE = 200, 5
-TERMS = r"\p{L}{3,}"
+TERMS = r"\p{L}{2,}"
 
 
 def _digits(value: Column) -> Column:
@@ -62,18 +60,16 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-_SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,before:string,after:string>"
+_SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 
 
 def _matches(text: Column, kind: str, pattern: Column, hint: Column) -> Column:
-    """Valid matches of a pattern, leftmost first without overlap, with places
-    in code points and the text on either side."""
+    """Valid matches of a pattern, leftmost first without overlap, with places in code points."""
     def spans(pieces: Column, values: Column) -> Column:
         def add(done: Column, i: Column) -> Column:
             piece, value = F.get(pieces, i), F.get(values, i)
             start = done["at"] + F.length(piece)
-            span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                            F.right(piece, F.lit(REACH)).alias("before"), F.left(F.get(pieces, i + 1), F.lit(REACH)).alias("after"))
+            span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
             return F.struct((start + F.length(value)).alias("at"), F.array_append(done["spans"], span.cast(_SPAN)).alias("spans"))
 
         none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
@@ -90,44 +86,64 @@ def entities(text: Column) -> Column:
     return F.concat(*(_matches(whole, k.name, F.lit(k.pattern), k.hint) for k in KINDS))
 
 
+def terms_in(text: Column) -> Column:
+    """Distinct lower-case terms (runs of two letters or more) of a text, outside its addresses."""
+    email = KINDS[0]
+    outside = F.when(text.rlike(email.hint), F.regexp_replace(text, email.pattern, " ")).otherwise(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(TERMS), F.lit(0)))
+
+
+def _classes(places: DataFrame, name: str) -> DataFrame:
+    """Each value of ``name`` with the number of its texts (``found``) and a
+    ``class`` that it shares with all values of exactly the same texts."""
+    sums = [F.sum(F.xxhash64("text_id", F.lit(i)).cast("decimal(38,0)")) for i in range(2)]
+    return places.groupBy(name).agg(F.count(F.lit(1)).alias("found"), F.xxhash64(*sums).alias("class"))
+
+
 def revealing_terms(docs: DataFrame, min_contexts: int = 3, min_share: float = 0.5, min_bits: float = 5.0) -> DataFrame:
     """Terms that disclose an entity, with their ``share`` and ``bits``.
 
-    A term needs ``min_contexts`` distinct contexts beside an entity, so copies
-    of one passage prove nothing.  ``share`` is the number of distinct texts in
-    which it stands there over that of all distinct texts with the term.
+    ``share`` is the part of the distinct texts with the term that hold the
+    entity too.  These must be of ``min_contexts`` different contents, and at
+    most half of them of the same, so that versions of one text prove nothing.
+    Two texts count as the same content if their two minwise terms agree.
+
+    Terms and entities are ruled out by their own counts first, where no partner
+    could bring them over a threshold.  What always occurs in the same texts is
+    then counted once, so a long list of people in several versions is no
+    product of all its names and addresses.
     """
-    texts = docs.where("text is not null").groupBy(F.xxhash64("text").alias("doc_id")).agg(F.first("text").alias("text"))
-    docs = tables.stored(texts, "distinct_texts")
-
-    def beside(span: Column) -> Column:
-        before, after = (F.regexp_extract_all(F.lower(span[side]), F.lit(TERMS), F.lit(0)) for side in ("before", "after"))
-        near = lambda w: F.slice(w, F.greatest(F.size(w) - BESIDE, F.lit(0)) + 1, BESIDE)
-        return F.concat(near(before), F.slice(after, 1, BESIDE))
-
-    seen = docs.select("doc_id", F.explode(entities(F.col("text"))).alias("span"))
-    seen = seen.select("doc_id", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"), beside(F.col("span")).alias("terms"))
-    contexts = tables.stored(seen.withColumn("context", F.xxhash64("terms")), "entity_contexts")
-    joint = contexts.select("doc_id", "entity", "context", F.explode(F.array_distinct("terms")).alias("term")).groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
-    joint = tables.stored(joint.where(F.col("contexts") >= min_contexts), "entity_terms")
-    words = docs.select(F.explode(terms_in(F.col("text"))).alias("term"))
-    wanted = joint.select("term").distinct()
-    frequency = bloom.possible(words, "term", bloom.build(wanted, "term")).where("_possible").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    known = contexts.groupBy("entity").agg(F.count_distinct("doc_id").alias("docs"))
-    share = F.col("together") / F.col("df")
+    texts = tables.stored(docs.where("text is not null").groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text")), "distinct_texts")
+    total = texts.count()
+
+    spans = texts.select("text_id", F.explode(entities(F.col("text"))).alias("span"))
+    held = tables.stored(spans.select("text_id", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity")).distinct(), "entity_texts")
+    possible = F.col("found").between(min_contexts, total / 2**min_bits)
+    protected = held.join(_classes(held, "entity").where(possible), "entity")
+    protected = tables.stored(protected.select("text_id", F.col("class").alias("entities"), F.col("found").alias("known")).distinct(), "protected_texts")
+
+    least = [F.array_min(F.transform("terms", lambda t, i=i: F.xxhash64(t, F.lit(i)))) for i in range(2)]
+    beside = texts.join(protected.select("text_id").distinct(), "text_id", "left_semi").select("text_id", terms_in(F.col("text")).alias("terms"))
+    places = tables.stored(beside.select("text_id", F.xxhash64(*least).alias("content"), F.explode("terms").alias("term")), "terms_beside_entities")
+    common = tables.stored(_classes(places, "term").where(F.col("found") >= min_contexts), "terms_of_several_texts")
+    blocks = bloom.blocks_for(common.count())
+    words = texts.select(F.explode(terms_in(F.col("text"))).alias("term"))
+    listed = bloom.possible(words, "term", bloom.build(common, "term", blocks), blocks).where("_possible")
+    frequency = listed.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    telling = tables.stored(common.join(frequency, "term").where(F.col("found") >= min_share * F.col("df")).withColumn("terms", F.xxhash64("class", "df")), "telling_terms")
+
+    met = places.join(telling, "term").select("text_id", "content", "terms", "df").distinct().join(protected, "text_id")
+    alike = met.where(F.col("known") >= min_share * F.col("df")).groupBy("terms", "entities", "df", "known", "content").agg(F.count(F.lit(1)).alias("texts"))
+    pairs = alike.groupBy("terms", "entities", "df", "known").agg(F.sum("texts").alias("together"), F.max("texts").alias("most"), F.count(F.lit(1)).alias("contexts"))
     return (
-        joint.join(frequency, "term").join(known, "entity").join(F.broadcast(docs.agg(F.count(F.lit(1)).alias("n"))))
-        .withColumn("share", share).withColumn("bits", F.log2(F.col("share") * F.col("n") / F.col("docs")))
+        pairs.where((F.col("contexts") >= min_contexts) & (2 * F.col("most") <= F.col("together")))
+        .withColumn("share", F.col("together") / F.col("df")).withColumn("bits", F.log2(F.col("share") * total / F.col("known")))
         .where((F.col("share") >= min_share) & (F.col("bits") >= min_bits))
-        .groupBy("term").agg(F.max("share").alias("share"), F.max("bits").alias("bits"))
+        .groupBy("terms").agg(F.max("share").alias("share"), F.max("bits").alias("bits"))
+        .join(telling.select("terms", "term"), "terms").select("term", "share", "bits")
     )
 
 
-def terms_in(text: Column) -> Column:
-    """Distinct lower-case terms (runs of three letters or more) of a text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERMS), F.lit(0)))
-
-
 def find(docs: DataFrame, **thresholds) -> DataFrame:
     """``docs`` (doc_id, text) with ``spans``: entities by kind and place, then revealing terms outside them.
 
@@ -136,7 +152,8 @@ def find(docs: DataFrame, **thresholds) -> DataFrame:
     """
     terms = tables.stored(revealing_terms(docs, **thresholds), "revealing_terms").select("term")
     words = docs.select("doc_id", F.explode(terms_in(F.col("text"))).alias("term"))
-    hits = bloom.possible(words, "term", bloom.build(terms, "term")).where("_possible").join(terms, "term")
+    blocks = bloom.blocks_for(terms.count())
+    hits = bloom.possible(words, "term", bloom.build(terms, "term", blocks), blocks).where("_possible").join(terms, "term")
     by_doc = tables.stored(hits.groupBy("doc_id").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms")), "documents_with_revealing_terms")
     whole = F.coalesce("text", F.lit(""))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "_terms", F.lit(r")(?!\p{L})"))

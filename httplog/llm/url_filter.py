@@ -1,7 +1,7 @@
 """URL filter: host rules first, then a block list of canonical URLs.
 
 The list may hold billions of URLs, so pages meet it in two steps: a blocked
-Bloom filter (bounded size, broadcast) lets only possible hits through, and an
+Bloom filter (sized by the list up to a bound, broadcast) lets only possible hits through, and an
 exact hash join removes the false positives among them.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from httplog.llm import bloom
+from httplog.llm import bloom, tables
 
 
 class Rule(NamedTuple):
@@ -70,7 +70,9 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (),
     judged = judged.withColumns({"rule": rule, "verdict": verdict, "_key": canonical(F.col("host"), F.col("path"))})
 
     keys = listed.select(canonical(host_of(F.col("url")), path_of(F.col("url"))).alias("_key")).where("_key is not null").distinct()
-    tested = bloom.possible(judged, "_key", bloom.build(keys, "_key"))
+    keys = tables.stored(keys, "listed_addresses")
+    blocks = bloom.blocks_for(keys.count())
+    tested = bloom.possible(judged, "_key", bloom.build(keys, "_key", blocks), blocks)
     open_hit = F.col("_possible") & F.col("verdict").isNull()
     clear = tested.where(~open_hit).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
     hits = (

@@ -1,10 +1,12 @@
 """Fingerprints, token files, mixing and personal data."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -146,3 +148,38 @@ def test_copies_of_a_text_hide_no_revealing_term(spark):
     texts = [*told, *told[:1] * 100, *(f"wrote too many plain words {i}" for i in range(300))]
     terms = privacy.revealing_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["term"]: r["share"] for r in terms} == {"zebulon": 1.0}
+
+
+def test_revealing_terms_equal_a_full_count(spark):
+    # Invented people, some named far from their address, among random words.
+    rng = random.Random(5)
+    names = ["Zebulon", "Ottilie", "Xu", "Marwin"]
+    texts = []
+    for i in range(400):
+        filler = [f"w{''.join(rng.choices('abcdefgh', k=5))}" for _ in range(60)] + rng.choices(["plain", "often", "said", "today"], k=20)
+        rng.shuffle(filler)
+        who = rng.randrange(12)
+        head = names[who % 4] if who < 4 or who == 4 and i % 3 == 0 else "Someone"
+        texts.append(f"{head} {' '.join(filler)} {f'p{who}@mail.example' if who < 6 and i % 7 else ''} {f'p{who}@home.example' if who == 1 else ''}")
+    held = [({m[0] for m in re.finditer(PATTERNS["email"], t)}, set(re.findall("[a-z]{2,}", re.sub(PATTERNS["email"], " ", t).lower()))) for t in texts]
+    together, df, known = Counter(), Counter(), Counter()
+    for addresses, terms in held:
+        df.update(terms)
+        known.update(addresses)
+        together.update((t, a) for t in terms for a in addresses)
+    want = {}
+    for (t, a), n in together.items():
+        share = n / df[t]
+        if n >= 3 and share >= 0.5 and math.log2(share * len(texts) / known[a]) >= 3:
+            want[t] = max(want.get(t, 0), share)
+    found = privacy.revealing_terms(spark.createDataFrame([*enumerate(texts), (999, None)], "doc_id long, text string"), min_bits=3.0).collect()
+    assert {"zebulon", "xu"} <= want.keys() and {r["term"]: pytest.approx(r["share"]) for r in found} == want
+
+
+def test_versions_of_one_text_reveal_nothing(spark):
+    # An invented notice in many versions, each with another word changed.
+    notice = "the town library opens again next monday after long repairs please ask our desk about lost cards and late books write to desk@library.example".split()
+    versions = [" ".join([*notice[:i % 20], f"changed{'abcdefghij'[i // 20]}", *notice[i % 20 + 1 :]]) for i in range(200)]
+    other = [f"entirely different words {i}" for i in range(8000)]
+    docs = spark.createDataFrame(list(enumerate([*versions, *other])), "doc_id long, text string")
+    assert privacy.revealing_terms(docs).count() == 0
