@@ -111,6 +111,20 @@ def test_one_odd_document_leaves_the_sample_its_size(spark):
     assert mixing.mix(docs, {"source": 0.5, "lang": 0.5}, share=1.0).where("sampled").count() == 601
 
 
+def test_stated_weights_are_met(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_VALUES", 2)
+    rows = [(i, "word " * (20 + i % 7), f"s{i % 5}" if i % 11 else None, ["en", "en", "de", "fr"][i % 4]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(docs, {"source": {"s4": 0.3, None: 0.1}, "lang": {"en": 0.4, "de": 0.35}}, share=0.4).toPandas()
+    expected = mixed.n_tokens * mixed.probability
+    langs, sources = (expected.groupby(mixed[name].fillna("none")).sum() / expected.sum() for name in ("lang", "source"))
+    assert expected.sum() == pytest.approx(0.4 * mixed.n_tokens.sum(), rel=1e-3) and len(mixed) == 2000
+    assert langs.to_dict() == pytest.approx({"en": 0.4, "de": 0.35, "fr": 0.25}, rel=1e-3)
+    assert sources["s4"] == pytest.approx(0.3, rel=1e-3) and sources["none"] == pytest.approx(0.1, rel=1e-3)
+    drawn = mixed[mixed.sampled].groupby("lang").n_tokens.sum()
+    assert drawn["en"] / drawn.sum() == pytest.approx(0.4, abs=0.05)
+
+
 # Invented addresses and numbers.
 PERSONAL = ["a@b.c_x@d.e 1.2.3.4.5.6.7.8 256.1.1.1", "pay 4111 1111 1111 1111-1 or 4111-1111-1111-1111", "+1 (017) 555-7713 é 1.1.1.1 a@b", "a." * 3000 + "@b" + ".c" * 3000, "1 " * 3000]
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
