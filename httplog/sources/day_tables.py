@@ -14,7 +14,7 @@ names with an underscore and keep seeing the old files; :func:`replaced`
 lists those for the store's own clean-up, once no such reader is left.
 
 Written files are sorted by the address key of the client, which they also
-hold, and the log knows the range of keys in each.  A search for subnets opens
+hold (large ones in stretches), and the log knows the range of keys in each.  A search for subnets opens
 only files that can hold a match.  Change a table from one job at a time.
 """
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from datetime import date
+from decimal import Decimal
 from functools import reduce
 from math import ceil
 from operator import or_
@@ -36,6 +37,10 @@ from httplog.session import use_utc
 from httplog.sources.tables import read_or_empty
 
 TARGET_BYTES = 256 << 20
+# Rows that take this much in files are sorted by one task; in memory they take many times as much.
+SORTED_BYTES = 8 << 20
+# A task that writes one large file after another may hold this many days open; the rows of further ones it sorts by day.
+OPEN_DAYS = 256
 KEY = "client_key"
 WRITTEN, LOG = "_written", "_written_log"
 # One row for each file: added with its number of rows and range of keys, or replaced.
@@ -101,16 +106,55 @@ def _content(schema: StructType) -> list[Column]:
     return [F.count(F.lit(1)).alias("rows"), content_sum(schema.names).alias("content")]
 
 
-def _write(rows: DataFrame, table: str, schema: StructType, time: str, parts: int | None = None) -> list[Row]:
-    """Write rows by day, sorted by client, into files that no log names yet, and describe these."""
+def _hex_number(key: Column) -> Column:
+    """The first 31 of an address key's 32 digits, as a number: its least and greatest values are found without a sort, unlike those of text."""
+    high, low = (F.conv(F.substring(key, *part), 16, 10).cast("decimal(38,0)") for part in ((1, 15), (16, 16)))
+    return (high * F.lit(Decimal(1 << 64)) + low).cast("decimal(38,0)")
+
+
+def _merge(rows: DataFrame, table_bytes: int, target_bytes: int, order: list[str]) -> DataFrame:
+    """``rows`` in partitions of about ``target_bytes`` in files, by range of ``order``.
+
+    Large ones are put together from stretches that other tasks have sorted, so
+    that no task holds all rows of a file.
+    """
+    parts = ceil(table_bytes / target_bytes)
+    stretches = max(parts, ceil(table_bytes / SORTED_BYTES))
+    ordered = rows.repartitionByRange(stretches, *order).sortWithinPartitions(*order)
+    if stretches == parts:
+        return ordered
+    part = F.floor(F.spark_partition_id() * F.lit(parts) / F.lit(stretches)).cast("int")
+    return ordered.withColumn("_part", part).repartitionById(parts, "_part").drop("_part")
+
+
+def _write(rows: DataFrame, table: str, schema: StructType, time: str, sizes: tuple[int, int] | None = None) -> list[Row]:
+    """Write rows by day, sorted by client, into files that no log names yet, and describe these.
+
+    ``sizes`` are the bytes that all rows take in files, and those of one file.
+    """
     spark, run, day = rows.sparkSession, f"{WRITTEN}/{uuid.uuid4().hex}", F.to_date(time).alias("day")
     order = ["day", KEY, time]
     keyed = rows.select(*schema.names, day, IP.ip_key(F.col("ip_address")).alias(KEY))
-    keyed.repartitionByRange(*([parts] if parts else []), *order).sortWithinPartitions(*order).write.partitionBy("day").parquet(f"{table}/{run}")
+    if sizes:
+        # Rows come by day in stretches; sorting them by day once more would take a whole file's rows into memory.
+        writers = "spark.sql.maxConcurrentOutputFileWriters"
+        before = spark.conf.get(writers)
+        spark.conf.set(writers, OPEN_DAYS)
+        try:
+            _merge(keyed, *sizes, order).write.partitionBy("day").parquet(f"{table}/{run}")
+        finally:
+            spark.conf.set(writers, before)
+    else:
+        keyed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("day").parquet(f"{table}/{run}")
     new = spark.read.schema(StructType([*schema.fields, StructField(KEY, StringType())])).parquet(f"{table}/{run}")
     folder = F.concat(F.lit(f"{run}/day="), F.coalesce(day.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")), F.lit("/"))
-    file = F.concat(folder, "_metadata.file_name").alias("file")
-    return new.groupBy(file, day, F.col("_metadata.file_size").alias("bytes")).agg(*_content(schema), F.min(KEY).alias("low"), F.max(KEY).alias("high")).collect()
+    file, number = F.concat(folder, "_metadata.file_name").alias("file"), _hex_number(F.col(KEY))
+    found = new.groupBy(file, day, F.col("_metadata.file_size").alias("bytes")).agg(*_content(schema), F.min(number).alias("low"), F.max(number).alias("high"))
+    # The last digit is open: ranges may be wider by it, never narrower.
+    return [
+        Row(**r.asDict() | {"low": None if r["low"] is None else f"{int(r['low']):031x}0", "high": None if r["high"] is None else f"{int(r['high']):031x}f"})
+        for r in found.collect()
+    ]
 
 
 def _exchange(spark: SparkSession, table: str, new: list[Row], old: dict[date | None, list[str]]) -> None:
@@ -158,7 +202,7 @@ def compact(spark: SparkSession, table: str, schema: StructType, target_bytes: i
         return spark.createDataFrame([], report)
     day = F.to_date("timestamp").alias("day")
     old = _scan(spark, table, schema, [f for names in due.values() for f in names])
-    new = _write(old, table, schema, "timestamp", ceil(sum(r["bytes"] for d in due for r in held[d]) / target_bytes))
+    new = _write(old, table, schema, "timestamp", (sum(r["bytes"] for d in due for r in held[d]), target_bytes))
     before = {r["day"]: (r["rows"], r["content"]) for r in old.groupBy(day).agg(*_content(schema)).collect()}
     found: dict[date | None, list] = {}
     for r in new:

@@ -75,6 +75,22 @@ def test_a_stop_leaves_the_table_as_it_was(spark, landed, monkeypatch):
     assert contents(day_tables.read(spark, table, WEBLOG_DOCS)) == want
 
 
+def test_no_task_sorts_a_whole_file(spark, landed, monkeypatch):
+    """Large files are put together from sorted stretches, and hold the same rows and range of clients."""
+    table, want = landed
+    monkeypatch.setattr(day_tables, "SORTED_BYTES", day_tables.files(spark, table).agg(F.sum("bytes")).first()[0] // 12)
+    merged = day_tables._merge(spark.range(100).toDF("n"), 12 * day_tables.SORTED_BYTES, 6 * day_tables.SORTED_BYTES, ["n"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.rdd.getNumPartitions() == 2 and plan.index("Exchange") < plan.index("Sort")
+    writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    report = day_tables.compact(spark, table, WEBLOG_DOCS).collect()
+    assert report and all(r["files_after"] == 1 for r in report) and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == writers
+    assert contents(day_tables.read(spark, table, WEBLOG_DOCS)) == want
+    for r in day_tables.files(spark, table).where("written").collect():
+        low, high = spark.read.parquet(f"{table}/{r['file']}").agg(F.min("client_key"), F.max("client_key")).first()
+        assert (r["low"] and r["low"][:31], r["high"] and r["high"][:31]) == (low and low[:31], high and high[:31])
+
+
 def test_subnet_search_opens_few_files(spark, landed):
     table, _ = landed
     blocks = ["198.51.100.0/24", "2001:db8::/32"]
