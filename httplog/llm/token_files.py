@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -36,13 +37,15 @@ BLOCKS = "shard int, block int, first_token long, dictionary string, doc_ids arr
 # Where a dataset keeps its dictionary; Spark's readers skip names with an underscore.
 OPENER = "_dictionary"
 OPENS = "hash string, width int, bytes binary"
-_CLOSING = ",.;:!?"
+_CLOSING = ",.;:!?%$&#*)\""
+# Composed letters, whose small forms are such letters too: no normal form changes a word of these.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
 class Encoder:
     """Ids of whole texts as little-endian integers of ``width`` bytes.
 
-    The tokenizer must treat white space as a mere gap between words, ASCII
+    The tokenizer must treat white space as a mere gap between words, Latin
     capitals as small letters, and punctuation after such a letter or a digit as a
     piece of its own (checked by the tests for the one in use).  So texts are cut at
     spaces and line breaks, and each distinct word is tokenized once, without its
@@ -79,7 +82,7 @@ class Encoder:
         known, closed, pieces = self.known, [], set()
         for word in new:
             core = word.rstrip(_CLOSING)
-            if core[-1:].isalnum() and core.isascii():
+            if core[-1:].isalnum() and core.isascii() or _LETTERS(core):
                 closed.append((word, core.lower(), word[len(core) :]))
                 pieces.add(closed[-1][1])
             else:
@@ -87,7 +90,7 @@ class Encoder:
         pieces.update(tail for _, _, tail in closed)
         pieces -= known.keys()
         # Plain words give one run of tokens each, of which the last one ends a word: they need no look-up of their own.
-        plain = [w for w in pieces if w.isascii() and w.isalpha()] if self.ends.any() else []
+        plain = [w for w in pieces if _LETTERS(w)] if self.ends.any() else []
         for i in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[i : i + WORDS_AT_ONCE]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids)

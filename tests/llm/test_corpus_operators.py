@@ -76,12 +76,32 @@ def test_words_are_tokenized_as_in_their_text():
 
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(4)
     plain, encode = Tokenizer.from_file(path), token_files.Encoder(path, 2, 2)
-    signs = [*"aAbZ019.,;:!?'\"()-_/", "'s", "'LL", "é", "É", "e\u0301", "\u0301", "ß", "İ", "ΑΣ", "²", "Ⅷ", "日", "ー", "\u00a0", "\t", "\r\n", "\n", " ", " ", " ", "<s>", "</w>", "\u200b", "😀"]
+    signs = [*"aAbZ019.,;:!?'\"()-_/$%&#*", "'s", "'LL", "é", "É", "e\u0301", "\u0301", "ß", "İ", "ΑΣ", "²", "Ⅷ", "日", "ー", "\u00a0", "\t", "\r\n", "\n", " ", " ", " ", "<s>", "</w>", "\u200b", "😀"]
     texts = ["".join(draw.choice(signs) for _ in range(draw.randint(0, 30))) for _ in range(5000)]
     for text, found in zip(texts, encode(texts), strict=True):
         assert np.frombuffer(found, "<u2").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
+def test_accented_words_are_tokenized_together():
+    """Words made up for the test: none of letters and closing signs needs a call of its own."""
+    from tokenizers import Tokenizer
+
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(5)
+    plain, encode, alone = Tokenizer.from_file(path), token_files.Encoder(path, 2, 2), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **how):
+            alone.extend(t for t in texts if " " not in t)
+            return plain.encode_batch_fast(texts, **how)
+
+    encode.tokenizer = Counted()
+    letters = [chr(i) for i in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(i).isalpha()]
+    ends = ["", ".", "!!", "$$$", "%", "&&&", '")', "#*"]
+    text = " ".join("".join(draw.choices(letters, k=draw.randint(1, 9))) + draw.choice(ends) for _ in range(5000))
+    assert np.frombuffer(next(encode([text])), "<u2").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    assert {t.strip(token_files._CLOSING) for t in alone} <= {""}
+
+
 def test_block_refuses_another_dictionary():
     with pytest.raises(ValueError, match="dictionary"):
         next(token_files.documents_in({"dictionary": "other", "ends": [1], "payload": b"x"}, b"", 2))
